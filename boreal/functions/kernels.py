@@ -253,6 +253,14 @@ def meets(a: Shape, b: Shape) -> bool:
     return False
 
 
+def _edges_area(edges: np.ndarray) -> float:
+    """Area enclosed by oriented polygon edges (holes run clockwise, so they subtract)."""
+    if len(edges) == 0:
+        return 0.0
+    ox, oy = edges[0, 0], edges[0, 1]
+    return 0.5 * float(np.sum((edges[:, 0] - ox) * (edges[:, 3] - oy) - (edges[:, 2] - ox) * (edges[:, 1] - oy)))
+
+
 def _covered_area(f: Shape, zones: list) -> float:
     """Area of polygon f inside the union of polygons ``zones``."""
     bb = f.bbox
@@ -261,6 +269,12 @@ def _covered_area(f: Shape, zones: list) -> float:
         return 0.0
     sets = [f.edges] + [_near(z.edges, bb) for z in zones]
     ray = [f.edges] + [_ray_edges(z.edges, bb) for z in zones]
+    if all(len(e) == 0 for e in sets[1:]):
+        # no zone boundary comes near f: each zone holds all of f or none of it
+        probe = f.anchors[:1]
+        if any(locate(probe, ray[j])[0][0] for j in range(1, len(ray))):
+            return _edges_area(f.edges)
+        return 0.0
     cuts = [[[], []] for _ in sets]
     for i in range(len(sets)):
         for j in range(i + 1, len(sets)):
@@ -314,6 +328,12 @@ def _inside_length(line: Shape, poly: Shape) -> float:
     if len(E) == 0:
         return 0.0
     Z = _near(poly.edges, line.bbox)
+    if len(Z) == 0:
+        # no boundary near the line: it lies wholly inside or wholly outside
+        if locate(line.anchors[:1], poly.edges)[0][0]:
+            d = line.edges[:, 2:4] - line.edges[:, 0:2]
+            return float(np.hypot(d[:, 0], d[:, 1]).sum())
+        return 0.0
     idx, t, _, _ = _split_points(E, Z)
     P, Q = _pieces(E, idx, t)
     if len(P) == 0:

@@ -39,13 +39,11 @@ def may_broadcast(stats) -> bool:
     return stats is not None and stats.rows <= BROADCAST_MAX_ROWS and stats.vertices <= BROADCAST_MAX_VERTICES
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a frame that arrives in fewer partitions than the cluster has cores, so
-    that the per-pair stage runs on every core. Large inputs are left as they are."""
-    par = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < par:
-        return df.repartition(par)
-    return df
+def pair_partitions(spark) -> int:
+    """Partitions for the exact-test stage: the session's shuffle width, and at least one
+    per core, given as an explicit number so AQE does not merge them back into one task."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(n, spark.sparkContext.defaultParallelism)
 
 
 def _cells(lo: F.Column, hi: F.Column, cell: float) -> F.Column:
@@ -81,7 +79,7 @@ def spatial_pairs(left: DataFrame, right: DataFrame, *, left_geom: str = "geom",
     pad = float(within or 0.0)
     lcols = [c for c in left.columns if c != left_geom]
     rcols = [c for c in right.columns if c != right_geom]
-    l = _prep(spread(left.where(F.col(left_geom)["coords"].isNotNull())), left_geom, "_l", pad)
+    l = _prep(left.where(F.col(left_geom)["coords"].isNotNull()), left_geom, "_l", pad)
     r = _prep(right.where(F.col(right_geom)["coords"].isNotNull()), right_geom, "_r")
     l = l.withColumn("_cx", F.explode(_cells(F.col("_lx0"), F.col("_lx1"), cell))) \
          .withColumn("_cy", F.explode(_cells(F.col("_ly0"), F.col("_ly1"), cell)))
@@ -105,8 +103,12 @@ def spatial_pairs(left: DataFrame, right: DataFrame, *, left_geom: str = "geom",
     j = j.where((F.floor(F.greatest("_lx0", "_rx0") / cell) == F.col("_cx"))
                 & (F.floor(F.greatest("_ly0", "_ry0") / cell) == F.col("_cy")))
     if right_small:
-        j = j.select(*lcols, left_geom, "_rk").join(
-            F.broadcast(right.select(F.col(right_key).alias("_rk"), *[c for c in rcols], right_geom)), "_rk")
+        # Rebalance the candidate pairs by (feature, zone) before the exact test: its cost
+        # per pair varies widely, and features of one busy area would otherwise stay in the
+        # few tasks that scanned them. The bounded side's geometry is attached afterwards.
+        j = j.select(*lcols, left_geom, "_rk").repartition(
+            pair_partitions(left.sparkSession), F.col(lcols[0]), F.col("_rk"))
+        j = j.join(F.broadcast(right.select(F.col(right_key).alias("_rk"), *rcols, right_geom)), "_rk")
     pairs = j.select(
         *lcols, *rcols,
         F.col(left_geom)["coords"].alias("_lc"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import kernels
 from ..functions.rules import DEFAULT_ORGANIZATION
 from ..operators import spatial as SP
+from ..session import cut_lineage
 from ..sources import tables as TB
 
 
@@ -55,8 +56,9 @@ class ZoneContext:
         self.organization = organization
         z = inputs.zones
         self.aoi = z.aoi_of(organization)
-        self.unit_names = aoi_unit_names(inputs, organization)
-        self.units = z.units.join(F.broadcast(self.unit_names), "unit_name", "left_semi")
+        # zone-sized frames: computed once here and reused by every plan of the run
+        self.unit_names = cut_lineage(aoi_unit_names(inputs, organization))
+        self.units = cut_lineage(z.units.join(F.broadcast(self.unit_names), "unit_name", "left_semi"))
         self.iha = z.iha()
         self.nations = z.nations
 

@@ -120,14 +120,17 @@ def first_amendment_by_label(amend: DataFrame, year: int) -> DataFrame:
 
 def harvest_issued_or_amended(inputs: ReportInputs, year: int, with_geometry: bool = True) -> DataFrame:
     """Active harvest features whose label was first amended in the year, or, with no such
-    amendment, issued in it. One row per feature_id, with AMEND_DATE and NEW_AMEND."""
+    amendment, issued in it, with AMEND_DATE and NEW_AMEND. Repeated copies of a feature are
+    kept when ``with_geometry`` (label roll-ups are set-based, so they change nothing, and
+    no geometry is shuffled to remove them); otherwise one row per feature_id."""
     auth = inputs.spatial("harvest_auth") if with_geometry else inputs.table("harvest_auth")
     am = first_amendment_by_label(inputs.table("harvest_amend"), year)
     a = auth.where(F.col("life_cycle_status_code") == R.ACTIVE)
     a = a.join(am, a["map_label"] == am["_amend_label"], "left").drop("_amend_label")
     a = a.where(F.col("AMEND_DATE").isNotNull() | R.in_reporting_year("issue_date", year))
-    # repeated rows of a feature are identical copies
-    a = a.dropDuplicates(["feature_id"])
+    if not with_geometry:
+        # repeated rows of a feature are identical copies
+        a = a.dropDuplicates(["feature_id"])
     return a.withColumn("NEW_AMEND", R.harvest_status("issue_date", "AMEND_DATE"))
 
 
@@ -143,7 +146,7 @@ def harvest_report(inputs: ReportInputs, year: int, organization: str = R.DEFAUL
               F.col("file_type_description").alias("FILE_TYPE_DESCRIPTION"),
               F.col("file_status_code").alias("FILE_STATUS_CODE"),
               F.col("file_type_code").alias("FILE_TYPE_CODE"),
-              F.col("issue_date").alias("ISSUE_DATE")).persist()
+              F.col("issue_date").alias("ISSUE_DATE"))
     qual, tags = qualifying_polygons(feats, ctx)
     attrs = ["REGION", "TENURE_LENGTH_YRS", "NEW_AMEND", "FILE_TYPE_DESCRIPTION", "FILE_STATUS_CODE",
              "FILE_TYPE_CODE", "ISSUE_DATE"]
@@ -154,7 +157,7 @@ def report_zone_tags(inputs: ReportInputs, organization: str = R.DEFAULT_ORGANIZ
     """Zone tags of every active harvest label in the consultation area (no year filter)."""
     ctx = ZoneContext(inputs, organization)
     feats = (usable(inputs.spatial("harvest_auth")).where(F.col("life_cycle_status_code") == R.ACTIVE)
-             .select("feature_id", "map_label", "geom").dropDuplicates(["feature_id"]).persist())
+             .select("feature_id", "map_label", "geom"))
     qual, tags = qualifying_polygons(feats, ctx)
     return label_tags(qual, tags, ctx).select(
         F.col("map_label").alias("MAP_LABEL"), "LANDSCAPE_UNIT", "IHA_ID", "IS_IHA", "FN")
@@ -182,7 +185,7 @@ def special_use_report(inputs: ReportInputs, year: int, organization: str = R.DE
         F.col("file_status_code").alias("FILE_STATUS_CODE"),
         F.lit(None).cast("string").alias("FILE_TYPE_CODE"),
         R.counter_status("amendment_id").alias("NEW_AMEND"),
-        F.lit("N/A").alias("TENURE_LENGTH_YRS")).dropDuplicates(["feature_id"]).persist()
+        F.lit("N/A").alias("TENURE_LENGTH_YRS"))
     qual, tags = qualifying_polygons(feats, ctx)
     attrs = ["REGION", "TENURE_LENGTH_YRS", "NEW_AMEND", "FILE_TYPE_DESCRIPTION", "FILE_STATUS_CODE",
              "FILE_TYPE_CODE", "ISSUE_DATE"]
@@ -206,7 +209,7 @@ def _recreation_report(inputs, year, organization, ctx, table, district, dataset
     if measure == "LENGTH_KM":
         cols.append(F.col("feature_length").alias("LENGTH_KM"))
         attrs.append("LENGTH_KM")
-    feats = src.select(*cols).dropDuplicates(["feature_id"]).persist()
+    feats = src.select(*cols)
     qual, tags = qualifying_polygons(feats, ctx)
     return conform(finish_label_report(qual, tags, ctx, attrs, "AREA_HA" if measure == "AREA_HA" else None),
                    dataset)
@@ -326,3 +329,54 @@ REPORTS = {
     "recr_poly": recreation_area_report,
     "recr_line": recreation_line_report,
 }
+
+
+# ---------------------------------------------------------------------------------------
+# Entry points taking (spark, folder): one report for one organization and year
+# ---------------------------------------------------------------------------------------
+
+DEFAULT_YEAR = 2024
+
+
+def run_harvest_report(spark, base: str, year: int = DEFAULT_YEAR,
+                       organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
+    return harvest_report(ReportInputs(spark, base), year, organization)
+
+
+def run_road_report(spark, base: str, year: int = DEFAULT_YEAR,
+                    organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
+    return road_report(ReportInputs(spark, base), year, organization)
+
+
+def run_special_use_report(spark, base: str, year: int = DEFAULT_YEAR,
+                           organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
+    return special_use_report(ReportInputs(spark, base), year, organization)
+
+
+def run_recreation_area_report(spark, base: str, year: int = DEFAULT_YEAR,
+                               organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
+    return recreation_area_report(ReportInputs(spark, base), year, organization)
+
+
+def run_recreation_line_report(spark, base: str, year: int = DEFAULT_YEAR,
+                               organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
+    return recreation_line_report(ReportInputs(spark, base), year, organization)
+
+
+def run_report_zone_tags(spark, base: str, organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
+    return report_zone_tags(ReportInputs(spark, base), organization)
+
+
+def run_harvest_issued_or_amended(spark, base: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Active harvest features issued or first amended in the year, without a spatial test."""
+    df = harvest_issued_or_amended(ReportInputs(spark, base), year, with_geometry=False)
+    return df.select(F.col("feature_id").alias("FEATURE_ID"), F.col("map_label").alias("MAP_LABEL"),
+                     F.col("issue_date").alias("ISSUE_DATE"), "AMEND_DATE", "NEW_AMEND")
+
+
+def run_road_section_landscape_units(spark, base: str, organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
+    """Per section label, the landscape units its section geometries cross inside the
+    organization's consultation area, repeats kept as the road report lists them."""
+    inputs = ReportInputs(spark, base)
+    ctx = ZoneContext(inputs, organization)
+    return road_section_units(inputs, ctx).withColumnRenamed("map_label", "MAP_LABEL")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import geometry as G
+from ..session import cut_lineage
 
 S, L, I, D, TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.TimestampNTZType()
 
@@ -172,7 +173,9 @@ def load_zone_layers(spark: SparkSession, base: str, srids: dict | None = None,
     for name in ZONE_LAYERS:
         text, _ = GEOMETRY[name]
         df = read_spatial(spark, base, name, srids.get(name, expected_srid))
-        df = usable(df).drop(text, "geom_fault").withColumnsRenamed(renames[name]).persist()
+        # decoded once per run and written to the checkpoint folder: every report reads the
+        # small decoded layer instead of re-decoding it, and its plan stays a plain scan
+        df = cut_lineage(usable(df).drop(text, "geom_fault").withColumnsRenamed(renames[name]))
         row = df.agg(F.count(F.lit(1)).alias("n"),
                      F.coalesce(F.sum(G.n_vertices("geom")), F.lit(0)).alias("v"),
                      F.coalesce(F.max(F.when(F.col("geom.srid") != expected_srid, 1).otherwise(0)), F.lit(0)).alias("bad")).first()
