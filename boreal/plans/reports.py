@@ -55,9 +55,11 @@ def add_constants(df: DataFrame, keep_amend_date: bool = False) -> DataFrame:
     return df.withColumns(cols)
 
 
-def conform(df: DataFrame, dataset: str) -> DataFrame:
-    """Select the dataset's template columns in order, sorted by label (nulls last)."""
-    return df.select(*LAYOUTS[dataset]).orderBy(F.col("MAP_LABEL").asc_nulls_last())
+def conform(df: DataFrame, dataset: str, keep_geom: bool = False) -> DataFrame:
+    """Select the dataset's template columns in order, sorted by label (nulls last).
+    ``keep_geom`` also keeps each label's chosen geometry as ``geom`` (for export)."""
+    cols = LAYOUTS[dataset] + (["geom"] if keep_geom else [])
+    return df.select(*cols).orderBy(F.col("MAP_LABEL").asc_nulls_last())
 
 
 def label_tags(qual: DataFrame, tags: DataFrame, ctx: ZoneContext, label: str = "map_label",
@@ -100,7 +102,7 @@ def finish_label_report(qual: DataFrame, tags: DataFrame, ctx: ZoneContext, attr
     if measure:
         first = first.withColumn(measure, F.round(G.area_m2("geom") / 10000.0, 2))
     tags_by_label = label_tags(qual, tags, ctx)
-    out = first.drop("geom").join(tags_by_label, "map_label", "left")
+    out = first.join(tags_by_label, "map_label", "left")
     out = out.withColumn("IS_IHA", R.overlap_flag("IHA_ID")).withColumnRenamed("map_label", "MAP_LABEL")
     return add_constants(out)
 
@@ -135,7 +137,7 @@ def harvest_issued_or_amended(inputs: ReportInputs, year: int, with_geometry: bo
 
 
 def harvest_report(inputs: ReportInputs, year: int, organization: str = R.DEFAULT_ORGANIZATION,
-                   ctx: ZoneContext | None = None) -> DataFrame:
+                   ctx: ZoneContext | None = None, keep_geom: bool = False) -> DataFrame:
     """Harvest authorizations in the organization's consultation area issued or first
     amended in the reporting year; one row per label."""
     ctx = ctx or ZoneContext(inputs, organization)
@@ -150,7 +152,7 @@ def harvest_report(inputs: ReportInputs, year: int, organization: str = R.DEFAUL
     qual, tags = qualifying_polygons(feats, ctx)
     attrs = ["REGION", "TENURE_LENGTH_YRS", "NEW_AMEND", "FILE_TYPE_DESCRIPTION", "FILE_STATUS_CODE",
              "FILE_TYPE_CODE", "ISSUE_DATE"]
-    return conform(finish_label_report(qual, tags, ctx, attrs, "AREA_HA"), "forest_auth")
+    return conform(finish_label_report(qual, tags, ctx, attrs, "AREA_HA"), "forest_auth", keep_geom)
 
 
 def report_zone_tags(inputs: ReportInputs, organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
@@ -168,7 +170,7 @@ def report_zone_tags(inputs: ReportInputs, organization: str = R.DEFAULT_ORGANIZ
 # ---------------------------------------------------------------------------------------
 
 def special_use_report(inputs: ReportInputs, year: int, organization: str = R.DEFAULT_ORGANIZATION,
-                       ctx: ZoneContext | None = None) -> DataFrame:
+                       ctx: ZoneContext | None = None, keep_geom: bool = False) -> DataFrame:
     """Special use permits entered in the year (by an editor passing the data-fix rule)
     whose polygons lie in the consultation area."""
     ctx = ctx or ZoneContext(inputs, organization)
@@ -189,10 +191,10 @@ def special_use_report(inputs: ReportInputs, year: int, organization: str = R.DE
     qual, tags = qualifying_polygons(feats, ctx)
     attrs = ["REGION", "TENURE_LENGTH_YRS", "NEW_AMEND", "FILE_TYPE_DESCRIPTION", "FILE_STATUS_CODE",
              "FILE_TYPE_CODE", "ISSUE_DATE"]
-    return conform(finish_label_report(qual, tags, ctx, attrs, "AREA_HA"), "spec_use")
+    return conform(finish_label_report(qual, tags, ctx, attrs, "AREA_HA"), "spec_use", keep_geom)
 
 
-def _recreation_report(inputs, year, organization, ctx, table, district, dataset, measure):
+def _recreation_report(inputs, year, organization, ctx, table, district, dataset, measure, keep_geom=False):
     ctx = ctx or ZoneContext(inputs, organization)
     src = inputs.spatial(table).where(
         (F.col("life_cycle_status_code") == R.ACTIVE) & R.in_reporting_year("project_established_date", year))
@@ -212,22 +214,22 @@ def _recreation_report(inputs, year, organization, ctx, table, district, dataset
     feats = src.select(*cols)
     qual, tags = qualifying_polygons(feats, ctx)
     return conform(finish_label_report(qual, tags, ctx, attrs, "AREA_HA" if measure == "AREA_HA" else None),
-                   dataset)
+                   dataset, keep_geom)
 
 
 def recreation_area_report(inputs: ReportInputs, year: int, organization: str = R.DEFAULT_ORGANIZATION,
-                           ctx: ZoneContext | None = None) -> DataFrame:
+                           ctx: ZoneContext | None = None, keep_geom: bool = False) -> DataFrame:
     """Recreation site polygons established in the year inside the consultation area."""
     return _recreation_report(inputs, year, organization, ctx, "recreation_polys",
-                              "geographic_district_code", "recr_poly", "AREA_HA")
+                              "geographic_district_code", "recr_poly", "AREA_HA", keep_geom)
 
 
 def recreation_line_report(inputs: ReportInputs, year: int, organization: str = R.DEFAULT_ORGANIZATION,
-                           ctx: ZoneContext | None = None) -> DataFrame:
+                           ctx: ZoneContext | None = None, keep_geom: bool = False) -> DataFrame:
     """Recreation trails established in the year inside the consultation area; the length
     is the stored one and nations are those sharing positive length with the trail."""
     return _recreation_report(inputs, year, organization, ctx, "recreation_lines",
-                              "district_code", "recr_line", "LENGTH_KM")
+                              "district_code", "recr_line", "LENGTH_KM", keep_geom)
 
 
 # ---------------------------------------------------------------------------------------
@@ -291,7 +293,7 @@ def road_matches(inputs: ReportInputs, year: int, ctx: ZoneContext) -> DataFrame
 
 
 def road_report(inputs: ReportInputs, year: int, organization: str = R.DEFAULT_ORGANIZATION,
-                ctx: ZoneContext | None = None) -> DataFrame:
+                ctx: ZoneContext | None = None, keep_geom: bool = False) -> DataFrame:
     """Road sections awarded or changed in the year whose lines meet the consultation area:
     one row per kept match, repeats kept (a line meeting two AOI polygons, a label with two
     section rows and a section meeting two IHAs all multiply rows)."""
@@ -318,8 +320,10 @@ def road_report(inputs: ReportInputs, year: int, organization: str = R.DEFAULT_O
         R.tenure_label(R.tenure_years("award_date", "expiry_date")).alias("TENURE_LENGTH_YRS"),
         F.col("road_section_length").alias("ROAD_SECTION_LENGTH_KM"),
     ).join(iha, "map_label", "left").join(lu, "map_label", "left").join(fn, "map_label", "left")
+    if keep_geom:
+        out = out.join(line_geom.join(first_line, "line_id").select("map_label", "geom"), "map_label", "left")
     out = add_constants(out.withColumn("IS_IHA", R.overlap_flag("IHA_ID")).withColumnRenamed("map_label", "MAP_LABEL"))
-    return conform(out, "forest_road")
+    return conform(out, "forest_road", keep_geom)
 
 
 REPORTS = {
