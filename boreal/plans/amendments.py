@@ -96,3 +96,68 @@ def approx_distinct_labels(spark: SparkSession, base: str, rsd: float = 0.01) ->
         .where(F.col("REPORTING_YEAR").isNotNull())
     return a.groupBy("REPORTING_YEAR").agg(
         F.approx_count_distinct(R.amendment_label("forest_file_id", "cutting_permit_id"), rsd).alias("APPROX_LABELS"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names). Used by the
+# tests to check the Spark plans above; {lo} and {hi} are the reporting-year bounds.
+# ---------------------------------------------------------------------------------------
+
+_REPORTING_YEAR_SQL = """CASE WHEN month({c}) >= 9 THEN year({c}) + 1 ELSE year({c}) END"""
+_IN_GAP_SQL = """(month({c}) = 8 AND day({c}) = 31 AND {c} <> date_trunc('day', {c}))"""
+
+AMENDMENT_COUNTS_BY_YEAR_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT forest_file_id, cutting_permit_id, amend_status_date,
+         {_REPORTING_YEAR_SQL.format(c='amend_status_date')} AS ry
+  FROM harvest_amend
+  WHERE amend_status_date IS NOT NULL AND NOT {_IN_GAP_SQL.format(c='amend_status_date')}
+)
+SELECT forest_file_id AS FOREST_FILE_ID, CAST(ry AS INTEGER) AS REPORTING_YEAR,
+       COUNT(*) AS N_AMENDMENTS,
+       COUNT(DISTINCT cutting_permit_id) + MAX(CASE WHEN cutting_permit_id IS NULL THEN 1 ELSE 0 END) AS N_PERMITS,
+       MAX(amend_status_date) AS LAST_AMEND
+FROM a GROUP BY forest_file_id, ry
+"""
+
+FIRST_IN_YEAR_AMENDMENT_SQL = """
+SELECT forest_file_id AS FOREST_FILE_ID, cutting_permit_id AS CUTTING_PERMIT_ID,
+       forest_file_id || ' ' || coalesce(cutting_permit_id, '') AS MAP_LABEL,
+       MIN(amend_status_date) AS AMEND_DATE
+FROM harvest_amend
+WHERE amend_status_date BETWEEN TIMESTAMP '{lo}' AND TIMESTAMP '{hi}'
+GROUP BY forest_file_id, cutting_permit_id
+"""
+
+TOP_AMENDED_FILES_SQL = """
+WITH a AS (
+  SELECT DISTINCT forest_file_id, cutting_permit_id, amend_status_date FROM harvest_amend
+  WHERE amend_status_date BETWEEN TIMESTAMP '{lo}' AND TIMESTAMP '{hi}'
+), c AS (SELECT forest_file_id, COUNT(*) AS n FROM a GROUP BY forest_file_id)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY n DESC, forest_file_id ASC) AS INTEGER) AS RANK,
+       forest_file_id AS FOREST_FILE_ID, n AS N_AMENDMENTS
+FROM c ORDER BY n DESC, forest_file_id ASC LIMIT {k}
+"""
+
+HARVEST_AMENDMENT_TIMELINE_SQL = """
+WITH a AS (
+  SELECT DISTINCT forest_file_id, cutting_permit_id, amend_status_date FROM harvest_amend
+  WHERE amend_status_date IS NOT NULL
+)
+SELECT forest_file_id AS FOREST_FILE_ID, cutting_permit_id AS CUTTING_PERMIT_ID,
+       amend_status_date AS AMEND_STATUS_DATE,
+       CAST(ROW_NUMBER() OVER w AS INTEGER) AS SEQ,
+       (epoch_us(amend_status_date) - epoch_us(LAG(amend_status_date) OVER w)) / 86400000000.0 AS DAYS_SINCE_PREV,
+       CAST(COUNT(*) OVER (PARTITION BY forest_file_id, cutting_permit_id) AS INTEGER) AS N_TOTAL
+FROM a
+WINDOW w AS (PARTITION BY forest_file_id, cutting_permit_id ORDER BY amend_status_date)
+"""
+
+ORPHAN_AMENDMENTS_SQL = """
+SELECT forest_file_id AS FOREST_FILE_ID, cutting_permit_id AS CUTTING_PERMIT_ID, COUNT(*) AS N_ROWS,
+       MIN(amend_status_date) AS FIRST_DATE, MAX(amend_status_date) AS LAST_DATE
+FROM harvest_amend a
+WHERE NOT EXISTS (SELECT 1 FROM harvest_auth h
+                  WHERE h.map_label = a.forest_file_id || ' ' || coalesce(a.cutting_permit_id, ''))
+GROUP BY forest_file_id, cutting_permit_id
+"""
