@@ -114,18 +114,11 @@ def decode_wkt(col, srid: int = 3005) -> Column:
     )
 
 
-def geometry_fault(text, geom, family: str) -> Column:
-    """First reason a geometry cannot be used, or null when it is valid.
-
-    ``family`` is ``polygon`` or ``line``. Reasons, in order: null, empty, unparseable,
-    wrong_type, open_ring, too_few_points. Repeated vertices and ring direction are not
-    faults.
-    """
-    t = F.upper(F.trim(_text(text)))
-    g = _text(geom)
+def _fault(text: Column, kind: Column, coords: Column, family: str) -> Column:
+    t = F.upper(F.trim(text))
     kinds = POLYGON_KINDS if family == "polygon" else LINE_KINDS
     other = LINE_KINDS if family == "polygon" else POLYGON_KINDS
-    rings = F.flatten(g["coords"])
+    rings = F.flatten(coords)
     if family == "polygon":
         open_ring = F.exists(rings, lambda r: F.element_at(r, 1) != F.element_at(r, -1))
         too_few = F.exists(rings, lambda r: F.size(r) < 4)
@@ -133,24 +126,45 @@ def geometry_fault(text, geom, family: str) -> Column:
         open_ring = F.lit(False)
         too_few = F.exists(rings, lambda r: F.size(r) < 2)
     return (
-        F.when(_text(text).isNull(), "null")
+        F.when(text.isNull(), "null")
         .when(t.endswith("EMPTY"), "empty")
-        .when(g["coords"].isNull() | ~g["kind"].isin(*(POLYGON_KINDS + LINE_KINDS)), "unparseable")
-        .when(g["kind"].isin(*other), "wrong_type")
-        .when(~g["kind"].isin(*kinds), "unparseable")
+        .when(coords.isNull() | ~kind.isin(*(POLYGON_KINDS + LINE_KINDS)), "unparseable")
+        .when(kind.isin(*other), "wrong_type")
+        .when(~kind.isin(*kinds), "unparseable")
         .when(open_ring, "open_ring")
         .when(too_few, "too_few_points")
     )
 
 
+def geometry_fault(text, geom, family: str) -> Column:
+    """First reason a geometry cannot be used, or null when it is valid.
+
+    ``family`` is ``polygon`` or ``line``. Reasons, in order: null, empty, unparseable,
+    wrong_type, open_ring, too_few_points. Repeated vertices and ring direction are not
+    faults.
+    """
+    g = _text(geom)
+    return _fault(_text(text), g["kind"], g["coords"], family)
+
+
 def is_polygonal(geom) -> Column:
     return _text(geom)["kind"].isin(*POLYGON_KINDS)
 
 
 def with_geometry(df, text_col: str, family: str, out: str = "geom", srid: int = 3005):
-    """Decode ``text_col`` into ``out`` and add ``<out>_fault``; the text column is kept."""
-    return decode_wkt_frame(df, text_col, out, srid).withColumn(
-        f"{out}_fault", geometry_fault(text_col, out, family))
+    """Decode ``text_col`` into ``out`` and add ``<out>_fault``; the text column is kept.
+
+    Both come out of a one-row ``inline`` generator. Filters on them (such as keeping usable
+    rows) therefore stay above the decoding: Catalyst cannot push a predicate through a
+    generator, so it cannot copy the decoding expression into the filter and evaluate it
+    twice."""
+    steps, geom = _decode_steps(F.col(text_col), srid)
+    cols = list(df.columns)
+    for st in steps:
+        df = df.withColumns(st)
+    fault = _fault(F.col(text_col), F.col("_w_kind"), F.col("_w_coords"), family)
+    packed = F.inline(F.array(F.struct(geom.alias(out), fault.alias(f"{out}_fault"))))
+    return df.select(*cols, packed)
 
 
 def _ring_twice_area(r: Column) -> Column:

@@ -98,9 +98,22 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin a table whose scan yields fewer partitions than the cluster has cores.
+
+    Small files hold one Parquet row group, which a scan cannot split, so decoding and every
+    later stage would run in one task. Counting the partitions of a plain file scan only plans
+    it (nothing runs); filters and column pruning still reach the scan through the
+    repartition. Large tables arrive in many splits and are left alone."""
+    par = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < par:
+        return df.repartition(par)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table from ``<base>/<name>.parquet`` and check its schema."""
-    return check_schema(spark.read.parquet(table_path(base, name)), name)
+    return spread_small(check_schema(spark.read.parquet(table_path(base, name)), name))
 
 
 def read_spatial(spark: SparkSession, base: str, name: str, srid: int = 3005) -> DataFrame:
