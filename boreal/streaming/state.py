@@ -1,0 +1,84 @@
+"""Exactly-once state for micro-batch jobs.
+
+Structured Streaming's checkpoint records which input each micro-batch consumed, so a
+restarted query resumes after the last finished batch; the last batch may be delivered
+again with the same id. ``VersionedState`` makes the batch's effect idempotent: the new state
+is written as its own version folder, and only then is the batch id recorded as committed.
+A re-delivered (or replayed) batch whose id is already committed is skipped, and a batch
+that failed before committing is simply redone over the previous version.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class VersionedState:
+    """A table rewritten once per committed batch under ``<root>/v=<batch>``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _committed(self) -> list[int]:
+        try:
+            rows = self.spark.read.text(f"{self.root}/_commits").collect()
+        except Exception:
+            return []
+        return sorted(int(r[0]) for r in rows)
+
+    def is_committed(self, batch_id: int) -> bool:
+        return batch_id in self._committed()
+
+    def current(self) -> DataFrame:
+        done = self._committed()
+        if not done:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={done[-1]}")
+
+    def apply(self, batch_id: int, update: Callable[[DataFrame], DataFrame]) -> bool:
+        """Replace the state with ``update(current state)`` as batch ``batch_id``; returns
+        False (and changes nothing) when the batch was already committed."""
+        if self.is_committed(batch_id):
+            return False
+        new = update(self.current())
+        new.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+        self.spark.createDataFrame([(str(batch_id),)], "value string").write.mode("append").text(
+            f"{self.root}/_commits")
+        return True
+
+
+def stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """A table folder (or single Parquet file) read as a stream of Parquet files."""
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        # a single file: watch its folder for files of that name
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+    return reader.parquet(path)
+
+
+def run_to_end(stream: DataFrame, checkpoint: str, handler) -> None:
+    """Process everything available now in micro-batches through ``handler(df, batch_id)``
+    and stop; progress is kept in ``checkpoint``."""
+    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def count_distinct_merge(state: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Union of distinct key rows (a set kept as a table)."""
+    return state.select(*keys).unionByName(batch.select(*keys)).distinct()
+
+
+def sum_merge(state: DataFrame, batch: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    return state.unionByName(batch).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
