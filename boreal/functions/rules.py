@@ -134,3 +134,9 @@ def stringify_dates(df, names=None):
     name contains DATE."""
     cols = names if names is not None else [c for c in df.columns if "DATE" in c.upper()]
     return df.withColumns({c: F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss") for c in cols})
+
+
+def year_bounds_sql(year: int) -> dict:
+    """The reporting-year bounds as SQL timestamp text, for the reference SQL templates."""
+    lo, hi = year_bounds(year)
+    return {"lo": lo.strftime("%Y-%m-%d %H:%M:%S"), "hi": hi.strftime("%Y-%m-%d %H:%M:%S")}

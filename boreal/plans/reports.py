@@ -384,3 +384,17 @@ def run_road_section_landscape_units(spark, base: str, organization: str = R.DEF
     inputs = ReportInputs(spark, base)
     ctx = ZoneContext(inputs, organization)
     return road_section_units(inputs, ctx).withColumnRenamed("map_label", "MAP_LABEL")
+
+
+# Reference SQL (DuckDB dialect) used by the tests to check harvest_issued_or_amended;
+# {lo} and {hi} are the reporting-year bounds.
+HARVEST_ISSUED_OR_AMENDED_SQL = """
+WITH am AS (
+  SELECT forest_file_id || ' ' || coalesce(cutting_permit_id, '') AS label, MIN(amend_status_date) AS d
+  FROM harvest_amend WHERE amend_status_date BETWEEN TIMESTAMP '{lo}' AND TIMESTAMP '{hi}' GROUP BY 1),
+h AS (SELECT DISTINCT feature_id, map_label, issue_date FROM harvest_auth WHERE life_cycle_status_code = 'ACTIVE')
+SELECT feature_id AS FEATURE_ID, map_label AS MAP_LABEL, issue_date AS ISSUE_DATE, am.d AS AMEND_DATE,
+       CASE WHEN am.d > issue_date + INTERVAL 5 DAY THEN 'Amended' ELSE 'New' END AS NEW_AMEND
+FROM h LEFT JOIN am ON h.map_label = am.label
+WHERE am.d IS NOT NULL OR issue_date BETWEEN TIMESTAMP '{lo}' AND TIMESTAMP '{hi}'
+"""
