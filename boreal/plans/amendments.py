@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
+from ..session import cut_lineage
 from ..sources.tables import read_table
 
 DEFAULT_YEAR = 2024
@@ -57,21 +58,46 @@ def top_amended_files(spark: SparkSession, base: str, year: int = DEFAULT_YEAR,
                       F.col("forest_file_id").alias("FOREST_FILE_ID"), "N_AMENDMENTS")
 
 
-def harvest_amendment_timeline(spark: SparkSession, base: str) -> DataFrame:
+def harvest_amendment_timeline(spark: SparkSession, base: str, slices: int | None = None) -> DataFrame:
     """Each permit's distinct amendment dates in order, with the gap since the previous one in
-    fractional days and the permit's total number of dates."""
-    a = (_amend(spark, base).where(F.col("amend_status_date").isNotNull())
-         .select("forest_file_id", "cutting_permit_id", "amend_status_date").distinct())
+    fractional days and the permit's total number of dates.
+
+    Computed as a distributed prefix so that a permit holding a large share of all rows is
+    never sorted in one task: the distinct dates are range-partitioned on (file, permit, date),
+    which splits a hot permit over many slices; rows are numbered within each (slice, permit);
+    then a per-slice summary (one row per slice a permit touches, so at most ``slices`` rows
+    per permit) gives each slice its offset and the last date of the slice before it."""
     key = ["forest_file_id", "cutting_permit_id"]
-    w = Window.partitionBy(*key).orderBy("amend_status_date")
-    prev = F.lag("amend_status_date").over(w)
-    micros = F.unix_micros(F.col("amend_status_date").cast("timestamp")) - F.unix_micros(prev.cast("timestamp"))
-    return a.select(
-        F.col("forest_file_id").alias("FOREST_FILE_ID"), F.col("cutting_permit_id").alias("CUTTING_PERMIT_ID"),
-        F.col("amend_status_date").alias("AMEND_STATUS_DATE"),
-        F.row_number().over(w).cast("int").alias("SEQ"),
+    n = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+                      spark.sparkContext.defaultParallelism)
+    d = (_amend(spark, base).where(F.col("amend_status_date").isNotNull())
+         .select(*key, "amend_status_date").distinct()
+         .repartitionByRange(n, *key, "amend_status_date")
+         .withColumn("slice", F.spark_partition_id()))
+    # fix each row's slice: range bounds come from a sample and must not change on recompute
+    d = cut_lineage(d)
+    w = Window.partitionBy("slice", *key).orderBy("amend_status_date")
+    local = d.select("slice", *key, "amend_status_date", F.row_number().over(w).alias("lseq"),
+                     F.lag("amend_status_date").over(w).alias("lprev"))
+    per_slice = d.groupBy("slice", *key).agg(F.count(F.lit(1)).alias("cnt"),
+                                             F.max("amend_status_date").alias("last"))
+    ws = Window.partitionBy(*key).orderBy("slice")
+    per_slice = per_slice.select(
+        "slice", *key,
+        F.coalesce(F.sum("cnt").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
+        F.lag("last").over(ws).alias("before"),
+        F.sum("cnt").over(Window.partitionBy(*key)).alias("total"))
+    cond = ((local["slice"] == per_slice["slice"]) & (local["forest_file_id"] == per_slice["forest_file_id"])
+            & local["cutting_permit_id"].eqNullSafe(per_slice["cutting_permit_id"]))
+    j = local.join(per_slice, cond)
+    prev = F.when(F.col("lseq") == 1, F.col("before")).otherwise(F.col("lprev"))
+    micros = F.unix_micros(local["amend_status_date"].cast("timestamp")) - F.unix_micros(prev.cast("timestamp"))
+    return j.select(
+        local["forest_file_id"].alias("FOREST_FILE_ID"), local["cutting_permit_id"].alias("CUTTING_PERMIT_ID"),
+        local["amend_status_date"].alias("AMEND_STATUS_DATE"),
+        (F.col("lseq") + F.col("offset")).cast("int").alias("SEQ"),
         (micros / 86_400_000_000.0).alias("DAYS_SINCE_PREV"),
-        F.count(F.lit(1)).over(Window.partitionBy(*key)).cast("int").alias("N_TOTAL"))
+        F.col("total").cast("int").alias("N_TOTAL"))
 
 
 def orphan_amendments(spark: SparkSession, base: str) -> DataFrame:
