@@ -105,8 +105,10 @@ def _boxes_meet(a, b, pad: float = TOL) -> bool:
     return a[0] <= b[2] + pad and b[0] <= a[2] + pad and a[1] <= b[3] + pad and b[1] <= a[3] + pad
 
 
-def locate(points: np.ndarray, edges: np.ndarray):
-    """(strictly inside, on boundary) for each point against a polygon's edges (even-odd)."""
+def locate(points: np.ndarray, edges: np.ndarray, boundary: bool = True):
+    """(strictly inside, on boundary) for each point against a polygon's edges (even-odd).
+    With ``boundary`` false the on-boundary test is skipped (all False), for probe points
+    that are off every edge by construction."""
     k = len(points)
     inside = np.zeros(k, dtype=bool)
     on = np.zeros(k, dtype=bool)
@@ -128,9 +130,12 @@ def locate(points: np.ndarray, edges: np.ndarray):
         py = points[s:s + step, 1:2]
         ex = px - x1
         ey = py - y1
-        tt = np.clip((ex * dx + ey * dy) / ll, 0.0, 1.0)
-        d2 = (ex - tt * dx) ** 2 + (ey - tt * dy) ** 2
-        on_s = (d2 <= TOL * TOL).any(axis=1)
+        if boundary:
+            tt = np.clip((ex * dx + ey * dy) / ll, 0.0, 1.0)
+            d2 = (ex - tt * dx) ** 2 + (ey - tt * dy) ** 2
+            on_s = (d2 <= TOL * TOL).any(axis=1)
+        else:
+            on_s = np.zeros(len(px), dtype=bool)
         straddle = (y1 > py) != (y2 > py)
         xint = x1 + ey * dx / dys
         crosses = straddle & (px < xint)
@@ -306,15 +311,20 @@ def _covered_area(f: Shape, zones: list) -> float:
         ln = np.hypot(d[:, 0], d[:, 1])[:, None]
         nrm = np.hstack([-d[:, 1:2], d[:, 0:1]]) / ln
         left = M + PROBE * nrm
-        right = M - PROBE * nrm
-        probes = np.vstack([left, right])
-        in_f = locate(probes, ray[0])[0]
-        in_z = np.zeros(len(probes), dtype=bool)
-        for j in range(1, len(ray)):
-            in_z |= locate(probes, ray[j])[0]
-        member = in_f & in_z
-        ml, mr = member[: len(M)], member[len(M):]
-        sign = ml.astype(float) - mr.astype(float)
+        if len(ray) == 2:
+            # one zone: a piece's right side lies outside its own polygon, so the piece bounds
+            # the intersection exactly when its left side lies inside the other polygon
+            sign = locate(left, ray[1 - k], boundary=False)[0].astype(float)
+        else:
+            right = M - PROBE * nrm
+            probes = np.vstack([left, right])
+            in_f = locate(probes, ray[0], boundary=False)[0]
+            in_z = np.zeros(len(probes), dtype=bool)
+            for j in range(1, len(ray)):
+                in_z |= locate(probes, ray[j], boundary=False)[0]
+            member = in_f & in_z
+            ml, mr = member[: len(M)], member[len(M):]
+            sign = ml.astype(float) - mr.astype(float)
         if not sign.any():
             continue
         cross = (P[:, 0] - ox) * (Q[:, 1] - oy) - (Q[:, 0] - ox) * (P[:, 1] - oy)
