@@ -151,6 +151,59 @@ def is_polygonal(geom) -> Column:
     return _text(geom)["kind"].isin(*POLYGON_KINDS)
 
 
+_WS = r"[ \t\n\r]"
+_NUM_SQL = r"[-+]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][-+]?[0-9]+)?"
+
+
+def _decode_sql(text_col: str, srid: int, family: str, out: str) -> tuple[list[dict], str]:
+    """The decoding stages and the final (geometry, fault) generator as Spark SQL text.
+
+    Same expressions as ``_decode_steps`` and ``geometry_fault``; written as SQL so a plan is
+    built with one call per stage rather than one per expression node."""
+    t = f"trim(`{text_col}`)"
+    kinds = POLYGON_KINDS if family == "polygon" else LINE_KINDS
+    other = LINE_KINDS if family == "polygon" else POLYGON_KINDS
+
+    def q(names):
+        return ", ".join(f"'{k}'" for k in names)
+
+    steps = [
+        {"_w_srid": f"regexp_extract({t}, '^SRID=([0-9]+);', 1)",
+         "_w_text": f"regexp_replace({t}, '^SRID=[0-9]+;{_WS}*', '')"},
+        {"_w_kind": "upper(regexp_extract(_w_text, '^([A-Za-z]+)', 1))",
+         "_w_body": f"regexp_extract(_w_text, '^[A-Za-z]+{_WS}*([(].*[)])$', 1)"},
+        {"_w_json": f"translate(regexp_replace(_w_body, '({_NUM_SQL}){_WS}+({_NUM_SQL})', '[$1,$2]'), '()', '[]')"},
+        {"_w_parsed": f"""CASE WHEN _w_body = '' THEN CAST(NULL AS {COORDS_TYPE})
+            WHEN _w_kind = 'POLYGON' THEN from_json(concat('[', _w_json, ']'), '{COORDS_TYPE}')
+            WHEN _w_kind = 'MULTIPOLYGON' THEN from_json(_w_json, '{COORDS_TYPE}')
+            WHEN _w_kind = 'LINESTRING' THEN from_json(concat('[[', _w_json, ']]'), '{COORDS_TYPE}')
+            WHEN _w_kind = 'MULTILINESTRING' THEN transform(from_json(_w_json, '{LINE_PARTS_TYPE}'), p -> array(p))
+            END"""},
+        {"_w_coords": "CASE WHEN forall(flatten(flatten(_w_parsed)), v -> size(v) = 2) THEN _w_parsed END"},
+        {"_w_verts": "flatten(flatten(_w_coords))"},
+        {"_w_xs": "transform(_w_verts, v -> v[0])", "_w_ys": "transform(_w_verts, v -> v[1])"},
+    ]
+    if family == "polygon":
+        open_ring = "exists(flatten(_w_coords), r -> element_at(r, 1) <> element_at(r, -1))"
+        too_few = "exists(flatten(_w_coords), r -> size(r) < 4)"
+    else:
+        open_ring = "false"
+        too_few = "exists(flatten(_w_coords), r -> size(r) < 2)"
+    fault = f"""CASE WHEN `{text_col}` IS NULL THEN 'null'
+        WHEN upper(trim(`{text_col}`)) LIKE '%EMPTY' THEN 'empty'
+        WHEN _w_coords IS NULL OR NOT _w_kind IN ({q(POLYGON_KINDS + LINE_KINDS)}) THEN 'unparseable'
+        WHEN _w_kind IN ({q(other)}) THEN 'wrong_type'
+        WHEN NOT _w_kind IN ({q(kinds)}) THEN 'unparseable'
+        WHEN {open_ring} THEN 'open_ring'
+        WHEN {too_few} THEN 'too_few_points' END"""
+    geom = f"""named_struct('kind', CASE WHEN _w_kind <> '' THEN _w_kind END,
+        'srid', CASE WHEN _w_srid <> '' THEN CAST(_w_srid AS INT) ELSE {int(srid)} END,
+        'coords', _w_coords, 'xmin', array_min(_w_xs), 'ymin', array_min(_w_ys),
+        'xmax', array_max(_w_xs), 'ymax', array_max(_w_ys))"""
+    gen = f"inline(array(named_struct('{out}', {geom}, '{out}_fault', {fault})))"
+    return steps, gen
+
+
 def with_geometry(df, text_col: str, family: str, out: str = "geom", srid: int = 3005):
     """Decode ``text_col`` into ``out`` and add ``<out>_fault``; the text column is kept.
 
@@ -158,13 +211,11 @@ def with_geometry(df, text_col: str, family: str, out: str = "geom", srid: int =
     rows) therefore stay above the decoding: Catalyst cannot push a predicate through a
     generator, so it cannot copy the decoding expression into the filter and evaluate it
     twice."""
-    steps, geom = _decode_steps(F.col(text_col), srid)
+    steps, gen = _decode_sql(text_col, srid, family, out)
     cols = list(df.columns)
     for st in steps:
-        df = df.withColumns(st)
-    fault = _fault(F.col(text_col), F.col("_w_kind"), F.col("_w_coords"), family)
-    packed = F.inline(F.array(F.struct(geom.alias(out), fault.alias(f"{out}_fault"))))
-    return df.select(*cols, packed)
+        df = df.withColumns({k: F.expr(v) for k, v in st.items()})
+    return df.select(*cols, F.expr(gen))
 
 
 def _ring_twice_area(r: Column) -> Column:
@@ -178,8 +229,21 @@ def _ring_twice_area(r: Column) -> Column:
 
 
 def area_m2(geom) -> Column:
-    """Planar area in m2: each part's shell minus its holes, ring direction ignored.
-    Only meaningful for valid polygonal geometry (null otherwise)."""
+    """Planar area in m2: each part's shell minus its holes, ring direction ignored (shoelace
+    about each ring's first vertex). Null unless the geometry is polygonal."""
+    g = f"`{geom}`" if isinstance(geom, str) else None
+    if g is None:
+        return _area_from_column(geom)
+    ring2 = ("abs(aggregate(zip_with(slice(r, 1, size(r) - 1), slice(r, 2, size(r) - 1), "
+             "(a, b) -> (a[0] - r[0][0]) * (b[1] - r[0][1]) - (b[0] - r[0][0]) * (a[1] - r[0][1])), "
+             "0D, (x, y) -> x + y))")
+    part = f"aggregate(transform(p, (r, i) -> (CASE WHEN i = 0 THEN 1D ELSE -1D END) * {ring2}), 0D, (x, y) -> x + y)"
+    total = f"aggregate(transform({g}.coords, p -> {part}), 0D, (x, y) -> x + y) / 2"
+    return F.expr(f"CASE WHEN {g}.kind IN ('POLYGON', 'MULTIPOLYGON') "
+                  f"AND forall(flatten({g}.coords), r -> size(r) >= 2) THEN {total} END")
+
+
+def _area_from_column(geom) -> Column:
     g = _text(geom)
 
     def part_area(part):
