@@ -12,14 +12,32 @@ from ..session import cut_lineage
 from ..sources import tables as TB
 
 
+_ZONES: dict = {}
+_CONTEXTS: dict = {}
+
+
+def _run_key(spark: SparkSession, *parts) -> tuple:
+    return (spark.sparkContext.applicationId,) + parts
+
+
 class ReportInputs:
-    """Reads tables from one folder and decodes the boundary layers once per run."""
+    """Reads tables from one folder and decodes the boundary layers once per run.
+
+    Decoded layers are kept for the life of the Spark application, keyed by folder and
+    declared coordinate systems, so every job of a run shares one decoding (the layers are
+    checkpointed, so they also survive lost executors). Pass ``fresh=True`` after the layer
+    files change."""
 
-    def __init__(self, spark: SparkSession, base: str, zone_srids: dict | None = None):
+    def __init__(self, spark: SparkSession, base: str, zone_srids: dict | None = None, fresh: bool = False):
         self.spark = spark
         self.base = base
         self._zone_srids = zone_srids
-        self._zones = None
+        self._key = _run_key(spark, base, tuple(sorted((zone_srids or {}).items())))
+        if fresh:
+            _ZONES.pop(self._key, None)
+            for k in [k for k in _CONTEXTS if k[:len(self._key)] == self._key]:
+                _CONTEXTS.pop(k)
+        self._zones = _ZONES.get(self._key)
 
     def table(self, name: str) -> DataFrame:
         return TB.read_table(self.spark, self.base, name)
@@ -31,8 +49,16 @@ class ReportInputs:
     def zones(self) -> TB.ZoneLayers:
         if self._zones is None:
             self._zones = TB.load_zone_layers(self.spark, self.base, self._zone_srids)
+            _ZONES[self._key] = self._zones
         return self._zones
 
+    def context(self, organization: str = DEFAULT_ORGANIZATION) -> "ZoneContext":
+        """The organization's zone context, built once per run."""
+        key = self._key + (organization,)
+        if key not in _CONTEXTS:
+            _CONTEXTS[key] = ZoneContext(self, organization)
+        return _CONTEXTS[key]
+
     def small(self, *layers: str) -> bool:
         """Whether the named zone layers together pass the broadcast size check."""
         st = self.zones.stats

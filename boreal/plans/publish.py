@@ -50,7 +50,7 @@ def annual_report_run(spark: SparkSession, base: str, year: int = RP.DEFAULT_YEA
     decoded once, write each non-empty one (table and GeoJSON), and return what was written."""
     root = sinks.output_root(spark, root)
     inputs = ReportInputs(spark, base)
-    ctx = ZoneContext(inputs, organization)
+    ctx = inputs.context(organization)
     summary = []
     for dataset in RP.DATASETS:
         report = RP.REPORTS[dataset](inputs, year, organization, ctx=ctx, keep_geom=True)
@@ -112,7 +112,7 @@ def multi_year_backfill(spark: SparkSession, base: str, first_year: int = 2021,
         marker = _done_marker(root, year, organization)
         if _marker_exists(spark, marker):
             continue
-        ctx = ctx or ZoneContext(inputs, organization)
+        ctx = ctx or inputs.context(organization)
         rep = cut_lineage(RP.harvest_report(inputs, year, organization, ctx=ctx).select(*BACKFILL_COLUMNS))
         if rep.limit(1).count():
             (rep.withColumn("YEAR", F.lit(year).cast("int")).write.mode("overwrite")

@@ -23,7 +23,7 @@ O = R.DEFAULT_ORGANIZATION
 
 def _reports(spark, base, year, organization, datasets, keep_geom=False) -> dict:
     inputs = ReportInputs(spark, base)
-    ctx = ZoneContext(inputs, organization)
+    ctx = inputs.context(organization)
     return {d: RP.REPORTS[d](inputs, year, organization, ctx=ctx, keep_geom=keep_geom) for d in datasets}
 
 
@@ -73,7 +73,7 @@ def road_length_by_region(spark: SparkSession, base: str, year: int = Y, organiz
     """Stored length of the road sections taking part in the year's road report, by region,
     each section counted once despite the report's repeated rows."""
     inputs = ReportInputs(spark, base)
-    ctx = ZoneContext(inputs, organization)
+    ctx = inputs.context(organization)
     m = RP.road_matches(inputs, year, ctx).select(
         "section_id", "map_label", "road_section_length", "geographic_district_code").dropDuplicates(["section_id"])
     return m.groupBy(R.region_of("geographic_district_code").alias("REGION")).agg(
@@ -83,7 +83,7 @@ def road_length_by_region(spark: SparkSession, base: str, year: int = Y, organiz
 
 def _two_years(spark, base, year, organization):
     inputs = ReportInputs(spark, base)
-    ctx = ZoneContext(inputs, organization)
+    ctx = inputs.context(organization)
     now = RP.harvest_report(inputs, year, organization, ctx=ctx).where(F.col("MAP_LABEL").isNotNull())
     before = RP.harvest_report(inputs, year - 1, organization, ctx=ctx).where(F.col("MAP_LABEL").isNotNull())
     return now, before
@@ -167,7 +167,7 @@ def fn_area_summary_all_layers(spark: SparkSession, base: str, year: int = Y, or
     (polygon reports, hectares) or clipped length (line reports, kilometres) of each label's
     reported geometry inside it."""
     inputs = ReportInputs(spark, base)
-    ctx = ZoneContext(inputs, organization)
+    ctx = inputs.context(organization)
     rows = []
     for d in RP.DATASETS:
         rep = RP.REPORTS[d](inputs, year, organization, ctx=ctx, keep_geom=True)

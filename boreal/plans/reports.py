@@ -140,7 +140,7 @@ def harvest_report(inputs: ReportInputs, year: int, organization: str = R.DEFAUL
                    ctx: ZoneContext | None = None, keep_geom: bool = False) -> DataFrame:
     """Harvest authorizations in the organization's consultation area issued or first
     amended in the reporting year; one row per label."""
-    ctx = ctx or ZoneContext(inputs, organization)
+    ctx = ctx or inputs.context(organization)
     feats = harvest_issued_or_amended(inputs, year).withColumns({
         "REGION": R.region_of("admin_district_code"),
         "TENURE_LENGTH_YRS": R.tenure_label(R.tenure_years("issue_date", "current_expiry_date_calc")),
@@ -157,7 +157,7 @@ def harvest_report(inputs: ReportInputs, year: int, organization: str = R.DEFAUL
 
 def report_zone_tags(inputs: ReportInputs, organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
     """Zone tags of every active harvest label in the consultation area (no year filter)."""
-    ctx = ZoneContext(inputs, organization)
+    ctx = inputs.context(organization)
     feats = (usable(inputs.spatial("harvest_auth")).where(F.col("life_cycle_status_code") == R.ACTIVE)
              .select("feature_id", "map_label", "geom"))
     qual, tags = qualifying_polygons(feats, ctx)
@@ -173,7 +173,7 @@ def special_use_report(inputs: ReportInputs, year: int, organization: str = R.DE
                        ctx: ZoneContext | None = None, keep_geom: bool = False) -> DataFrame:
     """Special use permits entered in the year (by an editor passing the data-fix rule)
     whose polygons lie in the consultation area."""
-    ctx = ctx or ZoneContext(inputs, organization)
+    ctx = ctx or inputs.context(organization)
     permits = (inputs.table("special_use_permits")
                .where(R.passes_editor_rule("update_userid") & R.in_reporting_year("entry_timestamp", year))
                .groupBy(F.col("forest_file_id").alias("map_label"))
@@ -195,7 +195,7 @@ def special_use_report(inputs: ReportInputs, year: int, organization: str = R.DE
 
 
 def _recreation_report(inputs, year, organization, ctx, table, district, dataset, measure, keep_geom=False):
-    ctx = ctx or ZoneContext(inputs, organization)
+    ctx = ctx or inputs.context(organization)
     src = inputs.spatial(table).where(
         (F.col("life_cycle_status_code") == R.ACTIVE) & R.in_reporting_year("project_established_date", year))
     cols = ["feature_id", "map_label", "geom",
@@ -297,7 +297,7 @@ def road_report(inputs: ReportInputs, year: int, organization: str = R.DEFAULT_O
     """Road sections awarded or changed in the year whose lines meet the consultation area:
     one row per kept match, repeats kept (a line meeting two AOI polygons, a label with two
     section rows and a section meeting two IHAs all multiply rows)."""
-    ctx = ctx or ZoneContext(inputs, organization)
+    ctx = ctx or inputs.context(organization)
     m = road_matches(inputs, year, ctx).persist()
     iha = m.groupBy("map_label").agg(ids_with_placeholder("iha_id", R.IHA_SEP).alias("IHA_ID"))
     labels = m.select("map_label").distinct()
@@ -382,7 +382,7 @@ def run_road_section_landscape_units(spark, base: str, organization: str = R.DEF
     """Per section label, the landscape units its section geometries cross inside the
     organization's consultation area, repeats kept as the road report lists them."""
     inputs = ReportInputs(spark, base)
-    ctx = ZoneContext(inputs, organization)
+    ctx = inputs.context(organization)
     return road_section_units(inputs, ctx).withColumnRenamed("map_label", "MAP_LABEL")
 
 

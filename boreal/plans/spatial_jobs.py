@@ -15,7 +15,7 @@ from ..operators.graph import connected_components
 from ..operators.rollup import distinct_sorted_join
 from ..session import cut_lineage
 from ..sources.tables import SPATIAL_AUTH_TABLES, read_spatial, usable
-from .context import ReportInputs, ZoneContext, aoi_unit_names
+from .context import ReportInputs
 
 EPS = kernels.AREA_EPS
 
@@ -30,7 +30,7 @@ def _harvest(spark, base, active_only=False) -> DataFrame:
 def aoi_landscape_units(spark: SparkSession, base: str, organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
     """Names of landscape units meeting the organization's consultation areas, the lookup
     every report restricts units by."""
-    return aoi_unit_names(ReportInputs(spark, base), organization).withColumnRenamed(
+    return ReportInputs(spark, base).context(organization).unit_names.withColumnRenamed(
         "unit_name", "LANDSCAPE_UNIT_NAME")
 
 

@@ -29,4 +29,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint to the shared checkpoint folder, bounding the lineage of
     iterative jobs so that a lost executor never forces a replay of every round."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # persisted while checkpointing: writing the checkpoint reuses the computed partitions
+    # instead of evaluating the plan a second time
+    df = df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
