@@ -182,3 +182,21 @@ def fn_area_summary_all_layers(spark: SparkSession, base: str, year: int = Y, or
     return reduce(DataFrame.unionByName, rows).groupBy("FN_AREA", "DATASET").agg(
         F.count_distinct("MAP_LABEL").alias("LABELS"), F.sum("CLIPPED_HA").alias("CLIPPED_HA"),
         F.sum("CLIPPED_KM").alias("CLIPPED_KM"))
+
+
+def iha_group_exposure(spark: SparkSession, base: str, year: int = Y, organization: str = O) -> DataFrame:
+    """Per contiguous group of important harvest areas (areas linked by meeting): the year's
+    harvest labels touching any area of the group, their total area counted once per label,
+    and how many of the group's areas they touch."""
+    from .spatial_jobs import iha_overlap_groups
+
+    groups = iha_overlap_groups(spark, base).select("IHA_ID", "GROUP_ID", "GROUP_SIZE")
+    rep = _reports(spark, base, year, organization, ("forest_auth",))["forest_auth"]
+    hits = rep.where(F.col("MAP_LABEL").isNotNull()).select(
+        "MAP_LABEL", "AREA_HA", F.explode(F.split(F.col("IHA_ID"), R.IHA_SEP, -1)).alias("id")).where(
+        F.col("id") != "0").select("MAP_LABEL", "AREA_HA", F.col("id").cast("long").alias("IHA_ID"))
+    j = hits.join(groups, "IHA_ID")
+    per_label = j.select("GROUP_ID", "MAP_LABEL", "AREA_HA").distinct().groupBy("GROUP_ID").agg(
+        F.count(F.lit(1)).alias("LABELS"), F.sum("AREA_HA").alias("AREA_HA_TOTAL"))
+    touched = j.groupBy("GROUP_ID", "GROUP_SIZE").agg(F.count_distinct("IHA_ID").alias("IHAS_TOUCHED"))
+    return touched.join(per_label, "GROUP_ID").select("GROUP_ID", "GROUP_SIZE", "IHAS_TOUCHED", "LABELS", "AREA_HA_TOTAL")

@@ -165,3 +165,23 @@ def test_backfill_resumes(spark, base, tmp_path):
     again = publish.multi_year_backfill(spark, base, 2024, 2025, ORG, out)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, again.collect()))
     assert once.where("YEAR = 2025").count() == 3
+
+
+def test_all_organizations_in_one_job(spark, base, ctx):
+    from boreal.plans.report_views import harvest_report_all_orgs
+
+    cols = ["MAP_LABEL", "REGION", "LANDSCAPE_UNIT", "NEW_AMEND", "TENURE_LENGTH_YRS", "AREA_HA", "IHA_ID", "FN"]
+    every = harvest_report_all_orgs(spark, base, YEAR)
+    one = RP.harvest_report(ctx.inputs, YEAR, ORG, ctx=ctx).select(*cols)
+    assert sorted(map(tuple, every.where(f"ORGANIZATION = '{ORG}'").select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, one.collect()), key=repr)
+    # HA6 lies in ORG_B's area and in unit Gamma, which meets that area
+    assert [r.MAP_LABEL for r in every.where("ORGANIZATION = 'ORG_B'").collect()] == ["HA6 1"]
+
+
+def test_iha_group_exposure(spark, base):
+    from boreal.plans.report_views import iha_group_exposure
+
+    rows = iha_group_exposure(spark, base, YEAR, ORG).collect()
+    # IHAs 9 and 10 overlap, so they form one group; HA1 touches both and counts once
+    assert [(r.GROUP_ID, r.GROUP_SIZE, r.IHAS_TOUCHED, r.LABELS, r.AREA_HA_TOTAL) for r in rows] == [(9, 2, 2, 1, 2.0)]
