@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions import geometry as G
 from ..functions import rules as R
 from ..operators.rollup import distinct_sorted_join, first_per_key, ids_with_placeholder, repeated_sorted_join
+from ..session import cut_lineage
 from ..sources.tables import usable
 from .context import ReportInputs, ZoneContext, nation_overlaps, tag_features
 from ..operators import spatial as SP
@@ -84,13 +85,18 @@ def label_tags(qual: DataFrame, tags: DataFrame, ctx: ZoneContext, label: str =
 
 
 def qualifying_polygons(feats: DataFrame, ctx: ZoneContext) -> tuple[DataFrame, DataFrame]:
-    """Features meeting the AOI and a qualifying landscape unit, and their zone pairs."""
-    tags = tag_features(feats, ctx).persist()
+    """Features meeting the AOI and a qualifying landscape unit, and their zone pairs.
+
+    The year's candidate features, their zone pairs and the qualifying rows are each written
+    once to the checkpoint folder: every later branch (roll-ups, first row per label, nation
+    overlay) reads these instead of scanning and decoding the source table again."""
+    feats = cut_lineage(feats)
+    tags = cut_lineage(tag_features(feats, ctx))
     hit = tags.where(F.col("layer").isin("aoi", "lu")).groupBy("feature_id").agg(
         F.max(F.when(F.col("layer") == "aoi", 1).otherwise(0)).alias("in_aoi"),
         F.max(F.when(F.col("layer") == "lu", 1).otherwise(0)).alias("in_lu"))
     ok = hit.where((F.col("in_aoi") == 1) & (F.col("in_lu") == 1)).select("feature_id")
-    return feats.join(ok, "feature_id", "left_semi"), tags
+    return cut_lineage(feats.join(ok, "feature_id", "left_semi")), tags
 
 
 def finish_label_report(qual: DataFrame, tags: DataFrame, ctx: ZoneContext, attrs: list[str],
@@ -279,7 +285,8 @@ def road_matches(inputs: ReportInputs, year: int, ctx: ZoneContext) -> DataFrame
                                F.col("geom").alias("sgeom"))
     # the year test needs both sides, so join on the label before any spatial work
     joined = lines.join(sections, "map_label").where(
-        R.in_reporting_year("change_timestamp4", year) | R.in_reporting_year("award_date", year)).persist()
+        R.in_reporting_year("change_timestamp4", year) | R.in_reporting_year("award_date", year))
+    joined = cut_lineage(joined)
     kept_lines = joined.select("line_id", "map_label", "geom").dropDuplicates(["line_id"])
     aoi = SP.zone_frame(ctx.aoi, [], "a")
     line_aoi = SP.spatial_pairs(kept_lines.select("line_id", "geom"), aoi, right_geom="ageom", right_key="a_id",
@@ -298,7 +305,7 @@ def road_report(inputs: ReportInputs, year: int, organization: str = R.DEFAULT_O
     one row per kept match, repeats kept (a line meeting two AOI polygons, a label with two
     section rows and a section meeting two IHAs all multiply rows)."""
     ctx = ctx or inputs.context(organization)
-    m = road_matches(inputs, year, ctx).persist()
+    m = cut_lineage(road_matches(inputs, year, ctx))
     iha = m.groupBy("map_label").agg(ids_with_placeholder("iha_id", R.IHA_SEP).alias("IHA_ID"))
     labels = m.select("map_label").distinct()
     sections_of_labels = inputs.spatial("road_sections").join(labels, "map_label", "left_semi")
