@@ -139,7 +139,7 @@ def zone_frame(zones: DataFrame, keep: list[str], prefix: str = "z") -> DataFram
 
 
 def meets_zone(features: DataFrame, zones: DataFrame, zone_keep: list[str], *, prefix: str,
-               small: bool = True, mode: str = "meets", geom: str = "geom",
+               small: bool = False, mode: str = "meets", geom: str = "geom",
                cell: float = DEFAULT_CELL) -> DataFrame:
     """Feature x zone pairs that meet. Zone columns come out as ``<prefix>_id`` and
     ``<prefix>_<attribute>``; ``_measure`` is set in ``measure`` mode."""

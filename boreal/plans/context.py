@@ -83,12 +83,24 @@ class ZoneContext:
         z = inputs.zones
         self.aoi = z.aoi_of(organization)
         # zone-sized frames: computed once here and reused by every plan of the run
-        self.unit_names = cut_lineage(aoi_unit_names(inputs, organization))
+        self.unit_aoi = cut_lineage(unit_aoi_counts(inputs, organization))
+        self.unit_names = cut_lineage(self.unit_aoi.where(F.col("unit_name").isNotNull())
+                                      .select("unit_name").distinct())
         self.units = cut_lineage(z.units.join(F.broadcast(self.unit_names), "unit_name", "left_semi"))
         self.iha = z.iha()
         self.nations = z.nations
 
 
+def unit_aoi_counts(inputs: ReportInputs, organization: str) -> DataFrame:
+    """(zone_id, unit_name, n_aoi): landscape units meeting the organization's consultation
+    areas, with the number of its area polygons each one meets."""
+    z = inputs.zones
+    aoi = SP.zone_frame(z.aoi_of(organization), [], "a")
+    pairs = SP.spatial_pairs(z.units.select("zone_id", "unit_name", "geom"), aoi, right_geom="ageom",
+                             right_key="a_id", right_small=inputs.small("consultation_areas"))
+    return pairs.groupBy("zone_id", "unit_name").agg(F.count(F.lit(1)).alias("n_aoi"))
+
+
 def aoi_unit_names(inputs: ReportInputs, organization: str) -> DataFrame:
     """Distinct names of landscape units that meet the organization's consultation areas."""
     z = inputs.zones

@@ -247,11 +247,8 @@ def road_section_units(inputs: ReportInputs, ctx: ZoneContext, sections: DataFra
     counting one entry per (section row, unit meeting it, AOI polygon meeting that unit).
     Returns (map_label, LANDSCAPE_UNIT, N_ENTRIES); names sorted with repeats, ', '-joined."""
     z = inputs.zones
-    aoi = SP.zone_frame(ctx.aoi, [], "a")
-    unit_aoi = SP.spatial_pairs(z.units.select("zone_id", "unit_name", "geom"), aoi, right_geom="ageom",
-                                right_key="a_id", right_small=inputs.small("consultation_areas"))
-    unit_aoi = unit_aoi.groupBy("zone_id", "unit_name").agg(F.count(F.lit(1)).alias("n_aoi"))
-    units = z.units.join(unit_aoi.select("zone_id"), "zone_id", "left_semi")
+    unit_aoi = ctx.unit_aoi
+    units = z.units.join(F.broadcast(unit_aoi.select("zone_id")), "zone_id", "left_semi")
     if sections is None:
         sections = inputs.spatial("road_sections")
     sections = usable(sections.where(F.col("map_label").isNotNull())).select(

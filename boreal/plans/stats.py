@@ -50,14 +50,15 @@ def qa_sample(spark: SparkSession, base: str, fraction: float = 0.01, seed: int
         w = Window.partitionBy("stratum").orderBy("u", "feature_id")
         return cands.withColumn("r", F.row_number().over(w)).where(F.col("r") <= F.col("k"))
 
-    cands = feats.join(F.broadcast(need), feats["stratum"].eqNullSafe(need["s"])).where(F.col("u") < F.col("t"))
+    # one row per stratum; AQE broadcasts it after measuring its size at run time
+    cands = feats.join(need, feats["stratum"].eqNullSafe(need["s"])).where(F.col("u") < F.col("t"))
     chosen = pick(cands)
     got = chosen.groupBy("stratum").agg(F.count(F.lit(1)).alias("got"))
     short = need.join(got, need["s"].eqNullSafe(got["stratum"]), "left").where(
         F.coalesce(F.col("got"), F.lit(0)) < F.col("k")).select("s", "k")
     if short.limit(1).count():
-        retry = pick(feats.join(F.broadcast(short), feats["stratum"].eqNullSafe(short["s"])))
-        done = chosen.join(F.broadcast(short), chosen["stratum"].eqNullSafe(short["s"]), "left_anti")
+        retry = pick(feats.join(short, feats["stratum"].eqNullSafe(short["s"])))
+        done = chosen.join(short, chosen["stratum"].eqNullSafe(short["s"]), "left_anti")
         chosen = done.select("feature_id", "map_label", "stratum").unionByName(
             retry.select("feature_id", "map_label", "stratum"))
     return chosen.select(F.col("feature_id").alias("FEATURE_ID"), F.col("map_label").alias("MAP_LABEL"),
