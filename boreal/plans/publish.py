@@ -45,11 +45,14 @@ def _geojson_frame(report: DataFrame) -> DataFrame:
 
 
 def annual_report_run(spark: SparkSession, base: str, year: int = RP.DEFAULT_YEAR,
-                      organization: str = R.DEFAULT_ORGANIZATION, root: str | None = None) -> DataFrame:
+                      organization: str = R.DEFAULT_ORGANIZATION, root: str | None = None,
+                      zone_srids: dict | None = None) -> DataFrame:
     """Build all five yearly reports for one organization and year with the zone layers
-    decoded once, write each non-empty one (table and GeoJSON), and return what was written."""
+    decoded once, write each non-empty one (table and GeoJSON), and return what was written.
+    ``zone_srids`` declares the layers' coordinate systems; any other than EPSG:3005 fails
+    the run before anything is written."""
     root = sinks.output_root(spark, root)
-    inputs = ReportInputs(spark, base)
+    inputs = ReportInputs(spark, base, zone_srids)
     ctx = inputs.context(organization)
     summary = []
     for dataset in RP.DATASETS:

@@ -185,3 +185,10 @@ def test_iha_group_exposure(spark, base):
     rows = iha_group_exposure(spark, base, YEAR, ORG).collect()
     # IHAs 9 and 10 overlap, so they form one group; HA1 touches both and counts once
     assert [(r.GROUP_ID, r.GROUP_SIZE, r.IHAS_TOUCHED, r.LABELS, r.AREA_HA_TOTAL) for r in rows] == [(9, 2, 2, 1, 2.0)]
+
+
+def test_annual_run_rejects_other_srid(spark, base, tmp_path):
+    from boreal.sources.tables import SridMismatch
+
+    with pytest.raises(SridMismatch):
+        publish.annual_report_run(spark, base, YEAR, ORG, str(tmp_path / "out"), zone_srids={"landscape_units": 4326})
