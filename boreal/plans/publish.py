@@ -7,6 +7,8 @@ dataset) partition, so reruns never duplicate rows and other years stay untouche
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,15 +56,21 @@ def annual_report_run(spark: SparkSession, base: str, year: int = RP.DEFAULT_YEA
     root = sinks.output_root(spark, root)
     inputs = ReportInputs(spark, base, zone_srids)
     ctx = inputs.context(organization)
-    summary = []
-    for dataset in RP.DATASETS:
+
+    def one(dataset):
         report = RP.REPORTS[dataset](inputs, year, organization, ctx=ctx, keep_geom=True)
         report, rows, labels = publish_report(report, root, year, dataset)
         if rows:
             gj = _geojson_frame(report)
             sinks.write_geojson(gj, root, year, dataset, "geom", [c for c in gj.columns if c != "geom"])
-            summary.append((year, dataset, rows, labels))
-    return spark.createDataFrame(summary, SUMMARY_SCHEMA)
+            return (year, dataset, rows, labels)
+        return None
+
+    # the five reports are independent: submit their jobs from parallel driver threads so the
+    # cluster runs them side by side (each write still commits on its own)
+    with ThreadPoolExecutor(max_workers=len(RP.DATASETS)) as pool:
+        results = list(pool.map(one, RP.DATASETS))
+    return spark.createDataFrame([r for r in results if r is not None], SUMMARY_SCHEMA)
 
 
 def report_geojson_export(spark: SparkSession, base: str, year: int = RP.DEFAULT_YEAR,
