@@ -4,6 +4,7 @@ organization in one job."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,16 @@ O = R.DEFAULT_ORGANIZATION
 
 
 def _reports(spark, base, year, organization, datasets, keep_geom=False) -> dict:
+    """The named yearly reports, built from parallel driver threads (each report's
+    materialized stages run as separate, independent Spark jobs)."""
     inputs = ReportInputs(spark, base)
     ctx = inputs.context(organization)
-    return {d: RP.REPORTS[d](inputs, year, organization, ctx=ctx, keep_geom=keep_geom) for d in datasets}
+
+    def build(d):
+        return RP.REPORTS[d](inputs, year, organization, ctx=ctx, keep_geom=keep_geom)
+
+    with ThreadPoolExecutor(max_workers=len(datasets)) as pool:
+        return dict(zip(datasets, pool.map(build, datasets)))
 
 
 def authorizations_per_nation(spark: SparkSession, base: str, year: int = Y, organization: str = O) -> DataFrame:
@@ -166,11 +174,10 @@ def fn_area_summary_all_layers(spark: SparkSession, base: str, year: int = Y, or
     """Per nation and report: labels of the year overlapping the nation and the clipped area
     (polygon reports, hectares) or clipped length (line reports, kilometres) of each label's
     reported geometry inside it."""
-    inputs = ReportInputs(spark, base)
-    ctx = inputs.context(organization)
+    ctx = ReportInputs(spark, base).context(organization)
+    reps = _reports(spark, base, year, organization, RP.DATASETS, keep_geom=True)
     rows = []
-    for d in RP.DATASETS:
-        rep = RP.REPORTS[d](inputs, year, organization, ctx=ctx, keep_geom=True)
+    for d, rep in reps.items():
         # one reported geometry per label (roads repeat a label over several rows)
         g = rep.where(F.col("MAP_LABEL").isNotNull()).select("MAP_LABEL", "geom").dropDuplicates(["MAP_LABEL"])
         pieces = nation_overlaps(g, ctx, key="MAP_LABEL")
