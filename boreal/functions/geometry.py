@@ -374,27 +374,66 @@ def mercator_to_lonlat(x: Column, y: Column):
     return lon, lat
 
 
-def _project_vertex(v: Column, target: int) -> Column:
-    lon, lat = albers_to_lonlat(v[0], v[1])
-    if target == 4326:
-        return F.array(lon, lat)
+def _map_vertices(coords: Column, f) -> Column:
+    return F.transform(coords, lambda p: F.transform(p, lambda r: F.transform(r, f)))
+
+
+def project_coords(coords: Column, target: int) -> Column:
+    """Reproject EPSG:3005 coordinates (part, ring, vertex) to EPSG:4326 (longitude first) or
+    EPSG:3857. Each stage maps every vertex once and hands its results to the next, so no
+    term of the inverse series is evaluated twice."""
+    if target not in (4326, 3857):
+        raise ValueError(f"unsupported target SRID {target}")
+    n, c, rho0, qp, e2 = _AL["n"], _AL["c"], _AL["rho0"], _AL["qp"], _AL["e2"]
+    e4, e6 = e2 * e2, e2 * e2 * e2
+    k2 = e2 / 3 + 31 * e4 / 180 + 517 * e6 / 5040
+    k4 = 23 * e4 / 360 + 251 * e6 / 3780
+    k6 = 761 * e6 / 45360
+    # easting and northing from the projection's apex
+    out = _map_vertices(coords, lambda v: F.array(v[0] - F.lit(ALBERS_FALSE_EASTING),
+                                                  F.lit(rho0) - (v[1] - F.lit(ALBERS_FALSE_NORTHING))))
+    # polar radius and angle
+    out = _map_vertices(out, lambda v: F.array(F.sqrt(v[0] * v[0] + v[1] * v[1]), F.atan2(v[0], v[1])))
+    # authalic latitude and angle
+    out = _map_vertices(out, lambda v: F.array(
+        F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), (F.lit(c) - F.pow(v[0] * F.lit(n / GRS80_A), 2)) / F.lit(n * qp)))),
+        v[1]))
+    # longitude and geodetic latitude in degrees
+    out = _map_vertices(out, lambda v: F.array(
+        F.lit(ALBERS_ORIGIN[1]) + F.degrees(v[1] / F.lit(n)),
+        F.degrees(v[0] + F.lit(k2) * F.sin(2 * v[0]) + F.lit(k4) * F.sin(4 * v[0]) + F.lit(k6) * F.sin(6 * v[0]))))
     if target == 3857:
-        mx, my = lonlat_to_mercator(lon, lat)
-        return F.array(mx, my)
-    raise ValueError(f"unsupported target SRID {target}")
+        out = _map_vertices(out, lambda v: F.array(
+            F.lit(MERCATOR_RADIUS) * F.radians(v[0]),
+            F.lit(MERCATOR_RADIUS) * F.log(F.tan(F.lit(math.pi / 4) + F.radians(v[1]) / 2))))
+    return out
+
+
+def reproject_frame(df, geom: str, target: int, out: str):
+    """Add ``out``: the geometry struct of ``geom`` reprojected to ``target`` with its bounds.
+    The projected coordinates are computed once as a column and then measured."""
+    df = df.withColumn("_proj", project_coords(F.col(geom)["coords"], target))
+    df = df.withColumn("_proj_v", F.flatten(F.flatten(F.col("_proj"))))
+    xs = F.transform("_proj_v", lambda v: v[0])
+    ys = F.transform("_proj_v", lambda v: v[1])
+    st = F.struct(F.col(geom)["kind"].alias("kind"), F.lit(target).alias("srid"), F.col("_proj").alias("coords"),
+                  F.array_min(xs).alias("xmin"), F.array_min(ys).alias("ymin"),
+                  F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"))
+    return df.withColumn(out, st).drop("_proj", "_proj_v")
 
 
 def reproject(geom, target: int) -> Column:
-    """Reproject an EPSG:3005 geometry to EPSG:3857 or EPSG:4326 (x = longitude)."""
+    """Reproject an EPSG:3005 geometry struct to EPSG:3857 or EPSG:4326 (x = longitude).
+    For whole frames prefer :func:`reproject_frame`, which computes the coordinates once."""
     g = _text(geom)
-    coords = F.transform(g["coords"], lambda p: F.transform(p, lambda r: F.transform(r, lambda v: _project_vertex(v, target))))
+    coords = project_coords(g["coords"], target)
     verts = F.flatten(F.flatten(coords))
-    xs = F.transform(verts, lambda v: v[0])
-    ys = F.transform(verts, lambda v: v[1])
     return F.struct(
         g["kind"].alias("kind"), F.lit(target).alias("srid"), coords.alias("coords"),
-        F.array_min(xs).alias("xmin"), F.array_min(ys).alias("ymin"),
-        F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"),
+        F.array_min(F.transform(verts, lambda v: v[0])).alias("xmin"),
+        F.array_min(F.transform(verts, lambda v: v[1])).alias("ymin"),
+        F.array_max(F.transform(verts, lambda v: v[0])).alias("xmax"),
+        F.array_max(F.transform(verts, lambda v: v[1])).alias("ymax"),
     )
 
 

@@ -43,7 +43,7 @@ def publish_report(report: DataFrame, root: str, year: int, dataset: str) -> tup
 def _geojson_frame(report: DataFrame) -> DataFrame:
     props = [c for c in report.columns if c != "geom"]
     dates = [c for c in props if "DATE" in c.upper() or "TIMESTAMP" in c.upper()]
-    return R.stringify_dates(report, dates).withColumn("geom", G.reproject("geom", 3857))
+    return G.reproject_frame(R.stringify_dates(report, dates), "geom", 3857, "geom")
 
 
 def annual_report_run(spark: SparkSession, base: str, year: int = RP.DEFAULT_YEAR,

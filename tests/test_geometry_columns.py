@@ -74,3 +74,18 @@ def test_projection_control_points(spark):
         assert r["lon"] == pytest.approx(lo, abs=1e-6) and r["lat"] == pytest.approx(la, abs=1e-6)
         assert r["mx"] == pytest.approx(x, abs=0.1) and r["my"] == pytest.approx(y, abs=0.1)
         assert r["blon"] == pytest.approx(r["lon"], abs=1e-9) and r["blat"] == pytest.approx(r["lat"], abs=1e-9)
+
+
+def test_staged_projection_matches_control_points(spark):
+    wkt = "LINESTRING (1000000 0, 1000000 400000, 1100000 500000)"
+    df = G.with_geometry(spark.createDataFrame([(wkt,)], "wkt string"), "wkt", "line")
+    merc = G.reproject_frame(df, "geom", 3857, "m").first()["m"]
+    geo = G.reproject_frame(df, "geom", 4326, "g").first()["g"]
+    want_m = [(-14026255.8, 5621521.5), (-14026255.8, 6209958.2), (-13872636.9, 6361421.0)]
+    want_g = [(-126.0, 45.0), (-126.0, 48.616024), (-124.620017, 49.507527)]
+    for (x, y), v in zip(want_m, merc["coords"][0][0]):
+        assert v[0] == pytest.approx(x, abs=0.1) and v[1] == pytest.approx(y, abs=0.1)
+    for (x, y), v in zip(want_g, geo["coords"][0][0]):
+        assert v[0] == pytest.approx(x, abs=1e-6) and v[1] == pytest.approx(y, abs=1e-6)
+    assert merc["xmin"] == pytest.approx(-14026255.8, abs=0.1) and merc["ymax"] == pytest.approx(6361421.0, abs=0.1)
+    assert G.reproject("geom", 3857) is not None
