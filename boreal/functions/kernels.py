@@ -362,6 +362,19 @@ def measure(a: Shape, b: Shape) -> float:
     return _inside_length(a, b)
 
 
+def shares_interior(a: Shape, b: Shape) -> bool:
+    """Whether polygon ``b`` shares interior with polygon ``a`` (positive area), or with line
+    ``a`` (positive length along or inside it). A vertex of one strictly inside the other
+    settles it at once; otherwise the exact measure decides."""
+    if not meets(a, b) or not b.polygonal:
+        return False
+    if locate(_vertices(a), b.edges)[0].any():
+        return True
+    if a.polygonal and locate(_vertices(b), a.edges)[0].any():
+        return True
+    return measure(a, b) > AREA_EPS
+
+
 def _point_seg_min(P: np.ndarray, E: np.ndarray) -> float:
     if len(P) == 0 or len(E) == 0:
         return np.inf
@@ -490,6 +503,9 @@ def pair_batches(batches, mode, left, right, right_key, keep_only):
             if mode == "distance":
                 val[i] = distance(a, b)
                 met[i] = val[i] == 0.0
+            elif mode == "overlaps":
+                met[i] = meets(a, b)
+                val[i] = 1.0 if met[i] and shares_interior(a, b) else 0.0
             else:
                 met[i] = meets(a, b)
                 if mode == "measure" and met[i]:

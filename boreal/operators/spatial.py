@@ -71,6 +71,8 @@ def spatial_pairs(left: DataFrame, right: DataFrame, *, left_geom: str = "geom",
     * ``mode='meets'``: only meeting pairs;
     * ``mode='measure'``: meeting pairs with ``_measure`` = shared area (polygon left) or
       length of the left line inside the right polygon;
+    * ``mode='overlaps'``: meeting pairs with ``_measure`` 1.0 when they share interior (area,
+      or length for a line), else 0.0 (touching only);
     * ``mode='distance'``: pairs within ``within`` metres with ``_measure`` = distance.
 
     ``keep_all`` keeps every bounding-box candidate (with ``_meets`` false where the shapes

@@ -135,18 +135,20 @@ def tag_features(feats: DataFrame, ctx: ZoneContext, key: str = "feature_id",
 
 
 def nation_pairs(feats: DataFrame, nations: DataFrame, small: bool, key: str = "feature_id",
-                 geom: str = "geom") -> DataFrame:
-    """(``key``, nation zone_id, fn_area, shared measure) for nations sharing positive area
-    with a polygon, or positive length with a line; touching alone does not count."""
+                 geom: str = "geom", measured: bool = True) -> DataFrame:
+    """(``key``, nation zone_id, fn_area, shared) for nations sharing positive area with a
+    polygon, or positive length with a line; touching alone does not count. ``shared`` is
+    the clipped area or length when ``measured``, else 1.0 (cheaper: the overlap is only
+    tested)."""
     nz = SP.zone_frame(nations, ["fn_area"], "n")
     pairs = SP.spatial_pairs(feats.select(key, geom), nz, left_geom=geom, right_geom="ngeom",
-                             right_key="n_id", mode="measure", right_small=small)
+                             right_key="n_id", mode="measure" if measured else "overlaps", right_small=small)
     return pairs.where(F.col("_measure") > kernels.AREA_EPS).select(
         key, F.col("n_id").alias("nation_id"), F.col("n_fn_area").alias("fn_area"),
         F.col("_measure").alias("shared"))
 
 
 def nation_overlaps(feats: DataFrame, ctx: ZoneContext, key: str = "feature_id",
-                    geom: str = "geom") -> DataFrame:
+                    geom: str = "geom", measured: bool = True) -> DataFrame:
     """Nation overlaps of features against the context's nation layer (see nation_pairs)."""
-    return nation_pairs(feats, ctx.nations, ctx.inputs.small("nation_areas"), key, geom)
+    return nation_pairs(feats, ctx.nations, ctx.inputs.small("nation_areas"), key, geom, measured)

@@ -161,7 +161,7 @@ def harvest_report_all_orgs(spark: SparkSession, base: str, year: int = Y) -> Da
                          "REGION", "NEW_AMEND", "TENURE_LENGTH_YRS")
     first = cut_lineage(first.withColumn("AREA_HA", F.round(G.area_m2("geom") / 10000.0, 2)))
     firsts = first.where(F.col("map_label").isNotNull()).select("feature_id", "geom").dropDuplicates(["feature_id"])
-    fn_pairs = nation_pairs(firsts, z.nations, inputs.small("nation_areas"))
+    fn_pairs = nation_pairs(firsts, z.nations, inputs.small("nation_areas"), measured=False)
     fn = (first.where(F.col("map_label").isNotNull()).select("feature_id", *key).join(fn_pairs, "feature_id")
           .groupBy(*key).agg(distinct_sorted_join(F.col("fn_area"), R.FN_SEP).alias("FN")))
     out = (first.drop("geom", "feature_id")

@@ -78,7 +78,7 @@ def label_tags(qual: DataFrame, tags: DataFrame, ctx: ZoneContext, label: str =
            .groupBy(label).agg(ids_with_placeholder("zone_id", R.IHA_SEP).alias("IHA_ID")))
     first = first_per_key(qual.where(F.col(label).isNotNull()).select(label, "feature_id", geom),
                           label, "feature_id")
-    fn = (nation_overlaps(first, ctx).join(first.select("feature_id", label), "feature_id")
+    fn = (nation_overlaps(first, ctx, measured=False).join(first.select("feature_id", label), "feature_id")
           .groupBy(label).agg(distinct_sorted_join(F.col("fn_area"), R.FN_SEP).alias("FN")))
     return (rows.select(label).distinct().join(lu, label, "left").join(iha, label, "left")
             .join(fn, label, "left").withColumn("IS_IHA", R.overlap_flag("IHA_ID")))
@@ -310,7 +310,7 @@ def road_report(inputs: ReportInputs, year: int, organization: str = R.DEFAULT_O
     first_line = first_per_key(m.select("map_label", "line_id"), "map_label", "line_id")
     line_geom = inputs.spatial("road_lines").select(F.col("feature_id").alias("line_id"), "geom") \
         .join(first_line, "line_id", "left_semi")
-    fn = (nation_overlaps(line_geom, ctx, key="line_id").join(first_line, "line_id")
+    fn = (nation_overlaps(line_geom, ctx, key="line_id", measured=False).join(first_line, "line_id")
           .groupBy("map_label").agg(distinct_sorted_join(F.col("fn_area"), R.FN_SEP).alias("FN")))
     out = m.select(
         "map_label",

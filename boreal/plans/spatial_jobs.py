@@ -39,11 +39,11 @@ def harvest_aoi_pairs(spark: SparkSession, base: str) -> DataFrame:
     when they share no interior point."""
     inputs = ReportInputs(spark, base)
     h = _harvest(spark, base).select("feature_id", "geom")
-    pairs = SP.meets_zone(h, inputs.zones.aoi, ["organization"], prefix="a", mode="measure",
+    pairs = SP.meets_zone(h, inputs.zones.aoi, ["organization"], prefix="a", mode="overlaps",
                           small=inputs.small("consultation_areas"))
     return pairs.select(F.col("feature_id").alias("FEATURE_ID"), F.col("a_id").alias("AOI_ID"),
                         F.col("a_organization").alias("ORGANIZATION"),
-                        (F.col("_measure") <= EPS).alias("TOUCH_ONLY")).distinct()
+                        (F.col("_measure") == 0.0).alias("TOUCH_ONLY")).distinct()
 
 
 def road_aoi_pairs(spark: SparkSession, base: str) -> DataFrame:

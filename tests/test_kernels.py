@@ -93,3 +93,22 @@ def test_random_boxes_against_closed_form():
         h = min(a[1][1], b[1][1]) - max(a[1][0], b[1][0])
         assert meets(sa, sb) == (w >= 0 and h >= 0)
         assert measure(sa, sb) == pytest.approx(max(w, 0) * max(h, 0), abs=1e-9)
+
+
+def test_shares_interior_agrees_with_measure():
+    from boreal.functions.kernels import shares_interior
+
+    holed = box(0, 0, 10, 10, holes=[(2, 2, 8, 8)])
+    cases = [(box(10, 0, 12, 10), ZONE), (box(2, 2, 8, 8), holed), (box(1, 1, 5, 5), holed),
+             (box(0, 0, 10, 10, ccw=False), ZONE), (box(-5, -5, 15, 15), ZONE),
+             (line([0, 0], [10, 0]), ZONE), (line([12, 5], [10, 5]), ZONE), (line([-5, 5], [15, 5]), ZONE)]
+    for a, b in cases:
+        assert shares_interior(a, b) == (measure(a, b) > 1e-6)
+    rng = np.random.default_rng(5)
+    for _ in range(150):
+        x0, x1 = sorted(rng.choice(20, 2, replace=False))
+        y0, y1 = sorted(rng.choice(20, 2, replace=False))
+        u0, u1 = sorted(rng.choice(20, 2, replace=False))
+        v0, v1 = sorted(rng.choice(20, 2, replace=False))
+        sa, sb = box(x0, y0, x1, y1), box(u0, v0, u1, v1)
+        assert shares_interior(sa, sb) == (measure(sa, sb) > 1e-6)
