@@ -31,89 +31,6 @@ def _text(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _decode_steps(text: Column, srid: int):
-    """Named stages of WKT decoding. Each stage refers to the previous one by name, so the
-    expression trees stay small (a Column is a tree: reusing a large Column copies it)."""
-    t = F.trim(text)
-    s1 = {
-        "_w_srid": F.regexp_extract(t, r"^SRID=([0-9]+);", 1),
-        "_w_text": F.regexp_replace(t, r"^SRID=[0-9]+;\s*", ""),
-    }
-    s2 = {
-        "_w_kind": F.upper(F.regexp_extract(F.col("_w_text"), r"^([A-Za-z]+)", 1)),
-        "_w_body": F.regexp_extract(F.col("_w_text"), r"^[A-Za-z]+\s*(\(.*\))$", 1),
-    }
-    kind, body = F.col("_w_kind"), F.col("_w_body")
-    s3 = {"_w_json": F.translate(F.regexp_replace(body, rf"({_NUM})\s+({_NUM})", "[$1,$2]"), "()", "[]")}
-    js = F.col("_w_json")
-    s4 = {"_w_parsed": (
-        F.when(body == "", F.lit(None).cast(COORDS_TYPE))
-        .when(kind == "POLYGON", F.from_json(F.concat(F.lit("["), js, F.lit("]")), COORDS_TYPE))
-        .when(kind == "MULTIPOLYGON", F.from_json(js, COORDS_TYPE))
-        .when(kind == "LINESTRING", F.from_json(F.concat(F.lit("[["), js, F.lit("]]")), COORDS_TYPE))
-        .when(kind == "MULTILINESTRING",
-              F.transform(F.from_json(js, LINE_PARTS_TYPE), lambda p: F.array(p))))}
-    parsed = F.col("_w_parsed")
-    # every position must be exactly an (x, y) pair
-    s5 = {"_w_coords": F.when(F.forall(F.flatten(F.flatten(parsed)), lambda v: F.size(v) == 2), parsed)}
-    s6 = {"_w_verts": F.flatten(F.flatten(F.col("_w_coords")))}
-    verts = F.col("_w_verts")
-    s7 = {"_w_xs": F.transform(verts, lambda v: v[0]), "_w_ys": F.transform(verts, lambda v: v[1])}
-    geom = F.struct(
-        F.when(kind != "", kind).alias("kind"),
-        F.when(F.col("_w_srid") != "", F.col("_w_srid").cast("int")).otherwise(F.lit(srid)).alias("srid"),
-        F.col("_w_coords").alias("coords"),
-        F.array_min("_w_xs").alias("xmin"), F.array_min("_w_ys").alias("ymin"),
-        F.array_max("_w_xs").alias("xmax"), F.array_max("_w_ys").alias("ymax"),
-    )
-    return [s1, s2, s3, s4, s5, s6, s7], geom
-
-
-_TEMP = ["_w_srid", "_w_text", "_w_kind", "_w_body", "_w_json", "_w_parsed", "_w_coords", "_w_verts", "_w_xs", "_w_ys"]
-
-
-def decode_wkt_frame(df, text_col: str, out: str = "geom", srid: int = 3005):
-    """Add ``out``: the decoded geometry struct of WKT (or EWKT with an ``SRID=n;`` prefix).
-
-    ``coords`` is null for null, EMPTY or malformed text; ``kind`` keeps the upper-cased
-    type word whenever one is present.
-    """
-    steps, geom = _decode_steps(F.col(text_col), srid)
-    for st in steps:
-        df = df.withColumns(st)
-    return df.withColumn(out, geom).drop(*_TEMP)
-
-
-def decode_wkt(col, srid: int = 3005) -> Column:
-    """Decoded geometry struct as a single expression (for small frames; prefer
-    :func:`decode_wkt_frame`, which keeps the plan small)."""
-    t = F.trim(_text(col))
-    ewkt_srid = F.regexp_extract(t, r"^SRID=([0-9]+);", 1)
-    t = F.regexp_replace(t, r"^SRID=[0-9]+;\s*", "")
-    kind = F.upper(F.regexp_extract(t, r"^([A-Za-z]+)", 1))
-    body = F.regexp_extract(t, r"^[A-Za-z]+\s*(\(.*\))$", 1)
-    js = F.translate(F.regexp_replace(body, rf"({_NUM})\s+({_NUM})", "[$1,$2]"), "()", "[]")
-    parsed = (
-        F.when(body == "", F.lit(None).cast(COORDS_TYPE))
-        .when(kind == "POLYGON", F.from_json(F.concat(F.lit("["), js, F.lit("]")), COORDS_TYPE))
-        .when(kind == "MULTIPOLYGON", F.from_json(js, COORDS_TYPE))
-        .when(kind == "LINESTRING", F.from_json(F.concat(F.lit("[["), js, F.lit("]]")), COORDS_TYPE))
-        .when(kind == "MULTILINESTRING",
-              F.transform(F.from_json(js, LINE_PARTS_TYPE), lambda p: F.array(p)))
-    )
-    coords = F.when(F.forall(F.flatten(F.flatten(parsed)), lambda v: F.size(v) == 2), parsed)
-    verts = F.flatten(F.flatten(coords))
-    xs = F.transform(verts, lambda v: v[0])
-    ys = F.transform(verts, lambda v: v[1])
-    return F.struct(
-        F.when(kind != "", kind).alias("kind"),
-        F.when(ewkt_srid != "", ewkt_srid.cast("int")).otherwise(F.lit(srid)).alias("srid"),
-        coords.alias("coords"),
-        F.array_min(xs).alias("xmin"), F.array_min(ys).alias("ymin"),
-        F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"),
-    )
-
-
 def _fault(text: Column, kind: Column, coords: Column, family: str) -> Column:
     t = F.upper(F.trim(text))
     kinds = POLYGON_KINDS if family == "polygon" else LINE_KINDS
@@ -158,8 +75,12 @@ _NUM_SQL = r"[-+]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][-+]?[0-9]+)?"
 def _decode_sql(text_col: str, srid: int, family: str, out: str) -> tuple[list[dict], str]:
     """The decoding stages and the final (geometry, fault) generator as Spark SQL text.
 
-    Same expressions as ``_decode_steps`` and ``geometry_fault``; written as SQL so a plan is
-    built with one call per stage rather than one per expression node."""
+    Stages: strip an EWKT ``SRID=n;`` prefix, take the type word and the parenthesized body,
+    turn ``x y`` pairs into ``[x,y]`` and parentheses into brackets, parse with ``from_json``
+    at the nesting depth of the type, and keep only positions that are exactly (x, y) pairs.
+    ``coords`` is null for null, EMPTY or malformed text. The fault follows the rules of
+    :func:`geometry_fault`. Written as SQL so a plan is built with one call per stage rather
+    than one per expression node."""
     t = f"trim(`{text_col}`)"
     kinds = POLYGON_KINDS if family == "polygon" else LINE_KINDS
     other = LINE_KINDS if family == "polygon" else POLYGON_KINDS

@@ -26,20 +26,22 @@ def ids_with_placeholder(col, sep: str = "; ") -> Column:
 
 
 def repeated_sorted_join(df: DataFrame, key: str, value: str, sep: str, out: str,
-                         count_out: str | None = None) -> DataFrame:
-    """Per key, all values (repeats kept) sorted ascending and joined by ``sep``.
+                         count_out: str | None = None, weight: str | None = None) -> DataFrame:
+    """Per key, all values (repeats kept) sorted ascending and joined by ``sep``; a row counts
+    ``weight`` times when given.
 
     Values are first counted per (key, value), so a key's state is its distinct values and
     their counts rather than every repeated row.
     """
-    counted = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    w = F.col(weight) if weight else F.lit(1)
+    counted = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.sum(w).alias("_n"))
     agg = counted.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n")))).alias("_vs"),
         F.sum("_n").alias("_total"))
     text = F.array_join(F.flatten(F.transform("_vs", lambda s: F.array_repeat(s["v"], s["n"].cast("int")))), sep)
     cols = [F.col(key), text.alias(out)]
     if count_out:
-        cols.append(F.col("_total").alias(count_out))
+        cols.append(F.col("_total").cast("long").alias(count_out))
     return agg.select(*cols)
 
 

@@ -101,16 +101,6 @@ def unit_aoi_counts(inputs: ReportInputs, organization: str) -> DataFrame:
     return pairs.groupBy("zone_id", "unit_name").agg(F.count(F.lit(1)).alias("n_aoi"))
 
 
-def aoi_unit_names(inputs: ReportInputs, organization: str) -> DataFrame:
-    """Distinct names of landscape units that meet the organization's consultation areas."""
-    z = inputs.zones
-    units = z.units.select("zone_id", "unit_name", "geom")
-    aoi = SP.zone_frame(z.aoi_of(organization), [], "a")
-    pairs = SP.spatial_pairs(units, aoi, right_geom="ageom", right_key="a_id",
-                             right_small=inputs.small("consultation_areas"))
-    return pairs.where(F.col("unit_name").isNotNull()).select("unit_name").distinct()
-
-
 def tag_features(feats: DataFrame, ctx: ZoneContext, key: str = "feature_id",
                  geom: str = "geom") -> DataFrame:
     """One pass of the spatial join that tags features with every zone they meet.

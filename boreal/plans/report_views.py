@@ -16,7 +16,7 @@ from ..operators import spatial as SP
 from ..operators.rollup import distinct_sorted_join, first_per_key, ids_with_placeholder
 from ..session import cut_lineage
 from . import reports as RP
-from .context import ReportInputs, ZoneContext, nation_overlaps, nation_pairs
+from .context import ReportInputs, nation_overlaps, nation_pairs
 
 Y = RP.DEFAULT_YEAR
 O = R.DEFAULT_ORGANIZATION

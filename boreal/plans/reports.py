@@ -258,13 +258,8 @@ def road_section_units(inputs: ReportInputs, ctx: ZoneContext, sections: DataFra
     entries = (pairs.join(F.broadcast(unit_aoi.withColumnRenamed("zone_id", "u_id")), "u_id")
                .select("map_label", "unit_name", "n_aoi"))
     # one entry per AOI polygon meeting the unit: weight by n_aoi instead of repeating rows
-    counted = entries.groupBy("map_label", "unit_name").agg(F.sum("n_aoi").alias("_n"))
-    agg = counted.groupBy("map_label").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("unit_name").alias("v"), F.col("_n").alias("n")))).alias("_vs"),
-        F.sum("_n").alias("N_ENTRIES"))
-    text = F.array_join(F.flatten(F.transform("_vs", lambda s: F.array_repeat(s["v"], s["n"].cast("int")))),
-                        R.ROAD_LU_SEP)
-    return agg.select("map_label", text.alias("LANDSCAPE_UNIT"), "N_ENTRIES")
+    return repeated_sorted_join(entries, "map_label", "unit_name", R.ROAD_LU_SEP, "LANDSCAPE_UNIT",
+                                count_out="N_ENTRIES", weight="n_aoi")
 
 
 def road_matches(inputs: ReportInputs, year: int, ctx: ZoneContext) -> DataFrame:
