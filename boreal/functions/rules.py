@@ -137,6 +137,6 @@ def stringify_dates(df, names=None):
 
 
 def year_bounds_sql(year: int) -> dict:
-    """The reporting-year bounds as SQL timestamp text, for the reference SQL templates."""
+    """The reporting-year bounds as SQL timestamp text, for the checking SQL templates."""
     lo, hi = year_bounds(year)
     return {"lo": lo.strftime("%Y-%m-%d %H:%M:%S"), "hi": hi.strftime("%Y-%m-%d %H:%M:%S")}

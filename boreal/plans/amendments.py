@@ -125,7 +125,7 @@ def approx_distinct_labels(spark: SparkSession, base: str, rsd: float = 0.01) ->
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables registered as views under their names). Used by the
+# Checking SQL (DuckDB dialect, tables registered as views under their names). Used by the
 # tests to check the Spark plans above; {lo} and {hi} are the reporting-year bounds.
 # ---------------------------------------------------------------------------------------
 

@@ -385,7 +385,7 @@ def run_road_section_landscape_units(spark, base: str, organization: str = R.DEF
     return road_section_units(inputs, ctx).withColumnRenamed("map_label", "MAP_LABEL")
 
 
-# Reference SQL (DuckDB dialect) used by the tests to check harvest_issued_or_amended;
+# Checking SQL (DuckDB dialect) used by the tests to check harvest_issued_or_amended;
 # {lo} and {hi} are the reporting-year bounds.
 HARVEST_ISSUED_OR_AMENDED_SQL = """
 WITH am AS (
