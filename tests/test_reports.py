@@ -192,3 +192,22 @@ def test_annual_run_rejects_other_srid(spark, base, tmp_path):
 
     with pytest.raises(SridMismatch):
         publish.annual_report_run(spark, base, YEAR, ORG, str(tmp_path / "out"), zone_srids={"landscape_units": 4326})
+
+
+def test_geojson_export(spark, base, tmp_path):
+    import json
+
+    out = str(tmp_path / "pub")
+    rows = {r.MAP_LABEL: r for r in publish.report_geojson_export(spark, base, YEAR, ORG, out).collect()}
+    assert set(rows) == {"HA1 1", "HA2 1", "HA3 1"}
+    assert rows["HA1 1"].ISSUE_DATE == "2024-10-01 00:00:00" and rows["HA1 1"].N_VERTICES == 5
+    assert -14_100_000 < rows["HA1 1"].XMIN < rows["HA1 1"].XMAX < -13_000_000
+    lines = [r[0] for r in spark.read.text(f"{out}/geojson/year={YEAR}/dataset=forest_auth").collect()]
+    feats = [json.loads(x) for x in lines]
+    assert len(feats) == 3 and all(f["type"] == "Feature" and f["geometry"]["type"] == "Polygon" for f in feats)
+    ha1 = [f for f in feats if f["properties"]["MAP_LABEL"] == "HA1 1"][0]
+    xs = [p[0] for p in ha1["geometry"]["coordinates"][0]]
+    assert min(xs) == pytest.approx(rows["HA1 1"].XMIN) and ha1["properties"]["LAT_LONG"] is None
+    # a rerun replaces the year's files instead of adding to them
+    publish.report_geojson_export(spark, base, YEAR, ORG, out)
+    assert spark.read.text(f"{out}/geojson/year={YEAR}/dataset=forest_auth").count() == 3
