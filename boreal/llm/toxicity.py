@@ -106,23 +106,25 @@ def verdict_limit(score: np.ndarray, toxic: np.ndarray) -> float:
     return float((s[max(0, at - 1)] + s[min(at, len(s) - 1)]) / 2)
 
 
-def grade_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   labelled_docs: DataFrame | None = None, max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """(id, severity, toxic) for every row of ``docs``: the expected grade from 0 to 2, and the
-    verdict, from a limit on w.x that makes the fewest mistakes on the labelled rows.
-
-    ``labels`` has the id column and ``toxic`` (0 or 1) for some of ``labelled_docs`` (``docs`` if
-    not given), of which about ``max_labelled`` rows are learned from. A null text counts as
-    empty. Without both kinds of label nothing can be learned and every severity is 0."""
-    source = labelled_docs if labelled_docs is not None else docs
-    known = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")).dropna().distinct()
-    share = min(1.0, max_labelled / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64("id", F.lit("train")), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = (source.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(known, "id").select("toxic", "text"))
-    vocabulary = {t: i for i, t in enumerate(select_terms(rows))}
-    weights, cuts, limit = np.zeros(len(vocabulary)), np.full(GRADES - 1, np.inf), np.inf
-    if vocabulary:
+class ToxicityModel:
+    """The terms, weights, thresholds and verdict limit learned from labelled documents.
+
+    ``labels`` has the id column and ``toxic`` (0 or 1) for some rows of ``docs``, of which about
+    ``max_labelled`` are learned from. Rows with a null take no part. Without labels of both kinds
+    nothing can be learned: every severity is 0 and no text is toxic."""
+
+    def __init__(self, docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 max_labelled: int = MAX_LABELLED):
+        known = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")).dropna().distinct()
+        share = min(1.0, max_labelled / max(1, known.count()))
+        known = known.where(F.pmod(F.xxhash64("id", F.lit("train")), F.lit(1_000_000)) < int(share * 1_000_000))
+        rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, "id").select("toxic", "text")
+        vocabulary = {t: i for i, t in enumerate(select_terms(rows))}
+        self.vocabulary, self.weights = vocabulary, np.zeros(len(vocabulary))
+        self.cuts, self.limit = np.full(GRADES - 1, np.inf), np.inf
+        if not vocabulary:
+            return
+
         def sparse():
             def packed(text: str) -> tuple[bytes, bytes]:
                 f = features(text, vocabulary)
@@ -134,17 +136,24 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             x[i, np.frombuffer(t, "<i4")] = np.frombuffer(v, "<f8")
         toxic, strength = np.array(found["toxic"]), x.sum(axis=1)
         grade = np.where(toxic == 0, 0, np.where(strength >= np.median(strength[toxic == 1]), 2, 1))
-        weights, cuts = fit_cumulative_link(x, grade)
-        limit = verdict_limit(x @ weights, toxic)
+        self.weights, self.cuts = fit_cumulative_link(x, grade)
+        self.limit = verdict_limit(x @ self.weights, toxic)
+
+    def grades(self, text: str) -> tuple[float, bool]:
+        if not self.vocabulary:
+            return 0.0, False
+        score = float(sum(self.weights[t] * v for t, v in features(text, self.vocabulary).items()))
+        return float((1 / (1 + np.exp(np.minimum(self.cuts - score, 700)))).sum()), score > self.limit
 
-    def start():
-        def grades(text: str) -> tuple[float, bool]:
-            score = float(sum(weights[t] * v for t, v in features(text, vocabulary).items()))
-            return float((1 / (1 + np.exp(np.minimum(cuts - score, 700)))).sum()) if vocabulary else 0.0, score > limit
-        return grades
-    return map_texts(docs, id_col, text_col, start, {"severity": "double", "toxic": "boolean"})
+
+def grade_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, severity, toxic) for every row of ``docs``: the expected grade from 0 to 2, and the
+    verdict, from a limit on w.x that makes the fewest mistakes on the labelled rows. A null text
+    counts as empty. The id column may be a struct of all columns, to keep whole rows."""
+    return map_texts(docs, id_col, text_col, lambda: model.grades, {"severity": "double", "toxic": "boolean"})
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Expected toxicity grade and verdict of every document, learned from the table of labels."""
-    return grade_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    docs = read_table(spark, folder, "documents")
+    return grade_toxicity(docs, ToxicityModel(docs, read_table(spark, folder, "labels")))
