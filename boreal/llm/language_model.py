@@ -33,8 +33,18 @@ BLOCK_WORDS = 2_000_000
 PART_NGRAMS = 1_000_000
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Compressed, as blocks are stored once and cross the network once. The size comes first."""
+    data = np.ascontiguousarray(numbers).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd"), kind)
+
+
 def blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(block, ids, sizes, words, vocabulary): documents' ids and numbers of words, all their words
+    """(block, ids, sizes, n_words, words, vocabulary): documents' ids and numbers of words, all their words
     as indices, and the hashes these stand for."""
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
@@ -57,11 +67,11 @@ def blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     hashes = np.array([xxhash.xxh64_intdigest(w) for w in numbers], "<u8")
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([made], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                         pa.array([np.array(sizes, "<i8").tobytes()], pa.binary()),
-                         pa.array([np.concatenate(words).tobytes()], pa.binary()), pa.array([hashes.tobytes()], pa.binary())],
-                        names=["block", "ids", "sizes", "words", "vocabulary"])
+                         pa.array([packed(np.array(sizes, "<i8"))], pa.binary()), pa.array([sum(sizes)], pa.int64()),
+                         pa.array([packed(np.concatenate(words))], pa.binary()), pa.array([packed(hashes)], pa.binary())],
+                        names=["block", "ids", "sizes", "n_words", "words", "vocabulary"])
                     made, at, sizes, words, numbers = made + 1, i + 1, [], [], Numbers()
-    return source.mapInArrow(run, f"block long, ids array<{kind}>, sizes binary, words binary, vocabulary binary")
+    return source.mapInArrow(run, f"block long, ids array<{kind}>, sizes binary, n_words long, words binary, vocabulary binary")
 
 
 def ngrams(words: np.ndarray, vocabulary: np.ndarray, sizes: np.ndarray, order: int) -> Iterator[tuple]:
@@ -79,7 +89,7 @@ def ngrams(words: np.ndarray, vocabulary: np.ndarray, sizes: np.ndarray, order:
 
 
 def arrays(row: dict) -> tuple:
-    return (np.frombuffer(row["words"], "<u4"), np.frombuffer(row["vocabulary"], "<u8"), np.frombuffer(row["sizes"], "<i8"))
+    return unpacked(row["words"], "<u4"), unpacked(row["vocabulary"], "<u8"), unpacked(row["sizes"], "<i8")
 
 
 def score_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
@@ -88,9 +98,9 @@ def score_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     0 words and a sum of 0. Repeated rows count, and are scored, each."""
     spark = docs.sparkSession
     path = f"{checkpoint_dir(spark)}/ngram-blocks-{uuid.uuid4().hex}"
-    blocks(docs, id_col, text_col).write.option("compression", "zstd").parquet(path)
+    blocks(docs, id_col, text_col).write.parquet(path)
     stored = spark.read.parquet(path)
-    total = int(stored.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // 4
+    total = int(stored.agg(F.sum("n_words")).first()[0] or 0)
     parts = max(1, -(-total // PART_NGRAMS))
     kind = stored.schema["ids"].dataType.elementType.simpleString()
     bounds = np.array([(p << 64) // parts for p in range(1, parts)], np.uint64)
@@ -105,18 +115,18 @@ def score_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([p for p, _, _ in sent], pa.int32()), pa.array([n] * len(sent), pa.int32()),
                          pa.array([row["block"]] * len(sent), pa.int64()),
-                         pa.array([found[a:b].tobytes() for _, a, b in sent], pa.binary()),
-                         pa.array([counts[a:b].astype("<u4").tobytes() for _, a, b in sent], pa.binary())],
+                         pa.array([packed(np.diff(found[a:b], prepend=np.uint64(0))) for _, a, b in sent], pa.binary()),
+                         pa.array([packed(counts[a:b].astype("<u4")) for _, a, b in sent], pa.binary())],
                         names=["part", "n", "block", "ngrams", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, "<u8") for x in table["ngrams"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, "<u4") for x in table["counts"].to_pylist()])
+        keys = [np.cumsum(unpacked(x, "<u8"), dtype="<u8") for x in table["ngrams"].to_pylist()]  # sent as steps
+        counts = np.concatenate([unpacked(x, "<u4") for x in table["counts"].to_pylist()])
         _, where = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(where, counts).astype("<i8")[where]
         ends = np.cumsum([len(k) for k in keys])
         return pa.table({"part": table["part"], "n": table["n"], "block": table["block"],
-                         "totals": pa.array([totals[e - len(k):e].tobytes() for k, e in zip(keys, ends)], pa.binary())})
+                         "totals": pa.array([packed(totals[e - len(k):e]) for k, e in zip(keys, ends)], pa.binary())})
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
@@ -125,7 +135,7 @@ def score_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         best = np.zeros(len(words))
         context = np.full(len(words), max(total - 1, 1))
         for n, (starts, key) in enumerate(ngrams(words, vocabulary, sizes, order), 1):
-            counts = np.concatenate([np.frombuffer(x, "<i8") for x, m in zip(back["totals"], back["n"]) if m == n]
+            counts = np.concatenate([unpacked(x, "<i8") for x, m in zip(back["totals"], back["n"]) if m == n]
                                     or [np.empty(0, "<i8")])
             others = counts[np.unique(key, return_inverse=True)[1]] - 1
             seen, last = others > 0, starts + n - 1
