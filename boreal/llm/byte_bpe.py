@@ -42,7 +42,7 @@ class ByteBpe:
         self.matches.make_automaton()
         self.compatible = Memo(lambda pair: self.merge(pair[0] + pair[1]) == [*pair], 500_000)
         self.shorter = Memo(self.longest_prefix, len(ranks), 1 << 30)
-        self.packed = Memo(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes(), 400_000)
+        self.packed = Memo(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes(), 1_000_000)
 
     def merge(self, data: bytes) -> list[bytes]:
         """BPE by repeated merging of the lowest-ranked pair; used on short strings only."""
