@@ -93,6 +93,14 @@ def links(prints: DataFrame, distance: int, most_shared: int = 2_000) -> DataFra
     return pairs.union(shared.join(first, "pattern").where("fingerprint <> dst").select("fingerprint", "dst").distinct())
 
 
+def as_stars(edges: DataFrame) -> DataFrame:
+    """Fewer edges that connect the same: what links to one fingerprint is tied to the smallest of
+    it, so a dense group of k needs about k edges instead of all its pairs."""
+    pairs = cut_lineage(edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+    tied = pairs.join(pairs.groupBy("dst").agg(F.min("src").alias("centre")), "dst")
+    return tied.select(F.col("centre").alias("src"), F.explode(F.array("src", "dst")).alias("dst")).where("src <> dst").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
                           distance: int = 4, most_shared: int = 2_000) -> DataFrame:
     """(id, fingerprint, component_id) for every row; ``component_id`` is the smallest id of the
@@ -102,7 +110,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     one group. Null ids get a group too but never name it, unless it has no other id."""
     found = cut_lineage(fingerprints(docs, id_col, text_col, shingle))
     first = found.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
-    edges = cut_lineage(links(found.select("fingerprint").distinct(), distance, most_shared))
+    edges = cut_lineage(as_stars(as_stars(links(found.select("fingerprint").distinct(), distance, most_shared))))
     linked = connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges)
     groups = first.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
