@@ -105,7 +105,7 @@ def _decode_sql(text_col: str, srid: int, family: str, out: str) -> tuple[list[d
         {"_w_xs": "transform(_w_verts, v -> v[0])", "_w_ys": "transform(_w_verts, v -> v[1])"},
     ]
     if family == "polygon":
-        open_ring = "exists(flatten(_w_coords), r -> element_at(r, 1) <> element_at(r, -1))"
+        open_ring = "exists(flatten(_w_coords), r -> coalesce(try_element_at(r, 1) <> try_element_at(r, -1), false))"
         too_few = "exists(flatten(_w_coords), r -> size(r) < 4)"
     else:
         open_ring = "false"

@@ -37,7 +37,7 @@ def year_bounds(year: int) -> tuple[dt.datetime, dt.datetime]:
 
 def in_reporting_year(col, year: int) -> Column:
     lo, hi = year_bounds(year)
-    return _c(col).between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"))
+    return _c(col).between(F.lit(str(lo)).cast("timestamp_ntz"), F.lit(str(hi)).cast("timestamp_ntz"))
 
 
 def reporting_year_of(col) -> Column:
@@ -133,7 +133,7 @@ def stringify_dates(df, names=None):
     """Dates as 'YYYY-MM-DD HH:MM:SS' text, nulls kept; by default every column whose
     name contains DATE."""
     cols = names if names is not None else [c for c in df.columns if "DATE" in c.upper()]
-    return df.withColumns({c: F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss") for c in cols})
+    return df.withColumns({c: F.substring(F.col(c).cast("timestamp_ntz").cast("string"), 1, 19) for c in cols})
 
 
 def year_bounds_sql(year: int) -> dict:

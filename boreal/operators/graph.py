@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) for every node; ``component`` is the least node id in its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (undirected; loops and
@@ -26,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     both = cut_lineage(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         neighbour = (both.join(labels.withColumnRenamed("node", "src"), "src")
                      .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nb")))
         lowered = labels.join(neighbour, "node", "left").select(
@@ -40,6 +40,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     return labels.withColumnRenamed("label", "component")

@@ -58,6 +58,11 @@ def top_amended_files(spark: SparkSession, base: str, year: int = DEFAULT_YEAR,
                       F.col("forest_file_id").alias("FOREST_FILE_ID"), "N_AMENDMENTS")
 
 
+def _micros_of_day(t):
+    """Microseconds since midnight of a zone-free time, unmoved by clock changes."""
+    return (F.hour(t) * 3600 + F.minute(t) * 60 + F.date_part(F.lit("seconds"), t)) * 1_000_000
+
+
 def harvest_amendment_timeline(spark: SparkSession, base: str, slices: int | None = None) -> DataFrame:
     """Each permit's distinct amendment dates in order, with the gap since the previous one in
     fractional days and the permit's total number of dates.
@@ -91,7 +96,8 @@ def harvest_amendment_timeline(spark: SparkSession, base: str, slices: int | Non
             & local["cutting_permit_id"].eqNullSafe(per_slice["cutting_permit_id"]))
     j = local.join(per_slice, cond)
     prev = F.when(F.col("lseq") == 1, F.col("before")).otherwise(F.col("lprev"))
-    micros = F.unix_micros(local["amend_status_date"].cast("timestamp")) - F.unix_micros(prev.cast("timestamp"))
+    micros = (F.date_diff(local["amend_status_date"], prev) * F.lit(86_400_000_000)
+              + _micros_of_day(local["amend_status_date"]) - _micros_of_day(prev)).cast("double")
     return j.select(
         local["forest_file_id"].alias("FOREST_FILE_ID"), local["cutting_permit_id"].alias("CUTTING_PERMIT_ID"),
         local["amend_status_date"].alias("AMEND_STATUS_DATE"),

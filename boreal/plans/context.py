@@ -117,9 +117,11 @@ def tag_features(feats: DataFrame, ctx: ZoneContext, key: str = "feature_id",
         .unionByName(ctx.iha.select(F.lit("iha").alias("z_layer"), F.col("zone_id").alias("z_id"),
                                     F.lit(None).cast("string").alias("z_name"), F.col("geom").alias("zgeom")))
     )
+    # ids are unique within a layer only
+    zones = zones.withColumn("z_key", F.concat_ws(":", "z_layer", "z_id"))
     small = ctx.inputs.small("consultation_areas", "landscape_units", "harvest_areas")
     pairs = SP.spatial_pairs(feats.select(key, geom), zones, left_geom=geom, right_geom="zgeom",
-                             right_key="z_id", right_small=small)
+                             right_key="z_key", right_small=small)
     return pairs.select(key, F.col("z_layer").alias("layer"), F.col("z_id").alias("zone_id"),
                         F.col("z_name").alias("zone_name"))
 

@@ -7,6 +7,7 @@ dataset) partition, so reruns never duplicate rows and other years stay untouche
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions import geometry as G
 from ..functions import rules as R
-from ..session import cut_lineage
+from ..session import cut_lineage, path_exists
 from ..sources import sinks
 from . import reports as RP
 from .context import ReportInputs
@@ -93,16 +94,10 @@ BACKFILL_COLUMNS = ["MAP_LABEL", "REGION", "LANDSCAPE_UNIT", "NEW_AMEND", "ISSUE
                     "AREA_HA", "IHA_ID", "FN"]
 
 
-def _done_marker(root: str, year: int, organization: str) -> str:
+def _backfill_name(base: str, organization: str) -> str:
+    """A folder name for one source folder and one organization, told apart by their exact text."""
     safe = "".join(ch if ch.isalnum() else "_" for ch in organization)
-    return f"{root}/backfill/_done/{safe}/year={year}"
-
-
-def _marker_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        return spark.read.text(path).limit(1).count() > 0
-    except Exception:
-        return False
+    return f"{safe}-{hashlib.sha256(f'{base}|{organization}'.encode()).hexdigest()[:12]}"
 
 
 def multi_year_backfill(spark: SparkSession, base: str, first_year: int = 2021, last_year: int = 2024,
@@ -115,13 +110,13 @@ def multi_year_backfill(spark: SparkSession, base: str, first_year: int = 2021,
     read back from the written table.
     """
     root = sinks.output_root(spark, root)
-    safe = "".join(ch if ch.isalnum() else "_" for ch in organization)
-    table = f"{root}/backfill/harvest/{safe}"
+    name = _backfill_name(base, organization)
+    table = f"{root}/backfill/harvest/{name}"
     inputs = ReportInputs(spark, base)
     ctx = None
     for year in range(first_year, last_year + 1):
-        marker = _done_marker(root, year, organization)
-        if _marker_exists(spark, marker):
+        marker = f"{root}/backfill/_done/{name}/year={year}"
+        if path_exists(spark, f"{marker}/_SUCCESS"):
             continue
         ctx = ctx or inputs.context(organization)
         rep = cut_lineage(RP.harvest_report(inputs, year, organization, ctx=ctx).select(*BACKFILL_COLUMNS))
@@ -129,11 +124,8 @@ def multi_year_backfill(spark: SparkSession, base: str, first_year: int = 2021,
             (rep.withColumn("YEAR", F.lit(year).cast("int")).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic").partitionBy("YEAR").parquet(table))
         spark.createDataFrame([(str(year),)], "value string").write.mode("overwrite").text(marker)
-    try:
-        out = spark.read.parquet(table)
-    except Exception:
-        # no year had rows, so nothing was written
+    if not path_exists(spark, table):  # no year had rows, so nothing was written
         types = [T.StringType()] * 4 + [T.TimestampNTZType(), T.StringType(), T.DoubleType(), T.StringType(), T.StringType()]
         return spark.createDataFrame([], T.StructType(
             [T.StructField("YEAR", T.IntegerType())] + [T.StructField(c, t) for c, t in zip(BACKFILL_COLUMNS, types)]))
-    return out.where(F.col("YEAR").between(first_year, last_year)).select("YEAR", *BACKFILL_COLUMNS)
+    return spark.read.parquet(table).where(F.col("YEAR").between(first_year, last_year)).select("YEAR", *BACKFILL_COLUMNS)

@@ -135,8 +135,9 @@ def harvest_report_all_orgs(spark: SparkSession, base: str, year: int = Y) -> Da
                                          F.col("unit_name").alias("z_name"), F.col("geom").alias("zgeom")))
              .unionByName(z.iha().select(F.lit("iha").alias("z_layer"), F.col("zone_id").alias("z_id"),
                                          F.lit(None).cast("string").alias("z_name"), F.col("geom").alias("zgeom"))))
+    zones = zones.withColumn("z_key", F.concat_ws(":", "z_layer", "z_id"))  # ids are unique within a layer only
     tags = cut_lineage(SP.spatial_pairs(feats.select("feature_id", "geom"), zones, right_geom="zgeom",
-                                        right_key="z_id", right_small=small).select("feature_id", "z_layer", "z_id", "z_name"))
+                                        right_key="z_key", right_small=small).select("feature_id", "z_layer", "z_id", "z_name"))
     # qualifying unit names per organization: names of units meeting one of its areas
     aoi = SP.zone_frame(z.aoi.where(F.col("organization").isNotNull()), ["organization"], "a")
     unit_org = cut_lineage(SP.spatial_pairs(z.units.select("zone_id", "unit_name", "geom"), aoi, right_geom="ageom",

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import path_exists
+
 
 class VersionedState:
     """A table rewritten once per committed batch under ``<root>/v=<batch>``."""
@@ -26,10 +28,9 @@ class VersionedState:
         self.schema = schema
 
     def _committed(self) -> list[int]:
-        try:
-            rows = self.spark.read.text(f"{self.root}/_commits").collect()
-        except Exception:
+        if not path_exists(self.spark, f"{self.root}/_commits"):
             return []
+        rows = self.spark.read.text(f"{self.root}/_commits").collect()
         return sorted(int(r[0]) for r in rows)
 
     def is_committed(self, batch_id: int) -> bool:
