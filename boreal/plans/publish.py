@@ -1,16 +1,16 @@
 """Publishing jobs: write the yearly reports, their GeoJSON, and multi-year backfills.
 
 Each report is materialized once (written to the shared checkpoint folder), counted with one
-aggregate, and written only when it has rows. Writes replace exactly their own (year,
-dataset) partition, so reruns never duplicate rows and other years stay untouched.
+aggregate, and written only when it has rows. Writes replace exactly their own organization,
+year and dataset, so reruns never duplicate rows and everything else stays untouched.
 """
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,26 +19,37 @@ from ..functions import rules as R
 from ..session import cut_lineage, path_exists
 from ..sources import sinks
 from . import reports as RP
-from .context import ReportInputs
+from .context import ReportInputs, ZoneContext
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("YEAR", T.IntegerType()), T.StructField("DATASET", T.StringType()),
     T.StructField("ROW_COUNT", T.LongType()), T.StructField("LABEL_COUNT", T.LongType())])
 
 
-def _counts(df: DataFrame) -> tuple[int, int]:
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("MAP_LABEL").alias("labels")).first()
-    return int(row["n"]), int(row["labels"])
+def report_and_features(inputs: ReportInputs, year: int, organization: str, ctx: ZoneContext,
+                        dataset: str) -> tuple[DataFrame, DataFrame]:
+    """A report, and one row per non-null label of it with the label's geometry ``geom``."""
+    if dataset == "forest_road":
+        rows = cut_lineage(RP.road_rows(inputs, year, ctx))
+        return RP.conform(rows, dataset), RP.one_road_row_per_label(inputs, rows, keep_geom=True)
+    report = cut_lineage(RP.REPORTS[dataset](inputs, year, organization, ctx=ctx, keep_geom=True))
+    return report.drop("geom"), report.where(F.col("MAP_LABEL").isNotNull())
 
 
-def publish_report(report: DataFrame, root: str, year: int, dataset: str) -> tuple[DataFrame, int, int]:
-    """Materialize a report, write it when non-empty, and return it with its row and label
-    counts. Its geometry column (if kept) is left out of the table."""
-    report = cut_lineage(report)
-    rows, labels = _counts(report)
-    if rows:
-        sinks.write_report(report.drop("geom") if "geom" in report.columns else report, root, year, dataset)
-    return report, rows, labels
+def write_features(features: DataFrame, root: str, organization: str, year: int, dataset: str) -> DataFrame:
+    """Write a report's features as GeoJSON in Web Mercator and return them so projected. With
+    no features, an earlier run's file is replaced by none."""
+    gj = cut_lineage(_geojson_frame(features))
+    if gj.limit(1).count():
+        sinks.write_geojson(gj, root, organization, year, dataset, "geom", [c for c in gj.columns if c != "geom"])
+    else:
+        sinks.write_nothing(gj.sparkSession, root, organization, year, dataset, "geojson")
+    return gj
+
+
+def _bounds() -> list[Column]:
+    return [F.col(f"geom.{c.lower()}").alias(c) for c in ("XMIN", "YMIN", "XMAX", "YMAX")] + [
+        G.n_vertices("geom").cast("int").alias("N_VERTICES")]
 
 
 def _geojson_frame(report: DataFrame) -> DataFrame:
@@ -59,13 +70,10 @@ def annual_report_run(spark: SparkSession, base: str, year: int = RP.DEFAULT_YEA
     ctx = inputs.context(organization)
 
     def one(dataset):
-        report = RP.REPORTS[dataset](inputs, year, organization, ctx=ctx, keep_geom=True)
-        report, rows, labels = publish_report(report, root, year, dataset)
-        if rows:
-            gj = _geojson_frame(report)
-            sinks.write_geojson(gj, root, year, dataset, "geom", [c for c in gj.columns if c != "geom"])
-            return (year, dataset, rows, labels)
-        return None
+        report, features = report_and_features(inputs, year, organization, ctx, dataset)
+        _, rows, labels = sinks.publish_report(report, root, organization, year, dataset)
+        write_features(features, root, organization, year, dataset)
+        return (year, dataset, rows, labels) if rows else None
 
     # the five reports are independent: submit their jobs from parallel driver threads so the
     # cluster runs them side by side (each write still commits on its own)
@@ -80,24 +88,32 @@ def report_geojson_export(spark: SparkSession, base: str, year: int = RP.DEFAULT
     qualifying row) in Web Mercator, report attributes, dates as text. Writes the year's
     GeoJSON (replacing an earlier run's) and returns one row per exported label."""
     root = sinks.output_root(spark, root)
-    report = RP.harvest_report(ReportInputs(spark, base), year, organization, keep_geom=True)
-    feats = cut_lineage(_geojson_frame(report.where(F.col("MAP_LABEL").isNotNull())))
-    if feats.limit(1).count():
-        sinks.write_geojson(feats, root, year, "forest_auth", "geom", [c for c in feats.columns if c != "geom"])
-    return feats.select("MAP_LABEL", "NEW_AMEND", "ISSUE_DATE", "AREA_HA", "FN", "IHA_ID",
-                        F.col("geom.xmin").alias("XMIN"), F.col("geom.ymin").alias("YMIN"),
-                        F.col("geom.xmax").alias("XMAX"), F.col("geom.ymax").alias("YMAX"),
-                        G.n_vertices("geom").cast("int").alias("N_VERTICES"))
+    inputs = ReportInputs(spark, base)
+    _, feats = report_and_features(inputs, year, organization, inputs.context(organization), "forest_auth")
+    return write_features(feats, root, organization, year, "forest_auth").select(
+        "MAP_LABEL", "NEW_AMEND", "ISSUE_DATE", "AREA_HA", "FN", "IHA_ID", *_bounds())
 
 
-BACKFILL_COLUMNS = ["MAP_LABEL", "REGION", "LANDSCAPE_UNIT", "NEW_AMEND", "ISSUE_DATE", "TENURE_LENGTH_YRS",
-                    "AREA_HA", "IHA_ID", "FN"]
+def annual_feature_export(spark: SparkSession, base: str, year: int = RP.DEFAULT_YEAR,
+                          organization: str = R.DEFAULT_ORGANIZATION, root: str | None = None) -> DataFrame:
+    """All five yearly reports as map features in Web Mercator, one per report and label, roads
+    included. Writes each report's GeoJSON and returns one row per feature with its bounds."""
+    root = sinks.output_root(spark, root)
+    inputs = ReportInputs(spark, base)
+    ctx = inputs.context(organization)
+
+    def one(dataset):
+        _, feats = report_and_features(inputs, year, organization, ctx, dataset)
+        return write_features(feats, root, organization, year, dataset).select(
+            F.lit(dataset).alias("DATASET"), "MAP_LABEL", "REGION", "LANDSCAPE_UNIT", "NEW_AMEND", "IS_IHA",
+            "IHA_ID", "FN", *_bounds())
 
+    with ThreadPoolExecutor(max_workers=len(RP.DATASETS)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(one, RP.DATASETS))
 
-def _backfill_name(base: str, organization: str) -> str:
-    """A folder name for one source folder and one organization, told apart by their exact text."""
-    safe = "".join(ch if ch.isalnum() else "_" for ch in organization)
-    return f"{safe}-{hashlib.sha256(f'{base}|{organization}'.encode()).hexdigest()[:12]}"
+
+BACKFILL_COLUMNS = ["MAP_LABEL", "REGION", "LANDSCAPE_UNIT", "NEW_AMEND", "ISSUE_DATE", "TENURE_LENGTH_YRS",
+                    "AREA_HA", "IHA_ID", "FN"]
 
 
 def multi_year_backfill(spark: SparkSession, base: str, first_year: int = 2021, last_year: int = 2024,
@@ -110,7 +126,7 @@ def multi_year_backfill(spark: SparkSession, base: str, first_year: int = 2021,
     read back from the written table.
     """
     root = sinks.output_root(spark, root)
-    name = _backfill_name(base, organization)
+    name = sinks.folder_name(organization, base)
     table = f"{root}/backfill/harvest/{name}"
     inputs = ReportInputs(spark, base)
     ctx = None

@@ -24,12 +24,15 @@ O = R.DEFAULT_ORGANIZATION
 
 def _reports(spark, base, year, organization, datasets, keep_geom=False) -> dict:
     """The named yearly reports, built from parallel driver threads (each report's
-    materialized stages run as separate, independent Spark jobs)."""
+    materialized stages run as separate, independent Spark jobs). ``keep_geom`` gives one row
+    per label with its shape, also for roads."""
     inputs = ReportInputs(spark, base)
     ctx = inputs.context(organization)
 
     def build(d):
-        return RP.REPORTS[d](inputs, year, organization, ctx=ctx, keep_geom=keep_geom)
+        if keep_geom:
+            return RP.BY_LABEL[d](inputs, year, organization, ctx=ctx, keep_geom=True)
+        return RP.REPORTS[d](inputs, year, organization, ctx=ctx)
 
     with ThreadPoolExecutor(max_workers=len(datasets)) as pool:
         return dict(zip(datasets, pool.map(build, datasets)))
@@ -179,8 +182,7 @@ def fn_area_summary_all_layers(spark: SparkSession, base: str, year: int = Y, or
     reps = _reports(spark, base, year, organization, RP.DATASETS, keep_geom=True)
     rows = []
     for d, rep in reps.items():
-        # one reported geometry per label (roads repeat a label over several rows)
-        g = rep.where(F.col("MAP_LABEL").isNotNull()).select("MAP_LABEL", "geom").dropDuplicates(["MAP_LABEL"])
+        g = rep.where(F.col("MAP_LABEL").isNotNull()).select("MAP_LABEL", "geom")
         pieces = nation_overlaps(g, ctx, key="MAP_LABEL")
         polygonal = d in ("forest_auth", "spec_use", "recr_poly")
         rows.append(pieces.select(

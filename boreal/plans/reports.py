@@ -1,9 +1,9 @@
 """The five yearly authorization reports and the zone tags they share.
 
-Each report is one lazy plan: attribute and year filters first (pushed into the Parquet
-scan), then one spatial tagging pass against the consultation areas, qualifying landscape
-units and important harvest areas, then per-label roll-ups and one overlay of each label's
-chosen geometry with the nation areas.
+Attribute and year filters come first (pushed into the Parquet scan), and only what is left is
+decoded. Then follow one spatial tagging pass against the consultation areas, qualifying landscape
+units and important harvest areas, per-label roll-ups and one overlay of each label's chosen
+geometry with the nation areas. Steps that several branches read are checkpointed once.
 
 Column layouts follow the report templates: REGION, LANDSCAPE_UNIT, MAP_LABEL, [extra],
 AGENCY, LEGISLATION, <description>, FILE_STATUS_CODE, FILE_TYPE_CODE, NEW_AMEND, <date>,
@@ -20,7 +20,8 @@ from ..functions import geometry as G
 from ..functions import rules as R
 from ..operators.rollup import distinct_sorted_join, first_per_key, ids_with_placeholder, repeated_sorted_join
 from ..session import cut_lineage
-from ..sources.tables import usable
+from ..sources import sinks
+from ..sources.tables import decoded, usable
 from .context import ReportInputs, ZoneContext, nation_overlaps, tag_features
 from ..operators import spatial as SP
 
@@ -131,12 +132,13 @@ def harvest_issued_or_amended(inputs: ReportInputs, year: int, with_geometry: bo
     amendment, issued in it, with AMEND_DATE and NEW_AMEND. Repeated copies of a feature are
     kept when ``with_geometry`` (label roll-ups are set-based, so they change nothing, and
     no geometry is shuffled to remove them); otherwise one row per feature_id."""
-    auth = inputs.spatial("harvest_auth") if with_geometry else inputs.table("harvest_auth")
     am = first_amendment_by_label(inputs.table("harvest_amend"), year)
-    a = auth.where(F.col("life_cycle_status_code") == R.ACTIVE)
+    a = inputs.table("harvest_auth").where(F.col("life_cycle_status_code") == R.ACTIVE)
     a = a.join(am, a["map_label"] == am["_amend_label"], "left").drop("_amend_label")
     a = a.where(F.col("AMEND_DATE").isNotNull() | R.in_reporting_year("issue_date", year))
-    if not with_geometry:
+    if with_geometry:
+        a = decoded(a, "harvest_auth")
+    else:
         # repeated rows of a feature are identical copies
         a = a.dropDuplicates(["feature_id"])
     return a.withColumn("NEW_AMEND", R.harvest_status("issue_date", "AMEND_DATE"))
@@ -184,9 +186,9 @@ def special_use_report(inputs: ReportInputs, year: int, organization: str = R.DE
                .where(R.passes_editor_rule("update_userid") & R.in_reporting_year("entry_timestamp", year))
                .groupBy(F.col("forest_file_id").alias("map_label"))
                .agg(F.min("entry_timestamp").alias("ISSUE_DATE")))
-    polys = inputs.spatial("special_use_polys").where(
+    polys = inputs.table("special_use_polys").where(
         (F.col("life_cycle_status_code") == R.ACTIVE) & F.col("retirement_date").isNull())
-    feats = polys.join(permits, "map_label").select(
+    feats = decoded(polys.join(permits, "map_label"), "special_use_polys").select(
         "feature_id", "map_label", "geom", "ISSUE_DATE",
         R.region_of("admin_district_code").alias("REGION"),
         F.col("special_use_description").alias("FILE_TYPE_DESCRIPTION"),
@@ -202,8 +204,8 @@ def special_use_report(inputs: ReportInputs, year: int, organization: str = R.DE
 
 def _recreation_report(inputs, year, organization, ctx, table, district, dataset, measure, keep_geom=False):
     ctx = ctx or inputs.context(organization)
-    src = inputs.spatial(table).where(
-        (F.col("life_cycle_status_code") == R.ACTIVE) & R.in_reporting_year("project_established_date", year))
+    src = decoded(inputs.table(table).where(
+        (F.col("life_cycle_status_code") == R.ACTIVE) & R.in_reporting_year("project_established_date", year)), table)
     cols = ["feature_id", "map_label", "geom",
             F.col("project_established_date").alias("ENTRY_TIMESTAMP"),
             R.region_of(district).alias("REGION"),
@@ -262,53 +264,60 @@ def road_section_units(inputs: ReportInputs, ctx: ZoneContext, sections: DataFra
                                 count_out="N_ENTRIES", weight="n_aoi")
 
 
-def road_matches(inputs: ReportInputs, year: int, ctx: ZoneContext) -> DataFrame:
+def road_matches(inputs: ReportInputs, year: int | None, ctx: ZoneContext) -> DataFrame:
     """Kept road matches: line meeting an AOI polygon x section row with the line's label x
-    IHA meeting the section geometry (or none)."""
-    lines = inputs.spatial("road_lines").where(
+    IHA meeting the section geometry (or none). Without a ``year``, matches of any date.
+
+    Lines and sections meet on their labels without their shapes; each shape that is left is
+    then decoded and tested once, however many matches it has."""
+    lines = inputs.table("road_lines").where(
         F.col("retirement_date").isNull() & R.passes_editor_rule("update_userid"))
     lines = lines.select(F.col("feature_id").alias("line_id"),
                          R.road_label("forest_file_id", "road_section_id").alias("map_label"),
-                         "change_timestamp4", "entry_timestamp", "geom")
-    sections = inputs.spatial("road_sections").where(F.col("life_cycle_status_code") == R.ACTIVE)
+                         "change_timestamp4", "entry_timestamp")
+    sections = inputs.table("road_sections").where(F.col("life_cycle_status_code") == R.ACTIVE)
     sections = sections.select(F.col("feature_id").alias("section_id"), "map_label", "road_section_id",
                                "road_section_length", "amendment_id", "file_type_code", "file_type_description",
-                               "file_status_code", "award_date", "expiry_date", "geographic_district_code",
-                               F.col("geom").alias("sgeom"))
-    # the year test needs both sides, so join on the label before any spatial work
-    joined = lines.join(sections, "map_label").where(
-        R.in_reporting_year("change_timestamp4", year) | R.in_reporting_year("award_date", year))
+                               "file_status_code", "award_date", "expiry_date", "geographic_district_code")
+    joined = lines.join(sections, "map_label")
+    if year is not None:
+        joined = joined.where(R.in_reporting_year("change_timestamp4", year) | R.in_reporting_year("award_date", year))
     joined = cut_lineage(joined)
-    kept_lines = joined.select("line_id", "map_label", "geom").dropDuplicates(["line_id"])
     aoi = SP.zone_frame(ctx.aoi, [], "a")
-    line_aoi = SP.spatial_pairs(kept_lines.select("line_id", "geom"), aoi, right_geom="ageom", right_key="a_id",
+    line_aoi = SP.spatial_pairs(shapes(inputs, "road_lines", joined, "line_id"), aoi, right_geom="ageom", right_key="a_id",
                                 right_small=ctx.inputs.small("consultation_areas")).select("line_id", "a_id")
-    secs = joined.select("section_id", "sgeom").dropDuplicates(["section_id"])
-    sec_iha = SP.spatial_pairs(secs, SP.zone_frame(ctx.iha, [], "h"), left_geom="sgeom", right_geom="hgeom",
-                               right_key="h_id", right_small=ctx.inputs.small("harvest_areas")).select(
+    met = cut_lineage(joined.join(line_aoi, "line_id"))
+    sec_iha = SP.spatial_pairs(shapes(inputs, "road_sections", met, "section_id"), SP.zone_frame(ctx.iha, [], "h"),
+                               right_geom="hgeom", right_key="h_id",
+                               right_small=ctx.inputs.small("harvest_areas")).select(
         "section_id", F.col("h_id").alias("iha_id"))
-    return (joined.drop("geom", "sgeom").join(line_aoi, "line_id")
-            .join(sec_iha, "section_id", "left"))
+    return met.join(sec_iha, "section_id", "left")
 
 
-def road_report(inputs: ReportInputs, year: int, organization: str = R.DEFAULT_ORGANIZATION,
-                ctx: ZoneContext | None = None, keep_geom: bool = False) -> DataFrame:
-    """Road sections awarded or changed in the year whose lines meet the consultation area:
-    one row per kept match, repeats kept (a line meeting two AOI polygons, a label with two
-    section rows and a section meeting two IHAs all multiply rows)."""
-    ctx = ctx or inputs.context(organization)
-    m = cut_lineage(road_matches(inputs, year, ctx))
-    iha = m.groupBy("map_label").agg(ids_with_placeholder("iha_id", R.IHA_SEP).alias("IHA_ID"))
-    labels = m.select("map_label").distinct()
-    sections_of_labels = inputs.spatial("road_sections").join(labels, "map_label", "left_semi")
-    lu = road_section_units(inputs, ctx, sections_of_labels).select("map_label", "LANDSCAPE_UNIT")
-    first_line = first_per_key(m.select("map_label", "line_id"), "map_label", "line_id")
-    line_geom = inputs.spatial("road_lines").select(F.col("feature_id").alias("line_id"), "geom") \
-        .join(first_line, "line_id", "left_semi")
-    fn = (nation_overlaps(line_geom, ctx, key="line_id", measured=False).join(first_line, "line_id")
+def shapes(inputs: ReportInputs, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """(``key``, geom) once for every feature of ``table`` that ``rows`` name in ``key``."""
+    found = inputs.table(table).withColumnRenamed("feature_id", key).join(rows.select(key).distinct(), key, "left_semi")
+    return decoded(found, table).select(key, "geom").dropDuplicates([key])
+
+
+def road_label_tags(inputs: ReportInputs, ctx: ZoneContext, matches: DataFrame) -> DataFrame:
+    """(map_label, LANDSCAPE_UNIT, IHA_ID, IS_IHA, FN) for every label with a match."""
+    iha = matches.groupBy("map_label").agg(ids_with_placeholder("iha_id", R.IHA_SEP).alias("IHA_ID"))
+    sections = decoded(inputs.table("road_sections").join(iha, "map_label", "left_semi"), "road_sections")
+    lu = road_section_units(inputs, ctx, sections).select("map_label", "LANDSCAPE_UNIT")
+    first_line = matches.groupBy("map_label").agg(F.min("line_id").alias("line_id"))
+    fn = (nation_overlaps(shapes(inputs, "road_lines", first_line, "line_id"), ctx, key="line_id", measured=False)
+          .join(first_line, "line_id")
           .groupBy("map_label").agg(distinct_sorted_join(F.col("fn_area"), R.FN_SEP).alias("FN")))
+    return (iha.join(lu, "map_label", "left").join(fn, "map_label", "left")
+            .withColumn("IS_IHA", R.overlap_flag("IHA_ID")))
+
+
+def road_rows(inputs: ReportInputs, year: int, ctx: ZoneContext) -> DataFrame:
+    """The road report's columns for every kept match, and the match's line_id and section_id."""
+    m = cut_lineage(road_matches(inputs, year, ctx))
     out = m.select(
-        "map_label",
+        "map_label", "line_id", "section_id",
         R.region_of("geographic_district_code").alias("REGION"),
         R.file_amend_section("map_label", "amendment_id", "road_section_id").alias("FILE_AMEND_SECTION"),
         F.col("file_type_description").alias("FILE_TYPE_DESCRIPTION"),
@@ -318,11 +327,33 @@ def road_report(inputs: ReportInputs, year: int, organization: str = R.DEFAULT_O
         F.col("entry_timestamp").alias("ENTRY_TIMESTAMP"),
         R.tenure_label(R.tenure_years("award_date", "expiry_date")).alias("TENURE_LENGTH_YRS"),
         F.col("road_section_length").alias("ROAD_SECTION_LENGTH_KM"),
-    ).join(iha, "map_label", "left").join(lu, "map_label", "left").join(fn, "map_label", "left")
+    ).join(road_label_tags(inputs, ctx, m), "map_label", "left")
+    return add_constants(out.withColumnRenamed("map_label", "MAP_LABEL"))
+
+
+def road_report(inputs: ReportInputs, year: int, organization: str = R.DEFAULT_ORGANIZATION,
+                ctx: ZoneContext | None = None) -> DataFrame:
+    """Road sections awarded or changed in the year whose lines meet the consultation area:
+    one row per kept match, repeats kept (a line meeting two AOI polygons, a label with two
+    section rows and a section meeting two IHAs all multiply rows)."""
+    return conform(road_rows(inputs, year, ctx or inputs.context(organization)), "forest_road")
+
+
+def one_road_row_per_label(inputs: ReportInputs, rows: DataFrame, keep_geom: bool = False) -> DataFrame:
+    """Of :func:`road_rows`, each label's row with the lowest line and then section id;
+    ``keep_geom`` adds that line's shape."""
+    first = first_per_key(rows.withColumn("match", F.struct("line_id", "section_id")), "MAP_LABEL", "match")
     if keep_geom:
-        out = out.join(line_geom.join(first_line, "line_id").select("map_label", "geom"), "map_label", "left")
-    out = add_constants(out.withColumn("IS_IHA", R.overlap_flag("IHA_ID")).withColumnRenamed("map_label", "MAP_LABEL"))
-    return conform(out, "forest_road", keep_geom)
+        first = first.join(shapes(inputs, "road_lines", first, "line_id"), "line_id", "left")
+    return conform(first, "forest_road", keep_geom)
+
+
+def road_report_by_label(inputs: ReportInputs, year: int, organization: str = R.DEFAULT_ORGANIZATION,
+                         ctx: ZoneContext | None = None, keep_geom: bool = False) -> DataFrame:
+    """The road report with one row per label, so that a road in several consultation areas,
+    sections or harvest areas counts once. The tags still cover all its matches."""
+    rows = cut_lineage(road_rows(inputs, year, ctx or inputs.context(organization)))
+    return one_road_row_per_label(inputs, rows, keep_geom)
 
 
 REPORTS = {
@@ -332,6 +363,7 @@ REPORTS = {
     "recr_poly": recreation_area_report,
     "recr_line": recreation_line_report,
 }
+BY_LABEL = REPORTS | {"forest_road": road_report_by_label}  # these can keep each label's shape
 
 
 # ---------------------------------------------------------------------------------------
@@ -341,29 +373,48 @@ REPORTS = {
 DEFAULT_YEAR = 2024
 
 
+def publish(spark, base: str, year: int, organization: str, dataset: str) -> DataFrame:
+    """Build a report, write its table for the organization and year, and return it."""
+    report = REPORTS[dataset](ReportInputs(spark, base), year, organization)
+    return sinks.publish_report(report, sinks.output_root(spark), organization, year, dataset)[0]
+
+
 def run_harvest_report(spark, base: str, year: int = DEFAULT_YEAR,
                        organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
-    return harvest_report(ReportInputs(spark, base), year, organization)
+    return publish(spark, base, year, organization, "forest_auth")
 
 
 def run_road_report(spark, base: str, year: int = DEFAULT_YEAR,
                     organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
-    return road_report(ReportInputs(spark, base), year, organization)
+    return publish(spark, base, year, organization, "forest_road")
 
 
 def run_special_use_report(spark, base: str, year: int = DEFAULT_YEAR,
                            organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
-    return special_use_report(ReportInputs(spark, base), year, organization)
+    return publish(spark, base, year, organization, "spec_use")
 
 
 def run_recreation_area_report(spark, base: str, year: int = DEFAULT_YEAR,
                                organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
-    return recreation_area_report(ReportInputs(spark, base), year, organization)
+    return publish(spark, base, year, organization, "recr_poly")
 
 
 def run_recreation_line_report(spark, base: str, year: int = DEFAULT_YEAR,
                                organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
-    return recreation_line_report(ReportInputs(spark, base), year, organization)
+    return publish(spark, base, year, organization, "recr_line")
+
+
+def run_road_report_by_label(spark, base: str, year: int = DEFAULT_YEAR,
+                             organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
+    return road_report_by_label(ReportInputs(spark, base), year, organization)
+
+
+def run_road_zone_tags(spark, base: str, organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
+    """Zone tags of every road label in the consultation area (no year filter)."""
+    inputs = ReportInputs(spark, base)
+    ctx = inputs.context(organization)
+    tags = road_label_tags(inputs, ctx, cut_lineage(road_matches(inputs, None, ctx)))
+    return tags.select(F.col("map_label").alias("MAP_LABEL"), "LANDSCAPE_UNIT", "IHA_ID", "IS_IHA", "FN")
 
 
 def run_report_zone_tags(spark, base: str, organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:

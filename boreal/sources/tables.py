@@ -118,8 +118,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def read_spatial(spark: SparkSession, base: str, name: str, srid: int = 3005) -> DataFrame:
     """Read a spatial table and add the decoded ``geom`` struct and ``geom_fault``."""
+    return decoded(read_table(spark, base, name), name, srid)
+
+
+def decoded(df: DataFrame, name: str, srid: int = 3005) -> DataFrame:
+    """Rows of the spatial table ``name`` with ``geom`` and ``geom_fault`` added. Filter first:
+    what is gone by now is never decoded."""
     text, family = GEOMETRY[name]
-    return G.with_geometry(read_table(spark, base, name), text, family, "geom", srid)
+    return G.with_geometry(df, text, family, "geom", srid)
 
 
 def usable(df: DataFrame, geom: str = "geom") -> DataFrame:

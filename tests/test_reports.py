@@ -7,6 +7,7 @@ import pytest
 
 from boreal.plans import publish, reports as RP
 from boreal.plans.context import ReportInputs, ZoneContext
+from boreal.sources import sinks
 from boreal.sources.tables import SCHEMAS
 
 OX, OY = 1_000_000, 400_000
@@ -149,14 +150,50 @@ def test_annual_run_is_idempotent(spark, base, tmp_path):
     first = {(r["DATASET"], r["ROW_COUNT"], r["LABEL_COUNT"]) for r in publish.annual_report_run(spark, base, YEAR, ORG, out).collect()}
     assert first == {("forest_auth", 3, 3), ("forest_road", 3, 2), ("spec_use", 1, 1), ("recr_poly", 1, 1), ("recr_line", 1, 1)}
     publish.annual_report_run(spark, base, YEAR, ORG, out)
-    written = spark.read.parquet(f"{out}/reports")
+    written = spark.read.parquet(sinks.report_path(out, ORG))
     assert written.where("year = 2025 AND dataset = 'forest_auth'").count() == 3
     assert written.where("year = 2025").count() == 9
-    features = spark.read.text(f"{out}/geojson/year=2025/dataset=forest_auth")
+    features = spark.read.text(sinks.partition_path(out, ORG, YEAR, "forest_auth", "geojson"))
     assert features.count() == 3 and all('"type":"Feature"' in r[0] for r in features.collect())
     empty = publish.annual_report_run(spark, base, 1990, ORG, out)
     assert empty.count() == 0
-    assert spark.read.parquet(f"{out}/reports").where("year = 2025").count() == 9
+    assert spark.read.parquet(sinks.report_path(out, ORG)).where("year = 2025").count() == 9
+    # two matches of one road make one feature
+    assert spark.read.text(sinks.partition_path(out, ORG, YEAR, "forest_road", "geojson")).count() == 2
+    # another organization's run leaves this one's tables alone
+    other = publish.annual_report_run(spark, base, YEAR, "ORG_B", out)
+    assert [r["DATASET"] for r in other.collect()] == ["forest_auth"]
+    assert spark.read.parquet(sinks.report_path(out, ORG)).where("year = 2025").count() == 9
+
+
+def test_emptied_report_replaces_the_earlier_one(spark, tmp_path):
+    out = str(tmp_path)
+    report = spark.createDataFrame([("A",), ("A",), (None,)], "MAP_LABEL string")
+    assert sinks.publish_report(report, out, ORG, YEAR, "forest_auth")[1:] == (3, 1)
+    sinks.publish_report(report, out, ORG, YEAR, "spec_use")
+    assert sinks.publish_report(report.where("false"), out, ORG, YEAR, "forest_auth")[1:] == (0, 0)
+    left = spark.read.parquet(sinks.report_path(out, ORG))
+    assert [(r["dataset"], r["count"]) for r in left.groupBy("dataset").count().collect()] == [("spec_use", 3)]
+
+
+def test_one_road_row_and_feature_per_label(spark, ctx, base, tmp_path):
+    every = RP.road_report(ctx.inputs, YEAR, ORG, ctx=ctx).collect()
+    once = RP.road_report_by_label(ctx.inputs, YEAR, ORG, ctx=ctx).collect()
+    assert [r["MAP_LABEL"] for r in once] == ["RD1 1", "RD2 1"] and all(r in every for r in once)
+    feats = {(r["DATASET"], r["MAP_LABEL"]): r for r in publish.annual_feature_export(spark, base, YEAR, ORG, str(tmp_path)).collect()}
+    assert set(feats) == {("forest_auth", "HA1 1"), ("forest_auth", "HA2 1"), ("forest_auth", "HA3 1"), ("forest_road", "RD1 1"),
+                          ("forest_road", "RD2 1"), ("spec_use", "SU1"), ("recr_poly", "RP1"), ("recr_line", "RL1")}
+    assert feats["forest_road", "RD1 1"]["N_VERTICES"] == 2 and feats["forest_road", "RD1 1"]["IHA_ID"] == "9; 10"
+
+
+def test_road_zone_tags(spark, base):
+    rows = {r["MAP_LABEL"]: tuple(r)[1:] for r in RP.run_road_zone_tags(spark, base, ORG).collect()}
+    assert rows == {"RD1 1": ("Alpha, Alpha", "9; 10", "YES", "West"), "RD2 1": (None, None, "NO", "East")}
+
+
+def test_year_is_filtered_before_shapes_are_decoded(ctx):
+    plan = RP.harvest_issued_or_amended(ctx.inputs, YEAR)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Generate") < plan.index("Join LeftOuter")  # printed from the top down
 
 
 def test_backfill_resumes(spark, base, tmp_path):
@@ -202,7 +239,7 @@ def test_geojson_export(spark, base, tmp_path):
     assert set(rows) == {"HA1 1", "HA2 1", "HA3 1"}
     assert rows["HA1 1"].ISSUE_DATE == "2024-10-01 00:00:00" and rows["HA1 1"].N_VERTICES == 5
     assert -14_100_000 < rows["HA1 1"].XMIN < rows["HA1 1"].XMAX < -13_000_000
-    lines = [r[0] for r in spark.read.text(f"{out}/geojson/year={YEAR}/dataset=forest_auth").collect()]
+    lines = [r[0] for r in spark.read.text(sinks.partition_path(out, ORG, YEAR, "forest_auth", "geojson")).collect()]
     feats = [json.loads(x) for x in lines]
     assert len(feats) == 3 and all(f["type"] == "Feature" and f["geometry"]["type"] == "Polygon" for f in feats)
     ha1 = [f for f in feats if f["properties"]["MAP_LABEL"] == "HA1 1"][0]
@@ -210,4 +247,4 @@ def test_geojson_export(spark, base, tmp_path):
     assert min(xs) == pytest.approx(rows["HA1 1"].XMIN) and ha1["properties"]["LAT_LONG"] is None
     # a rerun replaces the year's files instead of adding to them
     publish.report_geojson_export(spark, base, YEAR, ORG, out)
-    assert spark.read.text(f"{out}/geojson/year={YEAR}/dataset=forest_auth").count() == 3
+    assert spark.read.text(sinks.partition_path(out, ORG, YEAR, "forest_auth", "geojson")).count() == 3
