@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ END_ID = 0
 NEARLY_FULL = 0.999
 BLOCK = 100_000  # items that one task packs together
 FAN_IN = 8
+SLICE = 1_024  # documents whose words are looked up together
 
 
 @lru_cache(maxsize=2)
@@ -37,21 +39,39 @@ def tokenizer(file: bytes) -> Tokenizer:
 
 class WordIds(dict):
     """Packed token ids by word. The tokenizer drops white space and splits at it, so a text's ids
-    are those of its words in turn. Words new to a batch are encoded together."""
+    are those of its words in turn. Each distinct word of a batch is looked up once, and new ones
+    are encoded together. Emptied when full; long words are not kept."""
 
-    def __init__(self, file: bytes, limit: int = 300_000):
+    def __init__(self, file: bytes, limit: int = 800_000, longest: int = 64):
         super().__init__()
-        self.tokenizer, self.limit = tokenizer(file), limit
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.encode().split() for t in texts]
-        fresh = list({w for ws in words for w in ws if w not in self})
+        self.tokenizer, self.limit, self.longest = tokenizer(file), limit, longest
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        apart = pc.replace_substring_regex(pc.fill_null(texts, ""), "([A-Za-z])([.,])", r"\1 \2")  # it splits there too
+        split = pc.ascii_split_whitespace(apart)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        packed = list(map(self.get, words))
+        fresh = [i for i, ids in enumerate(packed) if ids is None]
         if len(self) + len(fresh) > self.limit:
             self.clear()
-            fresh = list({w for ws in words for w in ws})
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(fresh, found))
-        return [b"".join(map(self.__getitem__, ws)) for ws in words]
+        for i, e in zip(fresh, self.tokenizer.encode_batch_fast([words[i] for i in fresh], add_special_tokens=False)):
+            packed[i] = np.array(e.ids, "<u4").tobytes()
+            if len(words[i]) <= self.longest:
+                self[words[i]] = packed[i]
+        ends = np.cumsum([0, *map(len, packed)]) // 4
+        by_word = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<u4")))
+        in_turn = by_word.take(coded.indices)
+        ids, cuts = in_turn.flatten().to_numpy(), in_turn.offsets.to_numpy()
+        firsts = split.offsets.to_numpy()
+        cuts = cuts[firsts - firsts[0]] - cuts[0]
+        return [ids[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]
+
+
+@lru_cache(maxsize=1)
+def word_ids(file: bytes) -> WordIds:
+    """One for all tasks that a Python worker runs, so common words are encoded once."""
+    return WordIds(file)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: bytes, id_col: str = "doc_id", text_col: str = "text",
@@ -63,12 +83,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: bytes, id_col: str = "doc_id",
     end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids = WordIds(tokenizer_file)
+        known = word_ids(tokenizer_file)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
                 rows = []
-                for i, ids in enumerate(word_ids.encode([t or "" for t in part.column(1).to_pylist()])):
+                for i, ids in enumerate(known.encode(part.column(1))):
                     ids += end
                     rows += [(i, n, s // 4, len(ids[s:s + 4 * size]) // 4, zlib.crc32(ids[s:s + 4 * size]))
                              for n, s in enumerate(range(0, len(ids), 4 * size))]
