@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,7 @@ class PpmScorer:
             self.trees[lang][bytes(context)][follower] = n
         self.escapes = {lang: {c: (sum(f.values()), len(f)) for c, f in tree.items()}
                         for lang, tree in self.trees.items()}
-        self.windows = Memo(lambda w: np.array([self.bits(lang, w[:-1], w[-1]) for lang in self.langs]))
+        self.windows = Memo(lambda w: tuple(float(self.bits(lang, w[:-1], w[-1])) for lang in self.langs), 600_000)
 
     def bits(self, lang: str, context: bytes, byte: int) -> float:
         """Bits for one byte after ``context`` (at most ``order`` bytes)."""
@@ -76,13 +77,15 @@ class PpmScorer:
             total, distinct = known.get(context[k:], (0, 0))
             if total:
                 if n := tree[context[k:]].get(byte):
-                    return bits - np.log2(n / (total + distinct))
-                bits -= np.log2(distinct / (total + distinct))
+                    return bits - log2(n / (total + distinct))
+                bits -= log2(distinct / (total + distinct))
         return bits + 8.0  # seen in no context: any byte is as likely
 
-    def word_bits(self, word: bytes) -> np.ndarray:
-        coded = b" " + word + b" "
-        return sum(self.windows[coded[max(0, i - self.order):i + 1]] for i in range(1, len(coded)))
+    def word_bits(self, word: bytes) -> list[float]:
+        """The word's code length in every language. Plain numbers: arrays this short cost more."""
+        coded, order = b" " + word + b" ", self.order
+        windows = [coded[max(0, i - order):i + 1] for i in range(1, len(coded))]
+        return list(map(sum, zip(*map(self.windows.__getitem__, windows))))
 
 
 def training_rows(docs: DataFrame, rows_per_language: int) -> DataFrame:
