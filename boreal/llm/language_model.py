@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 from .texts import read_table
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 BLOCK_WORDS = 2_000_000
 PART_NGRAMS = 1_000_000
@@ -139,7 +139,7 @@ def score_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                     or [np.empty(0, "<i8")])
             others = counts[np.unique(key, return_inverse=True)[1]] - 1
             seen, last = others > 0, starts + n - 1
-            dropped = np.minimum(order - n, last - (np.cumsum(sizes) - sizes)[np.searchsorted(np.cumsum(sizes), last, "right")])
+            dropped = np.minimum(order - n, starts - (np.cumsum(sizes) - sizes)[np.searchsorted(np.cumsum(sizes), starts, "right")])
             value = np.log(np.maximum(others, BACKOFF) / context[starts]) + dropped * np.log(BACKOFF)
             use = seen | (n == 1)
             best[last[use]] = value[use]

@@ -8,7 +8,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from boreal.llm import byte_bpe, language_id, nearest, packing, personal_data, piece_counts, quality, simhash, toxicity
+from boreal.llm import (byte_bpe, language_id, language_model, nearest, packing, personal_data, piece_counts, quality, simhash,
+                        toxicity)
 
 ODD = [None, "", " \n\t", "a", "é😀 x", "word " * 3000, "9" * 5000, "same text here now", "same text here now"]
 
@@ -103,3 +104,11 @@ def test_nearest_vectors_skip_unusable_ones(spark):
     for q in (0, 20):
         best = sorted((-np.dot(rows[q][1], v), i) for i, v in rows[:40] if i != q)[:5]
         assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] == [i for _, i in best]
+
+
+def test_common_pairs_in_an_unknown_order_score_below_known_text(spark):
+    texts = ["old dogs bark"] * 10 + ["small dogs sleep"] * 10 + ["old dogs sleep"]
+    found = language_model.score_corpus(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    score = {r["doc_id"]: r["log_score"] for r in found.collect()}
+    assert score[0] == pytest.approx(np.log(10 / 62 * 9 / 10))
+    assert score[20] == pytest.approx(np.log(10 / 62 * 0.4 * 10 / 20))
