@@ -23,7 +23,7 @@ WORD = regex.compile(r"\w+")
 STEM = 5
 GRADES = 3
 MAX_LABELLED = 20_000
-MIN_SHARE = 0.002
+MIN_TOXIC = 3
 MIN_Z = 8.0
 MAX_TERMS = 5_000
 
@@ -49,8 +49,8 @@ def features(text: str, vocabulary: dict[str, int]) -> dict[int, float]:
 
 
 def select_terms(labelled: DataFrame) -> list[str]:
-    """Terms in at least ``MIN_SHARE`` of the labelled rows that are toxic significantly more
-    often than chance; the ``MAX_TERMS`` strongest."""
+    """Terms in at least ``MIN_TOXIC`` toxic rows, however many others there are, whose rows are
+    toxic significantly more often than chance; the ``MAX_TERMS`` strongest."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             counts: dict[str, list[int]] = {}
@@ -69,27 +69,40 @@ def select_terms(labelled: DataFrame) -> list[str]:
     z = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
     return [r["term"] for r in labelled.select("toxic", "text").mapInArrow(run, "term string, n long, toxic long")
             .groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-            .where(F.col("n") >= max(2, MIN_SHARE * total)).where(z >= F.least(F.lit(MIN_Z), 0.9 * F.sqrt(F.col("n"))))
+            .where(F.col("toxic") >= MIN_TOXIC).where(z >= F.least(F.lit(MIN_Z), 0.9 * F.sqrt(F.col("n"))))
             .orderBy(z.desc(), "term").limit(MAX_TERMS).collect()]
 
 
-def fit_cumulative_link(x: np.ndarray, grade: np.ndarray, steps: int = 600, rate: float = 0.5,
+class Sparse:
+    """A matrix by its entries' rows, columns and values, as most rows hold few terms."""
+
+    def __init__(self, rows: np.ndarray, cols: np.ndarray, values: np.ndarray, shape: tuple[int, int]):
+        self.rows, self.cols, self.values, self.shape = rows, cols, values, shape
+
+    def times(self, w: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * w[self.cols], self.shape[0])
+
+    def transposed_times(self, g: np.ndarray) -> np.ndarray:
+        return np.bincount(self.cols, self.values * g[self.rows], self.shape[1])
+
+
+def fit_cumulative_link(x: Sparse, grade: np.ndarray, steps: int = 600, rate: float = 0.5,
                         ridge: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
     """(weights, ordered thresholds) that maximise the likelihood of ``grade``, by gradient steps
     with per-weight scaling. Thresholds are a first value and positive steps, so they stay ordered."""
-    theta = np.zeros(x.shape[1] + GRADES - 1)
+    n, d = x.shape
+    theta = np.zeros(d + GRADES - 1)
     scale = np.full(theta.shape, 1e-8)
-    d = x.shape[1]
     for _ in range(steps):
         w, cuts = theta[:d], np.cumsum([theta[d], *np.exp(theta[d + 1:])])
-        above = 1 / (1 + np.exp(-np.clip(x @ w[:, None] - cuts, -30, 30)))  # P(grade >= k + 1)
-        full = np.column_stack([np.ones(len(x)), above, np.zeros(len(x))])
-        row = np.arange(len(x))
+        above = 1 / (1 + np.exp(-np.clip(x.times(w)[:, None] - cuts, -30, 30)))  # P(grade >= k + 1)
+        full = np.column_stack([np.ones(n), above, np.zeros(n)])
+        row = np.arange(n)
         p = np.maximum(full[row, grade] - full[row, grade + 1], 1e-12)
         slope = full * (1 - full)
         up, down = slope[row, grade] / p, slope[row, grade + 1] / p
-        g_cuts = np.array([(-up[grade == k + 1].sum() + down[grade == k].sum()) / len(x) for k in range(GRADES - 1)])
-        g = np.concatenate([x.T @ (up - down) / len(x) - ridge * w,
+        g_cuts = np.array([(-up[grade == k + 1].sum() + down[grade == k].sum()) / n for k in range(GRADES - 1)])
+        g = np.concatenate([x.transposed_times(up - down) / n - ridge * w,
                             [g_cuts.sum()], [g_cuts[k:].sum() * np.exp(theta[d + k]) for k in range(1, GRADES - 1)]])
         scale = 0.95 * scale + 0.05 * g * g
         theta = theta + rate * 0.1 * g / np.sqrt(scale + 1e-10)
@@ -131,13 +144,13 @@ class ToxicityModel:
                 return np.array(list(f), "<i4").tobytes(), np.array(list(f.values()), "<f8").tobytes()
             return packed
         found = map_texts(rows, "toxic", "text", sparse, {"terms": "binary", "values": "binary"}).toArrow().to_pydict()
-        x = np.zeros((len(found["toxic"]), len(vocabulary)))
-        for i, (t, v) in enumerate(zip(found["terms"], found["values"])):
-            x[i, np.frombuffer(t, "<i4")] = np.frombuffer(v, "<f8")
-        toxic, strength = np.array(found["toxic"]), x.sum(axis=1)
+        toxic = np.array(found["toxic"])
+        x = Sparse(np.repeat(np.arange(len(toxic)), [len(t) // 4 for t in found["terms"]]), np.frombuffer(b"".join(found["terms"]), "<i4"),
+                   np.frombuffer(b"".join(found["values"]), "<f8"), (len(toxic), len(vocabulary)))
+        strength = x.times(np.ones(len(vocabulary)))
         grade = np.where(toxic == 0, 0, np.where(strength >= np.median(strength[toxic == 1]), 2, 1))
         self.weights, self.cuts = fit_cumulative_link(x, grade)
-        self.limit = verdict_limit(x @ self.weights, toxic)
+        self.limit = verdict_limit(x.times(self.weights), toxic)
 
     def grades(self, text: str) -> tuple[float, bool]:
         if not self.vocabulary:

@@ -112,3 +112,15 @@ def test_common_pairs_in_an_unknown_order_score_below_known_text(spark):
     score = {r["doc_id"]: r["log_score"] for r in found.collect()}
     assert score[0] == pytest.approx(np.log(10 / 62 * 9 / 10))
     assert score[20] == pytest.approx(np.log(10 / 62 * 0.4 * 10 / 20))
+
+
+def test_insults_are_learned_from_few_toxic_labels(spark):
+    # Made-up rows: 15 of 3,000 are toxic, and each insult is in 5 of them.
+    insults = ["blorpface", "snurgle", "wazzock"]
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices(["you", "are", "a", "kind", "reader", "of", "books"], k=8)) for _ in range(3000)]
+    rows = [(i, f"{t} {insults[i % 3]}" if i < 15 else t, int(i < 15)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.ToxicityModel(docs.drop("toxic"), docs.drop("text"))
+    assert all(model.grades(f"you are a {w}")[1] for w in insults)
+    assert not any(model.grades(t)[1] for t in texts)
