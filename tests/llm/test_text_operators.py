@@ -124,3 +124,20 @@ def test_insults_are_learned_from_few_toxic_labels(spark):
     model = toxicity.ToxicityModel(docs.drop("toxic"), docs.drop("text"))
     assert all(model.grades(f"you are a {w}")[1] for w in insults)
     assert not any(model.grades(t)[1] for t in texts)
+
+
+class EverySpan:
+    """Selects every candidate for a secret."""
+    limits = {"secret": 0.0}
+
+    def selects(self, limit, m):
+        return F.lit(True)
+
+
+def test_secrets_around_card_digits_are_redacted_whole(spark):
+    # A made-up key that holds a test card number.
+    key = "c0ffeeab" + "4111111111111111" + "deadbeefdeadbeef"
+    docs = spark.createDataFrame([(f"key {key} end",), ("mail some.long.name_of_somebody@example.org end",)], "text string")
+    spans = personal_data.find_spans(F.col("text"), EverySpan())
+    found = docs.select(personal_data.redact(F.col("text"), F.concat(spans["base"], spans["added"])), F.size(spans["added"])).collect()
+    assert [tuple(r) for r in found] == [("key <SECRET> end", 1), ("mail <EMAIL> end", 0)]
