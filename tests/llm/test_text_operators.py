@@ -141,3 +141,14 @@ def test_secrets_around_card_digits_are_redacted_whole(spark):
     spans = personal_data.find_spans(F.col("text"), EverySpan())
     found = docs.select(personal_data.redact(F.col("text"), F.concat(spans["base"], spans["added"])), F.size(spans["added"])).collect()
     assert [tuple(r) for r in found] == [("key <SECRET> end", 1), ("mail <EMAIL> end", 0)]
+
+
+def test_short_passwords_are_redacted(spark):
+    # Made-up passwords and settings.
+    draw = random.Random(5)
+    signs = "abcdefghkmnpqrstXYZ23456789!$%#?"
+    texts = [f'password = "{"".join(draw.choices(signs, k=9))}7!" and colour = "{"".join(draw.choices("aeioulnrst", k=7))}"' for _ in range(300)]
+    texts += ['password = "Tr0ub4dor!3" and colour = "yellow"', '{"password": "Tr0ub4dor!3", "colour": "yellow"}']
+    found = personal_data.redact_documents(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert not any("Tr0ub4dor" in r["text"] for r in found)
+    assert all("colour" in r["text"] for r in found) and all("yellow" in r["text"] for r in found[-2:])
