@@ -4,7 +4,7 @@ A table hashes a vector by a few Gaussian projections, shifted and cut into cell
 A query looks into its own bucket and into perturbed ones, in the order of how likely they are to
 hold neighbours: the nearer the query lies to the cells' borders that separate it from a bucket,
 the earlier the bucket comes. Rows found in the buckets of all tables are merged and ranked by
-their exact inner products.
+their exact inner products. Queries whose buckets hold too few rows are compared with all rows.
 
 Largest inner products are made nearest distances by one more component: rows are scaled by the
 longest norm and completed to length one, queries are scaled to length one and get a zero.
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .texts import read_table
 
 TABLES, HASHES, WIDTH, PROBES = 4, 3, 1.0, 48
@@ -83,24 +84,9 @@ def hashed(vectors: DataFrame, longest: float, queries: bool, seed: int) -> Data
     return vectors.mapInArrow(run, "dim int, table int, bucket long, id long, v array<double>")
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-            seed: int = 11) -> DataFrame:
-    """(query_id, rank, id, score): for every row where the column ``is_query`` holds, its ``k``
-    nearest other rows found, by the inner product in double precision; ties go to the smaller id.
-
-    Vectors that are null, empty or zero, or hold a null or non-finite component, take no part,
-    nor do rows without an id. Of rows that share an id, the one whose vector sorts first counts.
-    Vectors of different lengths are never compared."""
-    v = F.col(vector_col)
-    usable = F.forall(v, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists(v, lambda x: x != 0)
-    rows = (vectors.where(F.col(id_col).isNotNull() & usable)
-            .groupBy(F.col(id_col).cast("long").alias("id")).agg(F.min(v.cast("array<double>")).alias("v")))
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    longest = rows.agg(F.max(norm)).first()[0] or 1.0
+def compare(stored: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """(query_id, id, score): for every query, the ``k`` best other rows of each block in its buckets."""
     key = ["dim", "table", "bucket"]
-    stored = hashed(rows, longest, False, seed)
-    asked = hashed(rows.where(is_query(F.col("id"))), longest, True, seed)
-
     sizes = (stored.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("row_blocks"))
              .join(asked.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("query_blocks")), key))
     own = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
@@ -131,11 +117,41 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
         return pa.table({"query_id": pa.array(parts[0], pa.int64()), "id": pa.array(parts[1], pa.int64()),
                          "score": pa.array(parts[2], pa.float64())})
     block = [*key, "r", "q"]
-    found = stored.groupBy(block).cogroup(asked.groupBy(block)).applyInArrow(best, "query_id long, id long, score double")
-    # a pair that several tables found has the same score each time, so it takes one dense rank
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id"))
-    return (found.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
-            .select("query_id", "rank", F.col("id").alias(id_col), "score"))
+    return stored.groupBy(block).cogroup(asked.groupBy(block)).applyInArrow(best, "query_id long, id long, score double")
+
+
+def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
+            seed: int = 11) -> DataFrame:
+    """(query_id, rank, id, score): for every row where the column ``is_query`` holds, its ``k``
+    nearest other rows found, or all if there are fewer, by the inner product in double precision;
+    ties go to the smaller id.
+
+    Vectors that are null, empty or zero, or hold a null or non-finite component, take no part,
+    nor do rows without an id. Of rows that share an id, the one whose vector sorts first counts.
+    Vectors of different lengths are never compared."""
+    v = F.col(vector_col)
+    usable = F.forall(v, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists(v, lambda x: x != 0)
+    rows = (vectors.where(F.col(id_col).isNotNull() & usable)
+            .groupBy(F.col(id_col).cast("long").alias("id")).agg(F.min(v.cast("array<double>")).alias("v")))
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
+    longest = rows.agg(F.max(norm)).first()[0] or 1.0
+    queries = rows.where(is_query(F.col("id")))
+
+    def ranked(found: DataFrame) -> DataFrame:
+        # a pair that several tables found has the same score each time, so it takes one dense rank
+        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
+
+    def in_one_bucket(vectors: DataFrame) -> DataFrame:
+        return vectors.select(F.size("v").alias("dim"), F.lit(0).alias("table"), F.lit(0).cast("long").alias("bucket"),
+                              F.col("id").alias("id"), F.col("v").alias("v"))
+
+    found = cut_lineage(ranked(compare(hashed(rows, longest, False, seed), hashed(queries, longest, True, seed), k)))
+    enough = found.groupBy("query_id").count().where(F.col("count") >= k)
+    short = cut_lineage(queries.join(enough, F.col("id") == F.col("query_id"), "left_anti"))
+    if not short.isEmpty():
+        found = ranked(found.drop("rank").unionByName(compare(in_one_bucket(rows), in_one_bucket(short), k)))
+    return found.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

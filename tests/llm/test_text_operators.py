@@ -152,3 +152,14 @@ def test_short_passwords_are_redacted(spark):
     found = personal_data.redact_documents(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert not any("Tr0ub4dor" in r["text"] for r in found)
     assert all("colour" in r["text"] for r in found) and all("yellow" in r["text"] for r in found[-2:])
+
+
+@pytest.mark.parametrize("n, longest", [(15, 1), (1500, 100)])
+def test_every_query_gets_k_neighbours_or_all(spark, n, longest):
+    v = np.random.default_rng(6).standard_normal((n, 64))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    v[1] *= longest
+    docs = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = nearest.nearest(docs, lambda i: i % 5 == 0).groupBy("query_id").agg(F.count_distinct("vec_id"), F.max("rank")).collect()
+    most = min(20, n - 1)
+    assert sorted(tuple(r) for r in found) == [(i, most, most) for i in range(0, n, 5)]
