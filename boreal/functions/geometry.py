@@ -201,14 +201,19 @@ def n_rings(geom) -> Column:
     return F.size(F.flatten(_text(geom)["coords"]))
 
 
-def encode_wkt(geom, digits: int = 2) -> Column:
-    """Canonical WKT text: upper-case type, one space after it, positions as ``x y`` with a
-    fixed number of decimals, ``, `` between positions. Null for unusable geometry."""
+def encode_wkt(geom, digits: int | None = None) -> Column:
+    """Canonical WKT text: upper-case type, one space after it, positions as ``x y``, ``, `` between
+    positions. Numbers keep their full precision, or get a fixed number of decimals. Null for
+    unusable geometry."""
     g = _text(geom)
-    fmt = f"%.{digits}f %.{digits}f"
+
+    def position(v):
+        if digits is None:
+            return F.concat_ws(" ", v[0].cast("string"), v[1].cast("string"))
+        return F.format_string(f"%.{digits}f %.{digits}f", v[0], v[1])
 
     def ring(r):
-        return F.concat(F.lit("("), F.array_join(F.transform(r, lambda v: F.format_string(fmt, v[0], v[1])), ", "), F.lit(")"))
+        return F.concat(F.lit("("), F.array_join(F.transform(r, position), ", "), F.lit(")"))
 
     def polygon(p):
         return F.concat(F.lit("("), F.array_join(F.transform(p, ring), ", "), F.lit(")"))

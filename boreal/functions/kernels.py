@@ -7,8 +7,7 @@ brought the two coordinate arrays together:
 * ``meets``: the shapes share at least one point (touching counts);
 * ``measure``: area of the intersection of two polygons, or length of a line inside a
   closed polygon;
-* ``distance``: least Euclidean distance (0 when they meet);
-* ``covered_area``: area of a polygon that lies inside the union of several others.
+* ``distance``: least Euclidean distance (0 when they meet).
 
 Areas use Green's theorem over the boundary pieces of the result: every edge is split where
 it meets the other shapes, and a piece belongs to the result boundary when the result lies on
@@ -457,16 +456,6 @@ def shapes_from_arrow(coords: pa.Array, polygonal) -> list:
     return out
 
 
-def shape_lists_from_arrow(lists: pa.Array, polygonal: bool) -> list:
-    """For a list<coordinates> column: a list of Shapes per row."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    o = _offsets(lists)
-    flat = shapes_from_arrow(lists.values, polygonal)
-    nulls = lists.is_null().to_numpy(zero_copy_only=False)
-    return [[] if nulls[i] else flat[o[i]:o[i + 1]] for i in range(len(lists))]
-
-
 def _cached_shapes(batch, coords_col, poly_col, key_col, cache):
     """Shapes for one side of a pair batch; shapes of a repeated key are built once."""
     polys = batch.column(poly_col).to_numpy(zero_copy_only=False)
@@ -521,18 +510,3 @@ def pair_batches(batches, mode, left, right, right_key, keep_only):
                 mask = met
             out = out.filter(pa.array(mask))
         yield out
-
-
-def covered_batches(batches, coords_col, zones_col):
-    """mapInArrow body: ``_covered`` = area of each polygon inside the union of its zones,
-    and ``_area`` = its own area (both in square metres)."""
-    for batch in batches:
-        fs = shapes_from_arrow(batch.column(coords_col), True)
-        zs = shape_lists_from_arrow(batch.column(zones_col), True)
-        cov = np.zeros(batch.num_rows)
-        for i, (f, z) in enumerate(zip(fs, zs)):
-            if f is not None:
-                cov[i] = _covered_area(f, z)
-        names = [f for f in batch.schema.names if f not in (coords_col, zones_col)]
-        cols = [batch.column(f) for f in names]
-        yield pa.RecordBatch.from_arrays(cols + [pa.array(cov)], names=names + ["_covered"])

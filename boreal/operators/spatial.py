@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import kernels
+from ..functions import kernels, overlay
 
 cloudpickle.register_pickle_by_value(kernels)
+cloudpickle.register_pickle_by_value(overlay)
 
 DEFAULT_CELL = 5000.0  # metres
 BROADCAST_MAX_ROWS = 200_000
@@ -79,6 +80,15 @@ def spatial_pairs(left: DataFrame, right: DataFrame, *, left_geom: str = "geom",
     do not meet), which left joins use.
     """
     pad = float(within or 0.0)
+    pairs = candidate_pairs(left, right, left_geom, right_geom, right_key, right_small, cell, pad)
+    keep = None if keep_all else pad if mode == "distance" else True
+    return tested(pairs, right_key, mode, keep)
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, left_geom: str, right_geom: str, right_key: str,
+                    right_small: bool = False, cell: float = DEFAULT_CELL, pad: float = 0.0) -> DataFrame:
+    """Pairs whose bounding boxes come within ``pad``, in the form that exact tests take: both sides'
+    columns, their coordinates (``_lc``, ``_rc``) and whether they are polygons (``_lp``, ``_rp``)."""
     lcols = [c for c in left.columns if c != left_geom]
     rcols = [c for c in right.columns if c != right_geom]
     l = _prep(left.where(F.col(left_geom)["coords"].isNotNull()), left_geom, "_l", pad)
@@ -111,26 +121,44 @@ def spatial_pairs(left: DataFrame, right: DataFrame, *, left_geom: str = "geom",
         j = j.select(*lcols, left_geom, "_rk").repartition(
             pair_partitions(left.sparkSession), F.col(lcols[0]), F.col("_rk"))
         j = j.join(F.broadcast(right.select(F.col(right_key).alias("_rk"), *rcols, right_geom)), "_rk")
-    pairs = j.select(
-        *lcols, *rcols,
+    return with_shapes(j, lcols + rcols, left_geom, right_geom)
+
+
+def with_shapes(pairs: DataFrame, columns: list[str], left_geom: str, right_geom: str) -> DataFrame:
+    return pairs.select(
+        *columns,
         F.col(left_geom)["coords"].alias("_lc"),
         F.col(left_geom)["kind"].isin("POLYGON", "MULTIPOLYGON").alias("_lp"),
         F.col(right_geom)["coords"].alias("_rc"),
         F.col(right_geom)["kind"].isin("POLYGON", "MULTIPOLYGON").alias("_rp"),
     )
-    out_schema = T.StructType(
-        [f for f in pairs.schema.fields if f.name not in ("_lc", "_lp", "_rc", "_rp")]
-        + [T.StructField("_meets", T.BooleanType()), T.StructField("_measure", T.DoubleType())])
-    if keep_all:
-        keep = None
-    elif mode == "distance":
-        keep = pad
-    else:
-        keep = True
-    fn = functools.partial(kernels.pair_batches, mode=mode, left=("_lc", "_lp"),
-                           right=("_rc", "_rp"), right_key=right_key if right_key in rcols else None,
-                           keep_only=keep)
-    return pairs.mapInArrow(fn, out_schema)
+
+
+def _exact(pairs: DataFrame, run, fields: list[T.StructField]) -> DataFrame:
+    kept = [f for f in pairs.schema.fields if f.name not in ("_lc", "_lp", "_rc", "_rp")]
+    return pairs.mapInArrow(run, T.StructType(kept + fields))
+
+
+def tested(pairs: DataFrame, right_key: str | None, mode: str, keep=True) -> DataFrame:
+    """``_meets`` and ``_measure`` of candidate pairs; ``keep`` is what the kernel keeps."""
+    fn = functools.partial(kernels.pair_batches, mode=mode, left=("_lc", "_lp"), right=("_rc", "_rp"),
+                           right_key=right_key if right_key in pairs.columns else None, keep_only=keep)
+    return _exact(pairs, fn, [T.StructField("_meets", T.BooleanType()), T.StructField("_measure", T.DoubleType())])
+
+
+def clipped(pairs: DataFrame, right_key: str | None, out: str = "piece") -> DataFrame:
+    """Candidate pairs that share area, or length for lines, with ``out``: the left shape clipped to
+    the right polygon, as a geometry struct. A shape wholly inside comes back as it was."""
+    coords = pairs.schema["_lc"].dataType
+    found = _exact(pairs.withColumn("_line", ~F.col("_lp")), functools.partial(
+        overlay.clip_batches, left=("_lc", "_lp"), right=("_rc", "_rp"), right_key=right_key), [T.StructField("_clip", coords)])
+    vertices = F.flatten(F.flatten("_clip"))
+    kind = F.concat(F.when(F.size("_clip") > 1, "MULTI").otherwise(""), F.when(F.col("_line"), "LINESTRING").otherwise("POLYGON"))
+    columns = [c for c in found.columns if c not in ("_line", "_clip")]
+    boxed = found.withColumns({"_x": F.transform(vertices, lambda v: v[0]), "_y": F.transform(vertices, lambda v: v[1])})
+    return boxed.select(*columns, F.struct(
+        kind.alias("kind"), F.lit(3005).alias("srid"), F.col("_clip").alias("coords"), F.array_min("_x").alias("xmin"),
+        F.array_min("_y").alias("ymin"), F.array_max("_x").alias("xmax"), F.array_max("_y").alias("ymax")).alias(out))
 
 
 def zone_frame(zones: DataFrame, keep: list[str], prefix: str = "z") -> DataFrame:
@@ -148,14 +176,3 @@ def meets_zone(features: DataFrame, zones: DataFrame, zone_keep: list[str], *, p
     z = zone_frame(zones, zone_keep, prefix)
     return spatial_pairs(features, z, left_geom=geom, right_geom=f"{prefix}geom",
                          right_key=f"{prefix}_id", mode=mode, right_small=small, cell=cell)
-
-
-def covered_area(features: DataFrame, zone_lists: DataFrame, *, key: str, geom: str = "geom",
-                 zones_col: str = "_zones") -> DataFrame:
-    """Area of each feature's polygon inside the union of the polygons in ``zones_col``
-    (a list of coordinate arrays per feature). Adds ``_covered`` in m2."""
-    df = features.select(key, F.col(geom)["coords"].alias("_fc")).join(zone_lists, key)
-    out = T.StructType([f for f in df.schema.fields if f.name not in ("_fc", zones_col)]
-                       + [T.StructField("_covered", T.DoubleType())])
-    fn = functools.partial(kernels.covered_batches, coords_col="_fc", zones_col=zones_col)
-    return df.mapInArrow(fn, out)

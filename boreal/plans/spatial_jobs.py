@@ -11,6 +11,7 @@ from ..functions import geometry as G
 from ..functions import kernels
 from ..functions import rules as R
 from ..operators import spatial as SP
+from ..operators import tiles
 from ..operators.graph import connected_components
 from ..operators.rollup import distinct_sorted_join
 from ..session import cut_lineage
@@ -97,7 +98,7 @@ def fn_overlap_measures(spark: SparkSession, base: str) -> DataFrame:
 
 def fn_overlap_tags(spark: SparkSession, base: str) -> DataFrame:
     """Each harvest-to-nation overlap with the full, sorted nation list of its label."""
-    p = _nation_pairs(spark, base).select("feature_id", "map_label", F.col("n_fn_area").alias("fn_area")).persist()
+    p = cut_lineage(_nation_pairs(spark, base).select("feature_id", "map_label", F.col("n_fn_area").alias("fn_area")))
     lists = p.where(F.col("map_label").isNotNull()).groupBy("map_label").agg(
         distinct_sorted_join(F.col("fn_area"), R.FN_SEP).alias("FN_LIST"))
     return p.join(lists, "map_label", "left").select(
@@ -105,28 +106,16 @@ def fn_overlap_tags(spark: SparkSession, base: str) -> DataFrame:
         F.col("fn_area").alias("FN_AREA"), "FN_LIST")
 
 
-def _covered(features: DataFrame, zones: DataFrame, key: str, small: bool) -> DataFrame:
-    """(key, _covered m2): area of each feature inside the union of the zones it meets."""
-    z = SP.zone_frame(zones, [], "c")
-    pairs = SP.spatial_pairs(features.select(key, "geom"), z, right_geom="cgeom", right_key="c_id",
-                             right_small=small).select(key, "c_id")
-    coords = z.select("c_id", F.col("cgeom.coords").alias("c_coords"))
-    if small:
-        coords = F.broadcast(coords)
-    # a feature's list holds only the zones it meets: bounded by the zone layer, not the data
-    lists = pairs.join(coords, "c_id").groupBy(key).agg(F.collect_list("c_coords").alias("_zones"))
-    return SP.covered_area(features.select(key, "geom"), lists, key=key)
-
-
 def lu_area_in_aoi(spark: SparkSession, base: str, organization: str = R.DEFAULT_ORGANIZATION) -> DataFrame:
     """Area of each landscape unit inside the union of the organization's consultation
     areas (overlaps counted once)."""
     inputs = ReportInputs(spark, base)
     units = inputs.zones.units.select(F.col("zone_id").alias("unit_id"), "unit_name", "geom")
-    cov = _covered(units, inputs.zones.aoi_of(organization), "unit_id", inputs.small("consultation_areas"))
+    cov = tiles.covered_land(units.select(F.col("unit_id").alias("key"), "geom"),
+                             inputs.zones.aoi_of(organization).select(F.col("zone_id").alias("key"), "geom")).withColumnRenamed("key", "unit_id")
     out = units.join(cov, "unit_id").select(
         F.col("unit_id").alias("UNIT_ID"), F.col("unit_name").alias("LANDSCAPE_UNIT_NAME"),
-        (G.area_m2("geom") / 10000.0).alias("UNIT_HA"), (F.col("_covered") / 10000.0).alias("IN_AOI_HA"))
+        (G.area_m2("geom") / 10000.0).alias("UNIT_HA"), (F.col("covered") / 10000.0).alias("IN_AOI_HA"))
     return out.where(F.col("IN_AOI_HA") > EPS / 10000.0)
 
 
@@ -152,9 +141,11 @@ def harvest_iha_area_share(spark: SparkSession, base: str, organization: str = R
     inputs = ReportInputs(spark, base)
     feats = _harvest(spark, base, active_only=True).select("feature_id", "geom").dropDuplicates(["feature_id"])
     feats = _in_aoi(inputs, feats, organization).withColumn("area", G.area_m2("geom")).where(F.col("area") > 0)
-    cov = _covered(feats, inputs.zones.iha(), "feature_id", inputs.small("harvest_areas"))
+    feats = cut_lineage(feats)
+    cov = tiles.covered_land(feats.select(F.col("feature_id").alias("key"), "geom"),
+                             inputs.zones.iha().select(F.col("zone_id").alias("key"), "geom")).withColumnRenamed("key", "feature_id")
     out = feats.join(cov, "feature_id", "left").select(
-        "feature_id", "area", F.coalesce(F.col("_covered"), F.lit(0.0)).alias("cov"))
+        "feature_id", "area", F.coalesce(F.col("covered"), F.lit(0.0)).alias("cov"))
     share = F.least(F.lit(1.0), F.col("cov") / F.col("area"))
     return out.select(F.col("feature_id").alias("FEATURE_ID"), (F.col("cov") / 10000.0).alias("IN_IHA_HA"),
                       share.alias("SHARE"))
@@ -164,19 +155,22 @@ def aoi_feature_counts_by_org(spark: SparkSession, base: str) -> DataFrame:
     """Per organization and authorization table: features meeting its consultation areas,
     how many are active, and their distinct labels (no date filter)."""
     inputs = ReportInputs(spark, base)
+    is_active = F.coalesce(F.col("life_cycle_status_code") == R.ACTIVE, F.lit(False))
     out = []
     for name in SPATIAL_AUTH_TABLES:
         df = usable(read_spatial(spark, base, name))
-        label = (R.road_label("forest_file_id", "road_section_id") if name == "road_lines" else F.col("map_label"))
-        df = df.select("feature_id", label.alias("label"), "life_cycle_status_code", "geom") \
-            if "life_cycle_status_code" in df.columns else \
-            df.select("feature_id", label.alias("label"), F.lit(None).cast("string").alias("life_cycle_status_code"), "geom")
+        if name == "road_lines":  # a line is active if a section with its label is
+            sections = inputs.table("road_sections").where(is_active).select(F.col("map_label").alias("label"), F.lit(True).alias("active")).distinct()
+            df = df.withColumn("label", R.road_label("forest_file_id", "road_section_id")).join(sections, "label", "left")
+        else:
+            df = df.withColumns({"label": F.col("map_label"), "active": is_active})
+        df = df.select("feature_id", "label", "active", "geom")
         pairs = SP.meets_zone(df, inputs.zones.aoi, ["organization"], prefix="a",
                               small=inputs.small("consultation_areas"))
         out.append(pairs.where(F.col("a_organization").isNotNull()).groupBy(
             F.col("a_organization").alias("ORGANIZATION"), F.lit(name).alias("TABLE_NAME")).agg(
             F.count_distinct("feature_id").alias("FEATURES"),
-            F.count_distinct(F.when(F.col("life_cycle_status_code") == R.ACTIVE, F.col("feature_id"))).alias("ACTIVE_FEATURES"),
+            F.count_distinct(F.when(F.col("active"), F.col("feature_id"))).alias("ACTIVE_FEATURES"),
             F.count_distinct("label").alias("LABELS")))
     return reduce(DataFrame.unionByName, out)
 
@@ -271,8 +265,8 @@ def road_network_components(spark: SparkSession, base: str, organization: str =
     lines = cut_lineage(usable(read_spatial(spark, base, "road_lines")).select(
         F.col("feature_id").alias("node"), "geom").dropDuplicates(["node"]))
     other = lines.select(F.col("node").alias("o_id"), F.col("geom").alias("ogeom"))
-    edges = SP.spatial_pairs(lines, other, right_geom="ogeom", right_key="o_id", right_small=False).where(
-        F.col("node") < F.col("o_id")).select(F.col("node").alias("src"), F.col("o_id").alias("dst"))
+    pairs = tiles.growing_pairs(lines, other, "node", "o_id", "geom", "ogeom").where(F.col("node") < F.col("o_id"))
+    edges = SP.tested(pairs, "o_id", "meets").select(F.col("node").alias("src"), F.col("o_id").alias("dst"))
     comp = connected_components(lines.select("node"), edges)
     in_aoi = SP.meets_zone(lines.withColumnRenamed("node", "feature_id"), inputs.zones.aoi_of(organization), [],
                            prefix="a", small=inputs.small("consultation_areas")).select(
