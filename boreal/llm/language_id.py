@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import Memo, map_texts, read_table
+from .texts import Memo, in_share, map_texts, read_table
 
 ORDER = 4
 ROWS_PER_LANGUAGE = 500
@@ -94,7 +94,7 @@ def training_rows(docs: DataFrame, rows_per_language: int) -> DataFrame:
     if not counts:
         return docs
     share = F.create_map([F.lit(x) for lang, n in counts.items() for x in (lang, rows_per_language / n)])
-    return docs.where(F.pmod(F.xxhash64("id", F.lit("train")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    return docs.where(in_share(F.xxhash64("id", F.lit("train")), share[F.col("lang")]))
 
 
 def predict_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",

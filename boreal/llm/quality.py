@@ -133,7 +133,7 @@ class References:
 
 def least_of(divergences: list[Column]) -> Column:
     """The smallest Jensen-Shannon distance, from 0 to 1."""
-    return F.sqrt(F.greatest(F.lit(0.0), F.least(*divergences, F.lit(1.0))))
+    return F.sqrt(F.greatest(F.lit(0.0), F.least(*divergences, F.lit(1.0), F.lit(1.0))))
 
 
 def measure_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", into: str = "quality") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
@@ -17,6 +17,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def in_share(hashed: Column, share: Column | float) -> Column:
+    """Whether a 64-bit hash falls within a share of all hashes, however small the share is."""
+    return hashed / F.lit(2.0 ** 64) + 0.5 < share
+
+
 def unused_name(df: DataFrame, base: str) -> str:
     """A column name that ``df`` does not have, ignoring case as Spark does."""
     taken = {c.lower() for c in df.columns}

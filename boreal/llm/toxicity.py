@@ -17,7 +17,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import map_texts, read_table
+from boreal.session import cut_lineage
+
+from .texts import in_share, map_texts, read_table
 
 WORD = regex.compile(r"\w+")
 STEM = 5
@@ -130,8 +132,11 @@ class ToxicityModel:
                  max_labelled: int = MAX_LABELLED):
         known = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")).dropna().distinct()
         share = min(1.0, max_labelled / max(1, known.count()))
-        known = known.where(F.pmod(F.xxhash64("id", F.lit("train")), F.lit(1_000_000)) < int(share * 1_000_000))
-        rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, "id").select("toxic", "text")
+        known = cut_lineage(known.where(in_share(F.xxhash64("id", F.lit("train")), share)))
+        if known.count() <= 2 * max_labelled:  # then the texts need not be shuffled to meet their labels
+            known = F.broadcast(known)
+        rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, "id")
+        rows = cut_lineage(rows.dropDuplicates().select("toxic", "text"))
         vocabulary = {t: i for i, t in enumerate(select_terms(rows))}
         self.vocabulary, self.weights = vocabulary, np.zeros(len(vocabulary))
         self.cuts, self.limit = np.full(GRADES - 1, np.inf), np.inf

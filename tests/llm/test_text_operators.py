@@ -9,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from boreal.llm import (byte_bpe, language_id, language_model, nearest, packing, personal_data, piece_counts, quality, simhash,
-                        toxicity)
+                        texts, toxicity)
 
 ODD = [None, "", " \n\t", "a", "é😀 x", "word " * 3000, "9" * 5000, "same text here now", "same text here now"]
 
@@ -163,3 +163,36 @@ def test_every_query_gets_k_neighbours_or_all(spark, n, longest):
     found = nearest.nearest(docs, lambda i: i % 5 == 0).groupBy("query_id").agg(F.count_distinct("vec_id"), F.max("rank")).collect()
     most = min(20, n - 1)
     assert sorted(tuple(r) for r in found) == [(i, most, most) for i in range(0, n, 5)]
+
+
+def test_small_shares_still_choose_rows(spark):
+    hashes = spark.range(200_000).select(F.xxhash64("id").alias("h"))
+    assert 60 < hashes.where(texts.in_share(F.col("h"), 5e-4)).count() < 140
+    # 20,000 of 50 billion: one hash in 2.5 million
+    limit = int(2 ** 64 * 4e-7) - 2 ** 63
+    edge = spark.createDataFrame([(-2 ** 63,), (limit - 10 ** 9,), (limit + 10 ** 9,), (2 ** 63 - 1,)], "h long")
+    assert [r[0] for r in edge.select(texts.in_share(F.col("h"), 4e-7)).collect()] == [True, True, False, False]
+
+
+def test_empty_tables_give_empty_results(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    results = [quality.measure_quality(docs), personal_data.redact_documents(docs), simhash.near_duplicate_groups(docs),
+               toxicity.grade_toxicity(docs, toxicity.ToxicityModel(docs, labels)), packing.pack_documents(docs, read("word_bpe_49k.json")),
+               language_model.score_corpus(docs), nearest.nearest(vectors, lambda i: i % 20 == 0),
+               language_id.predict_languages(docs, docs.withColumnRenamed("doc_id", "id"))]
+    assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_quality_without_languages_follows_the_base_rules(spark):
+    docs = spark.createDataFrame([(1, "many different words stand in this line so that it is long enough", None), (2, "short", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r["doc_id"]: r["quality"]["kept"] for r in quality.measure_quality(docs).collect()} == {1: True, 2: False}
+
+
+def test_texts_with_thousands_of_spans_are_redacted(spark):
+    # Made-up addresses.
+    text = " ".join(f"user{i}@example.org and" for i in range(8000))
+    docs = spark.createDataFrame([(text,)], "text string")
+    assert personal_data.redact_documents(docs).first()[0] == " ".join(["<EMAIL> and"] * 8000)
