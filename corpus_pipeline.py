@@ -36,7 +36,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     a, b = unused_name(docs, "key_id"), unused_name(docs, "key_text")
     keyed = docs.withColumns({a: F.coalesce(F.col("doc_id").cast("string"), F.lit("")), b: F.xxhash64("text")})
     groups = simhash.near_duplicate_groups(
-        keyed.select(F.struct("doc_id", F.col(a).alias("a"), F.col(b).alias("b")).alias("key"), "text"), id_col="key")
+        keyed.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(a).alias("a"), F.col(b).alias("b")).alias("key"), "text"),
+        id_col="key")
     kept = groups.where("key <=> component_id").select(F.col("key.a").alias(a), F.col("key.b").alias(b)).distinct()
     return keyed.join(kept, [a, b], "left_semi").dropDuplicates([a, b]).select(*docs.columns)
 
