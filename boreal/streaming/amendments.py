@@ -1,28 +1,17 @@
 """Streaming jobs over the amendment history.
 
-Amendment rows may arrive in any order and arbitrarily late (back-dated rows are common), so
-no watermark bounds the state: each job keeps the smallest state its answer needs and merges
-every micro-batch into it exactly once (see ``VersionedState``).
+Amendment rows may arrive in any order and arbitrarily late (back-dated rows are common), so no
+watermark bounds them: each micro-batch leaves its partial aggregate, and the result adds these up.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import rules as R
-from ..session import checkpoint_dir
 from ..sources.tables import SCHEMAS
-from .state import VersionedState, run_to_end, stream_table
-
-
-def _work_root(spark: SparkSession, job: str, root: str | None) -> str:
-    return (root or checkpoint_dir(spark).rstrip("/") + "/streams").rstrip("/") + f"/{job}"
-
-
-DAILY_ROWS = T.StructType([T.StructField("DAY", T.DateType()), T.StructField("AMENDMENTS", T.LongType())])
-DAILY_FILES = T.StructType([T.StructField("DAY", T.DateType()), T.StructField("forest_file_id", T.StringType())])
+from .progress import BatchParts, run_to_end, stream_table, work_folder
 
 
 def amendment_stream_daily_counts(spark: SparkSession, base: str, root: str | None = None,
@@ -30,93 +19,60 @@ def amendment_stream_daily_counts(spark: SparkSession, base: str, root: str | No
     """Amendments per calendar day of their date, from a stream: rows (repeats included) and
     distinct files per day. Late and back-dated rows update their own day; a restarted
     stream neither loses nor double-counts rows."""
-    work = _work_root(spark, "amendment_daily_counts", root)
-    rows = VersionedState(spark, f"{work}/rows", DAILY_ROWS)
-    files = VersionedState(spark, f"{work}/files", DAILY_FILES)
+    work = work_folder(spark, "amendment_daily_counts", base, root)
+    days = BatchParts(spark, f"{work}/days", "DAY date, forest_file_id string, n long")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.where(F.col("amend_status_date").isNotNull()).select(
-            F.to_date("amend_status_date").alias("DAY"), "forest_file_id")
-        counts = b.groupBy("DAY").agg(F.count(F.lit(1)).alias("AMENDMENTS"))
-        pairs = b.distinct()
-        files.apply(batch_id, lambda s: s.unionByName(pairs).distinct())
-        rows.apply(batch_id, lambda s: s.unionByName(counts).groupBy("DAY").agg(
-            F.sum("AMENDMENTS").alias("AMENDMENTS")))
+        days.put(batch_id, batch.where(F.col("amend_status_date").isNotNull()).groupBy(
+            F.to_date("amend_status_date").alias("DAY"), "forest_file_id").agg(F.count(F.lit(1)).alias("n")))
 
-    src = stream_table(spark, base, "harvest_amend", SCHEMAS["harvest_amend"], files_per_batch)
-    run_to_end(src, f"{work}/_checkpoint", handle)
-    per_day = files.current().groupBy("DAY").agg(F.count(F.lit(1)).alias("FILES"))
-    return rows.current().join(per_day, "DAY", "left").select(
-        "DAY", F.col("AMENDMENTS").cast("long"), F.coalesce(F.col("FILES"), F.lit(0)).cast("long").alias("FILES"))
-
-
-FIRST_IN_YEAR = T.StructType([
-    T.StructField("FOREST_FILE_ID", T.StringType()), T.StructField("CUTTING_PERMIT_ID", T.StringType()),
-    T.StructField("REPORTING_YEAR", T.IntegerType()), T.StructField("FIRST_AMEND", T.TimestampNTZType()),
-    T.StructField("N_ROWS", T.LongType())])
+    run_to_end(stream_table(spark, base, "harvest_amend", SCHEMAS["harvest_amend"], files_per_batch), f"{work}/_checkpoint", handle)
+    return days.read().groupBy("DAY").agg(F.sum("n").alias("AMENDMENTS"), F.count_distinct("forest_file_id").alias("FILES"))
 
 
 def amendment_stream_first_in_year(spark: SparkSession, base: str, root: str | None = None,
                                    files_per_batch: int | None = None) -> DataFrame:
     """Earliest amendment per file, permit and reporting year from a stream, with the rows
     counted, accepting rows however late they arrive. A missing permit is its own group."""
-    work = _work_root(spark, "amendment_first_in_year", root)
-    state = VersionedState(spark, f"{work}/state", FIRST_IN_YEAR)
+    work = work_folder(spark, "amendment_first_in_year", base, root)
     keys = ["FOREST_FILE_ID", "CUTTING_PERMIT_ID", "REPORTING_YEAR"]
+    firsts = BatchParts(spark, f"{work}/firsts", "FOREST_FILE_ID string, CUTTING_PERMIT_ID string, REPORTING_YEAR int, "
+                                                 "FIRST_AMEND timestamp_ntz, N_ROWS long")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("REPORTING_YEAR", R.reporting_year_of("amend_status_date")).where(
-            F.col("REPORTING_YEAR").isNotNull())
-        part = b.groupBy(F.col("forest_file_id").alias("FOREST_FILE_ID"),
-                         F.col("cutting_permit_id").alias("CUTTING_PERMIT_ID"), "REPORTING_YEAR").agg(
-            F.min("amend_status_date").alias("FIRST_AMEND"), F.count(F.lit(1)).alias("N_ROWS"))
-        # null permits group together: grouping treats null keys as one value
-        state.apply(batch_id, lambda s: s.unionByName(part).groupBy(*keys).agg(
-            F.min("FIRST_AMEND").alias("FIRST_AMEND"), F.sum("N_ROWS").cast("long").alias("N_ROWS")))
-
-    src = stream_table(spark, base, "harvest_amend", SCHEMAS["harvest_amend"], files_per_batch)
-    run_to_end(src, f"{work}/_checkpoint", handle)
-    return state.current()
-
+        dated = batch.toDF(*keys[:2], "day").withColumn("REPORTING_YEAR", R.reporting_year_of("day"))
+        firsts.put(batch_id, dated.where(F.col("REPORTING_YEAR").isNotNull()).groupBy(*keys).agg(
+            F.min("day").alias("FIRST_AMEND"), F.count(F.lit(1)).alias("N_ROWS")))
 
-HOT = T.StructType([T.StructField("FOREST_FILE_ID", T.StringType()), T.StructField("EST_ROWS", T.LongType())])
-TOTAL = T.StructType([T.StructField("n", T.LongType())])
+    run_to_end(stream_table(spark, base, "harvest_amend", SCHEMAS["harvest_amend"], files_per_batch), f"{work}/_checkpoint", handle)
+    return firsts.read().groupBy(*keys).agg(F.min("FIRST_AMEND").alias("FIRST_AMEND"), F.sum("N_ROWS").alias("N_ROWS"))
 
 
 def approx_hot_files(spark: SparkSession, base: str, share: float = 0.01, slack: float = 0.005,
                      root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Files carrying at least ``share`` of all amendment rows, from a stream, with state of
-    fixed size: a Misra-Gries summary of k counters (Misra and Gries 1982; merged per batch as
-    in Agarwal et al., Mergeable Summaries, 2012).
+    """Files carrying at least ``share`` of all amendment rows, from a stream, with a summary of
+    fixed size: k counters (Misra and Gries 1982; merged per batch as in Agarwal et al., Mergeable
+    Summaries, 2012). Each batch leaves the summary of all rows up to its own.
 
     Estimates undercount by at most n/(k+1). With k chosen so that bound is ``slack``/2, a file
     is reported when its estimate reaches (share - slack/2)·n: every file at or above ``share``
     is reported, none below ``share - slack`` is, and each estimate is within ``slack``·n."""
     k = int(2.0 / slack)
-    work = _work_root(spark, "approx_hot_files", root)
-    summary = VersionedState(spark, f"{work}/summary", HOT)
-    total = VersionedState(spark, f"{work}/total", TOTAL)
+    work = work_folder(spark, "approx_hot_files", base, root)
+    summary = BatchParts(spark, f"{work}/summary", "FOREST_FILE_ID string, EST_ROWS long")
+    totals = BatchParts(spark, f"{work}/totals", "n long")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.col("forest_file_id").alias("FOREST_FILE_ID")).agg(
-            F.count(F.lit(1)).alias("EST_ROWS"))
-
-        def merge(s: DataFrame) -> DataFrame:
-            merged = s.unionByName(counts).groupBy("FOREST_FILE_ID").agg(F.sum("EST_ROWS").alias("EST_ROWS"))
-            # subtract the (k+1)-th largest count and keep what stays positive: at most k files
-            top = merged.orderBy(F.col("EST_ROWS").desc()).limit(k + 1).agg(
-                F.count(F.lit(1)).alias("m"), F.min("EST_ROWS").alias("low")).first()
-            cut = int(top["low"]) if top["m"] > k else 0
-            return (merged.select("FOREST_FILE_ID", (F.col("EST_ROWS") - F.lit(cut)).cast("long").alias("EST_ROWS"))
-                    .where(F.col("EST_ROWS") > 0))
-
-        summary.apply(batch_id, merge)
-        total.apply(batch_id, lambda s: s.unionByName(batch.agg(F.count(F.lit(1)).alias("n")))
-                    .agg(F.sum("n").cast("long").alias("n")))
-
-    src = stream_table(spark, base, "harvest_amend", SCHEMAS["harvest_amend"], files_per_batch)
-    run_to_end(src, f"{work}/_checkpoint", handle)
-    n = total.current().first()
-    n = int(n["n"]) if n is not None and n["n"] is not None else 0
-    return summary.current().where(F.col("EST_ROWS") >= F.lit(n * (share - slack / 2))).select(
-        "FOREST_FILE_ID", "EST_ROWS")
+        counts = batch.groupBy(F.col("forest_file_id").alias("FOREST_FILE_ID")).agg(F.count(F.lit(1)).alias("EST_ROWS"))
+        merged = summary.latest(before=batch_id).drop("batch").unionByName(counts).groupBy("FOREST_FILE_ID").agg(
+            F.sum("EST_ROWS").alias("EST_ROWS"))
+        # subtract the (k+1)-th largest count and keep what stays positive: at most k files
+        top = merged.orderBy(F.col("EST_ROWS").desc()).limit(k + 1).agg(
+            F.count(F.lit(1)).alias("m"), F.min("EST_ROWS").alias("low")).first()
+        cut = int(top["low"]) if top["m"] > k else 0
+        summary.put(batch_id, merged.withColumn("EST_ROWS", F.col("EST_ROWS") - cut).where(F.col("EST_ROWS") > 0))
+        totals.put(batch_id, batch.agg(F.count(F.lit(1)).alias("n")))
+
+    run_to_end(stream_table(spark, base, "harvest_amend", SCHEMAS["harvest_amend"], files_per_batch), f"{work}/_checkpoint", handle)
+    n = totals.read().agg(F.sum("n")).first()[0] or 0
+    return summary.latest().where(F.col("EST_ROWS") >= F.lit(n * (share - slack / 2))).select("FOREST_FILE_ID", "EST_ROWS")

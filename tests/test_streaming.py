@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from boreal.sources.tables import SCHEMAS
 from boreal.streaming import amendments as SA
 from boreal.streaming.harvest import HarvestRegister
-from boreal.streaming.state import VersionedState
+from boreal.streaming.progress import BatchParts
 
 
 def _amend_rows():
@@ -70,16 +70,23 @@ def test_hot_files_guarantee(spark, tables, tmp_path):
         assert abs(est - exact[f]) <= 0.005 * n and est <= n
 
 
-def test_versioned_state_ignores_replays(spark, tmp_path):
-    st = VersionedState(spark, str(tmp_path / "s"), SA.DAILY_ROWS)
-    one = spark.createDataFrame([(dt.date(2024, 1, 1), 2)], SA.DAILY_ROWS)
+def test_replayed_batches_count_once(spark, tmp_path):
+    parts = BatchParts(spark, str(tmp_path / "parts"), "n long")
+    assert parts.read().count() == parts.latest().count() == 0
+    for batch_id, n in ((0, 2), (1, 5), (1, 3), (10, 7)):
+        parts.put(batch_id, spark.createDataFrame([(n,)], "n long"))
+    assert sorted(r["n"] for r in parts.read().collect()) == [2, 3, 7]
+    assert parts.latest().first()["n"] == 7 and parts.latest(before=10).first()["n"] == 3
 
-    def add(s):
-        return s.unionByName(one).groupBy("DAY").agg(F.sum("AMENDMENTS").alias("AMENDMENTS"))
 
-    assert st.apply(0, add) and st.apply(1, add)
-    assert not st.apply(1, add)
-    assert st.current().first()["AMENDMENTS"] == 4
+def test_each_folder_of_tables_has_its_own_progress(spark, tables, tmp_path):
+    other = tmp_path / "other"
+    spark.createDataFrame([("F1", "1", dt.datetime(2024, 5, 1))], SCHEMAS["harvest_amend"]).write.parquet(f"{other}/harvest_amend.parquet")
+    root = str(tmp_path / "work")
+    for job in (SA.amendment_stream_daily_counts, SA.amendment_stream_first_in_year, SA.approx_hot_files):
+        n = job(spark, tables[0], root=root).count()
+        assert job(spark, str(other), root=root).count() == 1
+        assert job(spark, tables[0], root=root).count() == n > 1
 
 
 def test_register_is_independent_of_batching(spark, tmp_path):
@@ -89,13 +96,15 @@ def test_register_is_independent_of_batching(spark, tmp_path):
         [(f"L{i % 9}".split(" ")[0], None, dt.datetime(2021, 1 + i % 12, 1)) for i in range(60)],
         "forest_file_id string, cutting_permit_id string, amend_status_date timestamp_ntz")
     whole = HarvestRegister(spark, str(tmp_path / "whole"))
-    whole.merge(0, auth=auth, amend=amend)
+    whole.merge_authorizations(auth, 0)
+    whole.merge_amendments(amend, 0)
     parts = HarvestRegister(spark, str(tmp_path / "parts"))
     # amendments first (held until their labels arrive), a replayed batch, uneven splits
-    parts.merge(0, amend=amend.where("month(amend_status_date) <= 6"))
-    parts.merge(1, auth=auth.where("feature_id < 10"))
-    parts.merge(1, auth=auth.where("feature_id < 10"))
-    parts.merge(2, auth=auth.where("feature_id >= 10"), amend=amend.where("month(amend_status_date) > 6"))
+    parts.merge_amendments(amend.where("month(amend_status_date) <= 6"), 0)
+    parts.merge_authorizations(auth.where("feature_id < 10"), 1)
+    parts.merge_authorizations(auth.where("feature_id < 10"), 1)
+    parts.merge_authorizations(auth.where("feature_id >= 10"), 2)
+    parts.merge_amendments(amend.where("month(amend_status_date) > 6"), 2)
     assert sorted(map(tuple, parts.register().collect())) == sorted(map(tuple, whole.register().collect()))
     # labels L7 and L8 only have amendments, so they are held aside, not registered
     assert {r[0] for r in whole.register().collect()} == {f"L{i}" for i in range(7)}
