@@ -118,8 +118,9 @@ def assemble(loops: list[np.ndarray]) -> list[list[np.ndarray]]:
     shells = sorted([(a, [r]) for a, r in sized if a > K.AREA_EPS], key=lambda s: s[0])
     for a, hole in sized:
         if a < -K.AREA_EPS:
-            d = hole[1] - hole[0]
-            near = (hole[0] + hole[1]) / 2 + K.PROBE * np.array([-d[1], d[0]]) / np.hypot(*d)
+            k = int(np.argmax(np.abs(np.diff(hole, axis=0)).max(axis=1)))
+            d = hole[k + 1] - hole[k]
+            near = (hole[k] + hole[k + 1]) / 2 + K.PROBE * np.array([-d[1], d[0]]) / np.hypot(*d)
             for _, part in shells:  # the smallest shell around it
                 if _winding(near[None, :], np.hstack([part[0][:-1], part[0][1:]]))[0]:
                     part.append(hole)

@@ -13,6 +13,7 @@ from ..functions import rules as R
 from ..operators import spatial as SP
 from ..operators import tiles
 from ..operators.graph import connected_components
+from ..operators.nearest import nearest_shapes
 from ..operators.rollup import distinct_sorted_join
 from ..session import cut_lineage
 from ..sources.tables import SPATIAL_AUTH_TABLES, read_spatial, usable
@@ -201,46 +202,14 @@ def features_near_iha(spark: SparkSession, base: str, within: float = 500.0) ->
                         F.col("_measure").alias("DISTANCE_M")).dropDuplicates(["FEATURE_ID", "IHA_ID"])
 
 
-def nearest_active_iha(spark: SparkSession, base: str, first_radius: float = 1000.0) -> DataFrame:
+def nearest_active_iha(spark: SparkSession, base: str) -> DataFrame:
     """Nearest active important harvest area (ties to the lowest id) for each active harvest
-    feature meeting none.
-
-    An expanding search: each round joins the unresolved features to the areas within radius
-    r and resolves those whose nearest candidate lies within r (no area outside r can be
-    nearer). r grows fourfold per round until it spans both layers' whole extent, so the result
-    is exact with no cap on candidates.
-    """
-    inputs = ReportInputs(spark, base)
-    iha = inputs.zones.iha()
-    z = SP.zone_frame(iha, [], "h")
-    feats = _harvest(spark, base, active_only=True).select("feature_id", "geom").dropDuplicates(["feature_id"])
-    meeting = SP.spatial_pairs(feats, z, right_geom="hgeom", right_key="h_id",
-                               right_small=inputs.small("harvest_areas")).select("feature_id").distinct()
-    todo = cut_lineage(feats.join(meeting, "feature_id", "left_anti"))
-    ext = todo.select("geom.xmin", "geom.ymin", "geom.xmax", "geom.ymax").unionByName(
-        iha.select("geom.xmin", "geom.ymin", "geom.xmax", "geom.ymax")).agg(
-        F.min("xmin"), F.min("ymin"), F.max("xmax"), F.max("ymax")).first()
-    if ext[0] is None:
-        return spark.createDataFrame([], "FEATURE_ID bigint, NEAREST_IHA_ID bigint, DISTANCE_M double")
-    span = ((ext[2] - ext[0]) ** 2 + (ext[3] - ext[1]) ** 2) ** 0.5
-    found = []
-    r = first_radius
-    while True:
-        last = r >= span
-        pairs = SP.spatial_pairs(todo, z, right_geom="hgeom", right_key="h_id", mode="distance", within=r,
-                                 right_small=inputs.small("harvest_areas"), cell=max(SP.DEFAULT_CELL, r))
-        best = cut_lineage(pairs.groupBy("feature_id").agg(
-            F.min(F.struct(F.col("_measure").alias("d"), F.col("h_id").alias("id"))).alias("b")))
-        found.append(best)
-        if last:
-            break
-        todo = cut_lineage(todo.join(best, "feature_id", "left_anti"))
-        if todo.limit(1).count() == 0:
-            break
-        r *= 4
-    res = reduce(DataFrame.unionByName, found)
-    return res.select(F.col("feature_id").alias("FEATURE_ID"), F.col("b.id").alias("NEAREST_IHA_ID"),
-                      F.col("b.d").alias("DISTANCE_M"))
+    feature meeting none."""
+    feats = cut_lineage(_harvest(spark, base, active_only=True).select("feature_id", "geom").dropDuplicates(["feature_id"]))
+    iha = ReportInputs(spark, base).zones.iha().select(F.col("zone_id").alias("h_id"), F.col("geom").alias("hgeom"))
+    found = nearest_shapes(feats, iha, "feature_id", "h_id", "geom", "hgeom")
+    return found.where(F.col("distance") > 0).select(F.col("feature_id").alias("FEATURE_ID"), F.col("h_id").alias("NEAREST_IHA_ID"),
+                                                     F.col("distance").alias("DISTANCE_M"))
 
 
 def iha_overlap_groups(spark: SparkSession, base: str) -> DataFrame:

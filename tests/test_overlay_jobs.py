@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boreal.functions import geometry as G
-from boreal.operators import tiles
+from boreal.operators import nearest, tiles
 from boreal.plans import exclusions, overlays, reports, spatial_jobs
 from boreal.plans.context import ReportInputs
 from boreal.sources.tables import SCHEMAS
@@ -167,3 +167,23 @@ def test_tiled_cover_equals_the_union(spark, crowd):
     for key, *at in rows:
         if key >= 5000:
             assert found.get(key, 0) == pytest.approx(25 * grid[cells(*at)].sum(), rel=0.02, abs=80_000)
+
+
+def test_nearest_equals_all_pairs(spark):
+    rng = np.random.default_rng(6)
+    feats = [(i, float(x), float(y)) for i, (x, y) in enumerate(rng.uniform(0, 300_000, (150, 2)))] + [(900, 900_000.0, -500_000.0)]
+    zones = [(i, float(x), float(y)) for i, (x, y) in enumerate(rng.uniform(100_000, 140_000, (25, 2)))] + [(98, 250_000.0, 0.0), (99, 250_000.0, 0.0)]
+
+    def layer(rows, size, key, geom):
+        df = spark.createDataFrame([(i, box(x, y, x + size, y + size)) for i, x, y in rows], f"{key} long, wkt string")
+        return G.with_geometry(df, "wkt", "polygon", geom).select(key, geom)
+    found = {r[0]: (r[1], r[2]) for r in nearest.nearest_shapes(
+        layer(feats, 50, "f", "fg"), layer(zones, 3000, "z", "zg"), "f", "z", "fg", "zg").collect()}
+
+    def gap(a, b, s, t):
+        return max(0.0, b - (a + s), a - (b + t))
+    for f, x, y in feats:
+        want = min((float(np.hypot(gap(x, zx, 50, 3000), gap(y, zy, 50, 3000))), z) for z, zx, zy in zones)
+        assert found[f] == (want[1], pytest.approx(want[0], abs=1e-6))
+    none = layer(zones, 1, "z", "zg").where("z < 0")
+    assert nearest.nearest_shapes(layer(feats, 50, "f", "fg"), none, "f", "z", "fg", "zg").count() == 0
