@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from boreal.functions import geometry as G
 from boreal.functions import rules as R
 from boreal.operators import spatial as SP
-from boreal.streaming.state import VersionedState
+from boreal.streaming.progress import BatchParts
 
 
 @pytest.fixture(params=["UTC", "America/Vancouver"])
@@ -44,9 +44,9 @@ def test_zones_of_two_layers_may_share_an_id(spark):
         assert [r["z_layer"] for r in got.collect()] == ["a"]
 
 
-def test_unreadable_commits_do_not_count_as_none(spark, tmp_path):
-    (tmp_path / "_commits").mkdir()
-    (tmp_path / "_commits" / "part-0.txt.gz").write_text("not a gzip file")  # made up for the test
+def test_unreadable_results_do_not_count_as_none(spark, tmp_path):
+    (tmp_path / "batch=0").mkdir()
+    (tmp_path / "batch=0" / "part-0.parquet").write_text("not a Parquet file")  # made up for the test
     with pytest.raises(Exception):
-        VersionedState(spark, str(tmp_path), spark.range(1).schema).is_committed(0)
-    assert not VersionedState(spark, str(tmp_path / "new"), spark.range(1).schema).is_committed(0)
+        BatchParts(spark, str(tmp_path), "id long").read().collect()
+    assert BatchParts(spark, str(tmp_path / "new"), "id long").read().isEmpty()

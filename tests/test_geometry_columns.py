@@ -28,7 +28,7 @@ def decoded(spark):
     for fam in ("polygon", "line"):
         part = G.with_geometry(df.where(F.col("family") == fam), "wkt", fam)
         out.append(part.select("id", "geom", "geom_fault", G.area_m2("geom").alias("area"),
-                               G.length_m("geom").alias("length"), G.encode_wkt("geom").alias("text"),
+                               G.length_m("geom").alias("length"), G.encode_wkt("geom", 2).alias("text"),
                                G.n_vertices("geom").alias("nv")))
     return {r["id"]: r for r in out[0].unionByName(out[1]).collect()}
 
