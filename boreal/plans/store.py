@@ -20,7 +20,7 @@ from .context import ReportInputs
 from .exclusions import TABLES
 from .reports import DEFAULT_YEAR, REPORTS
 
-AREA_SIZE = 50_000.0  # metres
+AREA_SIZE = 200_000.0  # metres; smaller squares leave out more, and pay once their files are large
 PLACE = "report_year int, area_x int, area_y int"
 
 
@@ -44,9 +44,8 @@ def in_years(df: DataFrame, label: Column, own: Column | None, *others: DataFram
     return df.select(*columns, F.explode_outer(years).alias("report_year"))
 
 
-def with_years(inputs: ReportInputs, name: str) -> DataFrame:
-    """The rows of table ``name``, each once for every reporting year whose report may need it."""
-    df = inputs.table(name)
+def with_years(inputs: ReportInputs, name: str, df: DataFrame) -> DataFrame:
+    """The rows ``df`` of table ``name``, each once for every reporting year whose report may need it."""
     if name == "harvest_auth":
         amended = years_by(inputs.table("harvest_amend"), R.amendment_label("forest_file_id", "cutting_permit_id"),
                            "amend_status_date", "amended")
@@ -81,11 +80,12 @@ def store_path(spark: SparkSession, base: str, root: str | None = None) -> str:
 
 
 def write_store(spark: SparkSession, base: str, root: str | None = None, size: float = AREA_SIZE) -> str:
-    """Write the store of the tables in ``base`` and return its path. A rerun replaces each table. Rows are
-    rebalanced by folder: small folders get one file, and those with many rows are split among tasks."""
+    """Write the store of the tables in ``base`` and return its path. A rerun replaces each table.
+    Each shape is decoded once, where it is read. Rows are then rebalanced by folder: small folders get one
+    file, and those with many rows are split among tasks."""
     inputs, path = ReportInputs(spark, base), store_path(spark, base, root)
     for name in AUTHORIZATION_TABLES:
-        (with_areas(with_years(inputs, name), name, size).hint("rebalance", "report_year", "area_x", "area_y")
+        (with_years(inputs, name, with_areas(inputs.table(name), name, size)).hint("rebalance", "report_year", "area_x", "area_y")
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("report_year", "area_x", "area_y").parquet(f"{path}/{name}"))
     return path

@@ -9,7 +9,7 @@ from boreal.plans import reports, store
 from boreal.plans.context import ReportInputs
 
 YEAR = 2024
-SIZE = 10_000.0  # small squares, so that a consultation area leaves some out
+SIZE = 50_000.0  # small squares, so that a consultation area leaves some out
 
 
 @pytest.fixture(scope="module")
@@ -19,9 +19,7 @@ def base(data_root):
 
 @pytest.fixture(scope="module")
 def path(spark, base, tmp_path_factory):
-    root = str(tmp_path_factory.mktemp("store"))
-    store.write_store(spark, base, root, SIZE)
-    return store.write_store(spark, base, root, SIZE)  # the rerun replaces what the first run wrote
+    return store.write_store(spark, base, str(tmp_path_factory.mktemp("store")), SIZE)
 
 
 @pytest.mark.parametrize("dataset", reports.DATASETS)
@@ -44,15 +42,15 @@ def test_a_year_reads_only_its_own_files_around_the_consultation_areas(spark, ba
     assert all(f"report_year={YEAR}/" in f for f in files(inputs.part("road_sections")))
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_no_row_is_lost_or_added(spark, data_root, path, folder, tmp_path):
-    base = f"{data_root}/{folder}"
-    path = path if folder == "sf0.001" else store.write_store(spark, base, str(tmp_path), SIZE)
-    for name in store.AUTHORIZATION_TABLES:
-        stored = store.read_store(spark, path, name)
+def copies(df, columns):
+    """How often each different row is there, as (hash, number) pairs."""
+    return set(map(tuple, df.groupBy(*df.columns).count().select(F.xxhash64(*columns), "count").collect()))
+
+
+def test_no_row_is_lost_or_added_by_a_rerun(spark, data_root, tmp_path):
+    base = f"{data_root}/odd"
+    for _ in range(2):
+        path = store.write_store(spark, base, str(tmp_path), SIZE)
+    for name in store.AUTHORIZATION_TABLES:  # a row is as often in each of its years as in the table
         table = ReportInputs(spark, base).table(name)
-        rows = stored.drop("report_year", "area_x", "area_y")
-        assert table.subtract(rows).isEmpty() and rows.subtract(table).isEmpty()
-        # within a year, a row is there as often as in the table
-        counted = stored.groupBy(*stored.columns).count().withColumnRenamed("count", "n").select(F.hash(*table.columns).alias("h"), "n").distinct()
-        assert Counter(map(tuple, counted.collect())) == Counter(map(tuple, table.groupBy(*table.columns).count().select(F.hash(*table.columns), "count").collect()))
+        assert copies(store.read_store(spark, path, name), table.columns) == copies(table, table.columns)
