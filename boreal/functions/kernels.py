@@ -27,6 +27,8 @@ TOL = 1e-6  # metres: points closer than this to an edge lie on it
 PROBE = 1e-5  # metres: distance of the side probes from a boundary piece
 AREA_EPS = 1e-6  # square metres: smaller intersections count as touching only
 CHUNK = 1_000_000  # largest point x edge matrix built at once
+MARGIN = 0.01  # metres: a grid cell this close to an edge is not clear of it
+KEPT_EDGES = 2_000_000  # edges of repeated shapes that a task keeps, about 64 MB
 
 
 class Shape:
@@ -456,13 +458,63 @@ def shapes_from_arrow(coords: pa.Array, polygonal) -> list:
     return out
 
 
+def cell_sides(s: Shape, cell: float):
+    """(cx, cy, side) of all grid cells under the shape's box. side is 1 where the whole cell lies inside
+    the shape, -1 where the cell and the shape are apart, and 0 where an edge comes near or crosses it."""
+    x0, y0, x1, y1 = (int(np.floor(v / cell)) for v in s.bbox)
+    side = np.full((y1 - y0 + 1, x1 - x0 + 1), -1, dtype=np.int8)
+    # edges in pieces no longer than a cell, so that the box of each piece covers few cells
+    d = s.edges[:, 2:4] - s.edges[:, 0:2]
+    pieces = np.maximum(1, np.ceil(np.hypot(d[:, 0], d[:, 1]) / cell)).astype(np.int64)
+    i = np.repeat(np.arange(len(pieces)), pieces)
+    nth = (np.arange(len(i)) - np.repeat(np.cumsum(pieces) - pieces, pieces))[:, None]
+    step = d[i] / pieces[i][:, None]
+    a = np.vstack([s.edges[i, 0:2] + nth * step, s.anchors])
+    b = np.vstack([s.edges[i, 0:2] + (nth + 1) * step, s.anchors])
+    least, most = np.array([x0, y0]), np.array([x1, y1])
+    lo = np.clip(np.floor((np.minimum(a, b) - MARGIN) / cell), least, most).astype(np.int64) - least
+    hi = np.clip(np.floor((np.maximum(a, b) + MARGIN) / cell), least, most).astype(np.int64) - least
+    for dx in range(3):
+        for dy in range(3):
+            side[np.minimum(lo[:, 1] + dy, hi[:, 1]), np.minimum(lo[:, 0] + dx, hi[:, 0])] = 0
+    if s.polygonal:
+        # along a row the side only changes at cells near an edge: test the first cell after each
+        first = side == -1
+        first[:, 1:] &= side[:, :-1] == 0
+        r, c = np.nonzero(first)
+        middles = np.column_stack([c + x0 + 0.5, r + y0 + 0.5]) * cell
+        tested = np.full(side.size, -1, dtype=np.int8)
+        tested[np.flatnonzero(first)] = np.where(locate(middles, s.edges, False)[0], 1, -1)
+        latest = np.maximum.accumulate(np.where(first.ravel(), np.arange(side.size), 0))
+        side = np.where(side == 0, 0, tested[latest].reshape(side.shape)).astype(np.int8)
+    cy, cx = np.divmod(np.arange(side.size), side.shape[1])
+    return cx + x0, cy + y0, side.ravel()
+
+
+def cells_of(cell: float):
+    """Arrow function of (coordinates, polygonal): the shape's grid cells as (cx, cy, side) structs."""
+    def run(coords: pa.Array, polygonal: pa.Array) -> pa.Array:
+        nothing = np.empty(0, dtype=np.int64)
+        found = [cell_sides(s, cell) if s else (nothing,) * 3
+                 for s in shapes_from_arrow(coords, polygonal.to_numpy(zero_copy_only=False))]
+        ends = np.cumsum([0] + [len(f[0]) for f in found])
+        cx, cy, side = (np.concatenate([nothing, *(f[k] for f in found)]) for k in range(3))
+        cells = pa.StructArray.from_arrays([pa.array(cx, pa.int64()), pa.array(cy, pa.int64()), pa.array(side, pa.int8())],
+                                           names=["cx", "cy", "side"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), cells)
+    return run
+
+
 def _cached_shapes(batch, coords_col, poly_col, key_col, cache):
-    """Shapes for one side of a pair batch; shapes of a repeated key are built once."""
+    """Shapes for one side of a pair batch; shapes of a repeated key are built once, and forgotten
+    when the kept ones grow too many."""
     polys = batch.column(poly_col).to_numpy(zero_copy_only=False)
     if key_col is None:
         return shapes_from_arrow(batch.column(coords_col), polys)
+    if sum(len(s.edges) for s in cache.values() if s) > KEPT_EDGES:
+        cache.clear()
     keys = batch.column(key_col).to_pylist()
-    todo = [i for i, k in enumerate(keys) if k not in cache]
+    todo = list({k: i for i, k in enumerate(keys) if k not in cache}.values())
     if todo:
         sub = batch.column(coords_col).take(pa.array(todo, type=pa.int64()))
         built = shapes_from_arrow(sub, polys[todo])
@@ -471,34 +523,58 @@ def _cached_shapes(batch, coords_col, poly_col, key_col, cache):
     return [cache[k] for k in keys]
 
 
-def pair_batches(batches, mode, left, right, right_key, keep_only):
+def start_inside(ls: list, rs: list) -> np.ndarray:
+    """For each pair, whether the left shape starts strictly inside the right polygon: one test for all
+    left shapes of a polygon."""
+    out = np.zeros(len(ls), dtype=bool)
+    by_zone: dict = {}
+    for i, (a, b) in enumerate(zip(ls, rs)):
+        if a is not None and b is not None and b.polygonal:
+            by_zone.setdefault(id(b), []).append(i)
+    for found in by_zone.values():
+        out[found] = locate(np.array([ls[i].anchors[0] for i in found]), rs[found[0]].edges)[0]
+    return out
+
+
+def _answers(ls: list, rs: list, mode: str) -> tuple[np.ndarray, np.ndarray]:
+    """(whether the pair meets, its measure) for each pair of shapes."""
+    n = len(ls)
+    met, val = np.zeros(n, dtype=bool), np.full(n, np.nan)
+    if mode != "distance":
+        met = start_inside(ls, rs)
+    for i, (a, b) in enumerate(zip(ls, rs)):
+        if mode == "distance":
+            val[i] = distance(a, b)
+            met[i] = val[i] == 0.0
+        elif mode == "overlaps":
+            val[i] = 1.0 if met[i] or shares_interior(a, b) else 0.0
+            met[i] = met[i] or val[i] == 1.0 or meets(a, b)
+        else:
+            met[i] = met[i] or meets(a, b)
+            if mode == "measure" and met[i]:
+                val[i] = measure(a, b)
+    return met, val
+
+
+def pair_batches(batches, mode, left, right, right_key, keep_only, inside=None):
     """mapInArrow body: per candidate pair, ``_meets`` and ``_measure``.
 
     ``left`` and ``right`` are (coordinates column, polygonal column). mode is ``meets``
-    (measure unset), ``measure`` (shared area or inside length of meeting pairs) or
-    ``distance``. ``keep_only`` drops non-meeting pairs (or, for distance, pairs farther
-    than the given bound). Coordinate and flag columns are not passed on.
+    (measure unset), ``overlaps``, ``measure`` (shared area or inside length of meeting pairs)
+    or ``distance``. ``keep_only`` drops non-meeting pairs (or, for distance, pairs farther
+    than the given bound). ``inside`` names the column that tells which pairs are known to have
+    the left shape inside the right one; they come without shapes. These columns are not passed on.
     """
     cache = {}
-    drop = {left[0], left[1], right[0], right[1]}
+    drop = {left[0], left[1], right[0], right[1], inside}
     for batch in batches:
-        n = batch.num_rows
-        ls = shapes_from_arrow(batch.column(left[0]), batch.column(left[1]).to_numpy(zero_copy_only=False))
-        rs = _cached_shapes(batch, right[0], right[1], right_key, cache)
-        met = np.zeros(n, dtype=bool)
-        val = np.full(n, np.nan)
-        for i in range(n):
-            a, b = ls[i], rs[i]
-            if mode == "distance":
-                val[i] = distance(a, b)
-                met[i] = val[i] == 0.0
-            elif mode == "overlaps":
-                met[i] = meets(a, b)
-                val[i] = 1.0 if met[i] and shares_interior(a, b) else 0.0
-            else:
-                met[i] = meets(a, b)
-                if mode == "measure" and met[i]:
-                    val[i] = measure(a, b)
+        met = batch.column(inside).to_numpy(zero_copy_only=False).astype(bool) if inside else np.zeros(batch.num_rows, dtype=bool)
+        val = np.where(met & (mode == "overlaps"), 1.0, np.nan)
+        todo = np.flatnonzero(~met)
+        if len(todo):
+            rows = batch.take(pa.array(todo)) if inside else batch
+            ls = shapes_from_arrow(rows.column(left[0]), rows.column(left[1]).to_numpy(zero_copy_only=False))
+            met[todo], val[todo] = _answers(ls, _cached_shapes(rows, right[0], right[1], right_key, cache), mode)
         names = [f for f in batch.schema.names if f not in drop]
         cols = [batch.column(f) for f in names]
         out = pa.RecordBatch.from_arrays(

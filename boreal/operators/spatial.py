@@ -8,11 +8,14 @@ control of partitioning:
 2. the sides are equi-joined on the cell, with a bounding-box test as the join condition;
 3. a pair is kept only in the cell holding the lower-left corner of the two boxes'
    intersection, which removes grid duplicates without a ``distinct`` shuffle;
-4. the exact test runs in a ``mapInArrow`` stage over the surviving pairs (numpy, see
+4. each zone's cells are told apart once: wholly inside the zone, apart from it, or near its
+   border. A feature within one cell of the first two kinds is settled in Spark columns: the
+   pair is dropped, or goes on without its shapes;
+5. the exact test runs in a ``mapInArrow`` stage over the pairs left open (numpy, see
    ``boreal.functions.kernels``).
 
-A side whose size is bounded (a boundary layer) is broadcast after its row and vertex
-counts have been checked; otherwise both sides are shuffled on the cell and AQE splits
+A side whose size is bounded (a boundary layer) is broadcast after its rows, vertices and grid
+cells have been counted; otherwise both sides are shuffled on the cell and AQE splits
 skewed cells. Nothing is collected to the driver except those size checks.
 """
 
@@ -33,11 +36,20 @@ cloudpickle.register_pickle_by_value(overlay)
 DEFAULT_CELL = 5000.0  # metres
 BROADCAST_MAX_ROWS = 200_000
 BROADCAST_MAX_VERTICES = 5_000_000  # about 80 MB of coordinates
+BROADCAST_MAX_CELLS = 1_000_000  # rows of the cell index, about 80 MB
 
 
 def may_broadcast(stats) -> bool:
     """Whether a layer with these checked counts is small enough to broadcast."""
-    return stats is not None and stats.rows <= BROADCAST_MAX_ROWS and stats.vertices <= BROADCAST_MAX_VERTICES
+    return (stats is not None and stats.rows <= BROADCAST_MAX_ROWS and stats.vertices <= BROADCAST_MAX_VERTICES
+            and stats.cells <= BROADCAST_MAX_CELLS)
+
+
+def n_cells(geom: str, cell: float = DEFAULT_CELL) -> F.Column:
+    """How many grid cells a shape's box covers."""
+    g = F.col(geom)
+    wide, high = (F.floor(g[f"{a}max"] / cell) - F.floor(g[f"{a}min"] / cell) + 1 for a in "xy")
+    return wide * high
 
 
 def pair_partitions(spark) -> int:
@@ -80,15 +92,21 @@ def spatial_pairs(left: DataFrame, right: DataFrame, *, left_geom: str = "geom",
     do not meet), which left joins use.
     """
     pad = float(within or 0.0)
-    pairs = candidate_pairs(left, right, left_geom, right_geom, right_key, right_small, cell, pad)
+    settle = None if keep_all or mode == "distance" else "apart" if mode == "measure" else "all"
+    pairs = candidate_pairs(left, right, left_geom, right_geom, right_key, right_small, cell, pad, settle)
     keep = None if keep_all else pad if mode == "distance" else True
     return tested(pairs, right_key, mode, keep)
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, left_geom: str, right_geom: str, right_key: str,
-                    right_small: bool = False, cell: float = DEFAULT_CELL, pad: float = 0.0) -> DataFrame:
+                    right_small: bool = False, cell: float = DEFAULT_CELL, pad: float = 0.0,
+                    settle: str | None = "apart") -> DataFrame:
     """Pairs whose bounding boxes come within ``pad``, in the form that exact tests take: both sides'
-    columns, their coordinates (``_lc``, ``_rc``) and whether they are polygons (``_lp``, ``_rp``)."""
+    columns, their coordinates (``_lc``, ``_rc``) and whether they are polygons (``_lp``, ``_rp``).
+
+    With ``settle`` 'apart', pairs are dropped whose cells show that the shapes don't meet; with 'all',
+    ``_inside`` also marks the left shapes that lie inside the right one, and these come without
+    coordinates. Neither goes with a ``pad``."""
     lcols = [c for c in left.columns if c != left_geom]
     rcols = [c for c in right.columns if c != right_geom]
     l = _prep(left.where(F.col(left_geom)["coords"].isNotNull()), left_geom, "_l", pad)
@@ -96,16 +114,16 @@ def candidate_pairs(left: DataFrame, right: DataFrame, left_geom: str, right_geo
     l = l.withColumn("_cx", F.explode(_cells(F.col("_lx0"), F.col("_lx1"), cell))) \
          .withColumn("_cy", F.explode(_cells(F.col("_ly0"), F.col("_ly1"), cell)))
     rbox = ["_rx0", "_ry0", "_rx1", "_ry1"]
-    if right_small:
-        # light cell index of the bounded side; geometry is attached after the dedup
-        rc = r.select(F.col(right_key).alias("_rk"), *rbox) \
-              .withColumn("_rcx", F.explode(_cells(F.col("_rx0"), F.col("_rx1"), cell))) \
-              .withColumn("_rcy", F.explode(_cells(F.col("_ry0"), F.col("_ry1"), cell)))
-        rc = F.broadcast(rc)
+    if settle and not pad:
+        cells = F.arrow_udf(kernels.cells_of(cell), "array<struct<cx: long, cy: long, side: tinyint>>")
+        r = r.withColumn("_cell", F.explode(cells(F.col(right_geom)["coords"], _polygonal(right_geom)))) \
+             .withColumns({"_rcx": F.col("_cell.cx"), "_rcy": F.col("_cell.cy"), "_side": F.col("_cell.side")})
     else:
-        rc = r.withColumn("_rk", F.col(right_key)) \
-              .withColumn("_rcx", F.explode(_cells(F.col("_rx0"), F.col("_rx1"), cell))) \
-              .withColumn("_rcy", F.explode(_cells(F.col("_ry0"), F.col("_ry1"), cell)))
+        r = r.withColumn("_rcx", F.explode(_cells(F.col("_rx0"), F.col("_rx1"), cell))) \
+             .withColumn("_rcy", F.explode(_cells(F.col("_ry0"), F.col("_ry1"), cell))).withColumn("_side", F.lit(0))
+    r = r.withColumn("_rk", F.col(right_key))
+    # light cell index of a bounded side; its geometry is attached after the dedup
+    rc = F.broadcast(r.select("_rk", *rbox, "_rcx", "_rcy", "_side")) if right_small else r
     cond = ((F.col("_cx") == F.col("_rcx")) & (F.col("_cy") == F.col("_rcy"))
             & (F.col("_lx0") <= F.col("_rx1")) & (F.col("_rx0") <= F.col("_lx1"))
             & (F.col("_ly0") <= F.col("_ry1")) & (F.col("_ry0") <= F.col("_ly1")))
@@ -114,35 +132,50 @@ def candidate_pairs(left: DataFrame, right: DataFrame, left_geom: str, right_geo
     # of the two boxes' intersection
     j = j.where((F.floor(F.greatest("_lx0", "_rx0") / cell) == F.col("_cx"))
                 & (F.floor(F.greatest("_ly0", "_ry0") / cell) == F.col("_cy")))
+    within_cell = ((F.floor(F.col("_lx0") / cell) == F.floor(F.col("_lx1") / cell))
+                   & (F.floor(F.col("_ly0") / cell) == F.floor(F.col("_ly1") / cell)))
+    j = j.where(~within_cell | (F.col("_side") >= 0))
+    known = []
+    if settle == "all":
+        j = j.withColumn("_inside", within_cell & (F.col("_side") == 1))
+        j = j.withColumn(left_geom, F.when(~F.col("_inside"), F.col(left_geom)))
+        known = ["_inside"]
     if right_small:
         # Rebalance the candidate pairs by (feature, zone) before the exact test: its cost
         # per pair varies widely, and features of one busy area would otherwise stay in the
         # few tasks that scanned them. The bounded side's geometry is attached afterwards.
-        j = j.select(*lcols, left_geom, "_rk").repartition(
+        j = j.select(*lcols, left_geom, "_rk", *known).repartition(
             pair_partitions(left.sparkSession), F.col(lcols[0]), F.col("_rk"))
         j = j.join(F.broadcast(right.select(F.col(right_key).alias("_rk"), *rcols, right_geom)), "_rk")
-    return with_shapes(j, lcols + rcols, left_geom, right_geom)
+    if known:
+        j = j.withColumn(right_geom, F.when(~F.col("_inside"), F.col(right_geom)))
+    return with_shapes(j, lcols + rcols + known, left_geom, right_geom)
+
+
+def _polygonal(geom: str) -> F.Column:
+    return F.col(geom)["kind"].isin("POLYGON", "MULTIPOLYGON")
 
 
 def with_shapes(pairs: DataFrame, columns: list[str], left_geom: str, right_geom: str) -> DataFrame:
     return pairs.select(
         *columns,
         F.col(left_geom)["coords"].alias("_lc"),
-        F.col(left_geom)["kind"].isin("POLYGON", "MULTIPOLYGON").alias("_lp"),
+        _polygonal(left_geom).alias("_lp"),
         F.col(right_geom)["coords"].alias("_rc"),
-        F.col(right_geom)["kind"].isin("POLYGON", "MULTIPOLYGON").alias("_rp"),
+        _polygonal(right_geom).alias("_rp"),
     )
 
 
 def _exact(pairs: DataFrame, run, fields: list[T.StructField]) -> DataFrame:
-    kept = [f for f in pairs.schema.fields if f.name not in ("_lc", "_lp", "_rc", "_rp")]
+    kept = [f for f in pairs.schema.fields if f.name not in ("_lc", "_lp", "_rc", "_rp", "_inside")]
     return pairs.mapInArrow(run, T.StructType(kept + fields))
 
 
 def tested(pairs: DataFrame, right_key: str | None, mode: str, keep=True) -> DataFrame:
     """``_meets`` and ``_measure`` of candidate pairs; ``keep`` is what the kernel keeps."""
     fn = functools.partial(kernels.pair_batches, mode=mode, left=("_lc", "_lp"), right=("_rc", "_rp"),
-                           right_key=right_key if right_key in pairs.columns else None, keep_only=keep)
+                           right_key=right_key if right_key in pairs.columns else None, keep_only=keep,
+                           inside="_inside" if "_inside" in pairs.columns else None)
     return _exact(pairs, fn, [T.StructField("_meets", T.BooleanType()), T.StructField("_measure", T.DoubleType())])
 
 

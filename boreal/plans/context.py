@@ -62,9 +62,7 @@ class ReportInputs:
     def small(self, *layers: str) -> bool:
         """Whether the named zone layers together pass the broadcast size check."""
         st = self.zones.stats
-        rows = sum(st[n].rows for n in layers)
-        verts = sum(st[n].vertices for n in layers)
-        return SP.may_broadcast(TB.LayerStats(rows, verts))
+        return SP.may_broadcast(TB.LayerStats(*(sum(getattr(st[n], c) for n in layers) for c in ("rows", "vertices", "cells"))))
 
 
 class ZoneContext:
@@ -86,7 +84,7 @@ class ZoneContext:
         self.unit_aoi = cut_lineage(unit_aoi_counts(inputs, organization))
         self.unit_names = cut_lineage(self.unit_aoi.where(F.col("unit_name").isNotNull())
                                       .select("unit_name").distinct())
-        self.units = cut_lineage(z.units.join(F.broadcast(self.unit_names), "unit_name", "left_semi"))
+        self.units = cut_lineage(z.units.join(self.unit_names, "unit_name", "left_semi"))
         self.iha = z.iha()
         self.nations = z.nations
 

@@ -149,7 +149,7 @@ def harvest_report_all_orgs(spark: SparkSession, base: str, year: int = Y) -> Da
                            .select("unit_name", F.col("a_organization").alias("org")).distinct())
     in_aoi = tags.where(F.col("z_layer") == "aoi").select("feature_id", F.col("z_name").alias("org")).distinct()
     lu = tags.where(F.col("z_layer") == "lu").select("feature_id", F.col("z_name").alias("unit_name"))
-    lu_org = lu.join(F.broadcast(unit_org), "unit_name").join(in_aoi, ["feature_id", "org"])
+    lu_org = lu.join(unit_org, "unit_name").join(in_aoi, ["feature_id", "org"])
     qual = lu_org.select("feature_id", "org").distinct()
     rows = cut_lineage(feats.join(qual, "feature_id"))
     key = ["org", "map_label"]

@@ -250,14 +250,14 @@ def road_section_units(inputs: ReportInputs, ctx: ZoneContext, sections: DataFra
     Returns (map_label, LANDSCAPE_UNIT, N_ENTRIES); names sorted with repeats, ', '-joined."""
     z = inputs.zones
     unit_aoi = ctx.unit_aoi
-    units = z.units.join(F.broadcast(unit_aoi.select("zone_id")), "zone_id", "left_semi")
+    units = z.units.join(unit_aoi.select("zone_id"), "zone_id", "left_semi")
     if sections is None:
         sections = inputs.spatial("road_sections")
     sections = usable(sections.where(F.col("map_label").isNotNull())).select(
         F.col("feature_id").alias("section_id"), "map_label", "geom")
     pairs = SP.spatial_pairs(sections, SP.zone_frame(units, [], "u"), right_geom="ugeom", right_key="u_id",
                              right_small=inputs.small("landscape_units"))
-    entries = (pairs.join(F.broadcast(unit_aoi.withColumnRenamed("zone_id", "u_id")), "u_id")
+    entries = (pairs.join(unit_aoi.withColumnRenamed("zone_id", "u_id"), "u_id")
                .select("map_label", "unit_name", "n_aoi"))
     # one entry per AOI polygon meeting the unit: weight by n_aoi instead of repeating rows
     return repeated_sorted_join(entries, "map_label", "unit_name", R.ROAD_LU_SEP, "LANDSCAPE_UNIT",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import geometry as G
+from ..operators.spatial import n_cells
 from ..session import cut_lineage
 
 S, L, I, D, TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.TimestampNTZType()
@@ -137,6 +138,7 @@ def usable(df: DataFrame, geom: str = "geom") -> DataFrame:
 class LayerStats:
     rows: int
     vertices: int
+    cells: int  # of the spatial join's grid, under the shapes' boxes
 
 
 @dataclass
@@ -197,10 +199,11 @@ def load_zone_layers(spark: SparkSession, base: str, srids: dict | None = None,
         df = cut_lineage(usable(df).drop(text, "geom_fault").withColumnsRenamed(renames[name]))
         row = df.agg(F.count(F.lit(1)).alias("n"),
                      F.coalesce(F.sum(G.n_vertices("geom")), F.lit(0)).alias("v"),
+                     F.coalesce(F.sum(n_cells("geom")), F.lit(0)).alias("c"),
                      F.coalesce(F.max(F.when(F.col("geom.srid") != expected_srid, 1).otherwise(0)), F.lit(0)).alias("bad")).first()
         if row["bad"]:
             raise SridMismatch(f"{name} holds geometry outside EPSG:{expected_srid}")
-        stats[name] = LayerStats(int(row["n"]), int(row["v"]))
+        stats[name] = LayerStats(int(row["n"]), int(row["v"]), int(row["c"]))
         frames[name] = df
     return ZoneLayers(frames["consultation_areas"], frames["landscape_units"],
                       frames["harvest_areas"], frames["nation_areas"], stats)

@@ -8,6 +8,7 @@ from boreal.functions import geometry as G
 from boreal.functions import kernels as K
 from boreal.operators import spatial as SP
 from boreal.operators.graph import connected_components
+from boreal.sources.tables import LayerStats
 
 
 def _poly(rng, cx, cy, r, n):
@@ -70,6 +71,45 @@ def test_meets_equals_brute_force(spark, shapes, small, cell):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_overlaps_equals_brute_force(spark, shapes):
+    f, z = shapes
+    got = {(r[0], r[1]): r[2] for r in SP.spatial_pairs(f, z, right_geom="zgeom", right_key="z_id", mode="overlaps", right_small=True,
+                                                         cell=2000.0).select("feature_id", "z_id", "_measure").collect()}
+    truth = _brute(_rows(f, "feature_id", "geom"), _rows(z, "z_id", "zgeom"), lambda a, b: (K.meets(a, b), K.shares_interior(a, b)))
+    assert got == {k: float(shared) for k, (met, shared) in truth.items() if met}
+
+
+def test_pairs_in_clear_cells_bring_no_shapes_to_the_exact_test(spark, shapes):
+    f, z = shapes
+    boxes, clear = (SP.candidate_pairs(f, z, "geom", "zgeom", "z_id", True, 2000.0, settle=s).cache() for s in (None, "all"))
+    left_open = clear.where("_lc is not null").count()
+    assert 0 < left_open < clear.count() < boxes.count()
+    assert clear.where("_inside and (_lc is not null or _rc is not null)").isEmpty()
+    boxes.unpersist(), clear.unpersist()
+
+
+@pytest.mark.parametrize("cell", [300.0, 1000.0, 50000.0])
+def test_cells_tell_inside_from_apart(cell):
+    rng = np.random.default_rng(5)
+    outer = np.array([[0, 0], [9000, 500], [7000, 8000], [400, 6000], [0, 0]], dtype=float)
+    hole = np.array([[3000, 3000], [3000, 5000], [5000, 5000], [5000, 3000], [3000, 3000]], dtype=float)
+    s = K.make_shape([outer, hole], [True, False], True)
+    cx, cy, side = K.cell_sides(s, cell)
+    assert len(set(zip(cx, cy))) == len(cx) == (9000 // cell + 1) * (8000 // cell + 1)
+    for x, y, k in zip(cx, cy, side):
+        inside = K.locate((rng.random((20, 2)) + [x, y]) * cell, s.edges)[0]
+        assert k == 0 or (inside.all() if k == 1 else not inside.any())
+    assert cell > 1000 or {-1, 0, 1} == set(side)
+
+
+def test_a_zone_of_very_many_cells_is_not_broadcast(spark):
+    wide = G.with_geometry(spark.createDataFrame(
+        [("POLYGON ((0 0, 9000000 0, 9000000 9000000, 0 9000000, 0 0))",)], "w string"), "w", "polygon")
+    cells = wide.select(SP.n_cells("geom")).first()[0]
+    assert cells == 1801 ** 2
+    assert not SP.may_broadcast(LayerStats(1, 5, cells)) and SP.may_broadcast(LayerStats(1, 5, 100))
+
+
 def test_measure_and_distance_match_kernel(spark, shapes):
     f, z = shapes
     got = {(r[0], r[1]): r[2] for r in SP.spatial_pairs(f, z, right_geom="zgeom", right_key="z_id", mode="measure",
