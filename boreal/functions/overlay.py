@@ -171,7 +171,7 @@ def clip_batches(batches, left, right, right_key):
 
 
 def tile_pieces(batches):
-    """mapInArrow body: each shape cut to its tile."""
+    """mapInArrow body: each shape cut to its tile, with its other columns."""
     for batch in batches:
         size = batch["size"].to_numpy()
         corner = np.column_stack([batch["tx"].to_numpy() * size, batch["ty"].to_numpy() * size])
@@ -181,20 +181,27 @@ def tile_pieces(batches):
             piece = clip_polygon(f, K.make_shape([square], [True], True))
             shape = f if piece is True else K.make_shape([r for p in piece for r in p], [i == 0 for p in piece for i in range(len(p))], True)
             pieces.append(None if shape is None else shape.edges.ravel())
-        out = pa.RecordBatch.from_arrays([batch[c] for c in ("key", "parts", "tx", "ty")] + [pa.array(pieces, pa.list_(pa.float64()))],
-                                         names=["key", "parts", "tx", "ty", "edges"])
+        names = [c for c in batch.schema.names if c not in ("size", "coords")]
+        out = pa.RecordBatch.from_arrays([batch[c] for c in names] + [pa.array(pieces, pa.list_(pa.float64()))], names=names + ["edges"])
         yield out.filter(out["edges"].is_valid())
 
 
-def covered_in_tile(zones: pa.Table, cover: pa.Table) -> pa.Table:
-    """(key, area) of each zone's land in a tile that at least one of the covering pieces holds."""
-    def edges(values) -> np.ndarray:
-        return np.asarray(values, dtype=float).reshape(-1, 4)
+def covered_in_tile(zones: pa.Table, cover: pa.Table, united: bool = False) -> pa.Table:
+    """The area of each zone's land in a tile that at least one of the covering pieces holds, with the
+    zone's key and group. Pieces of the zone's own ``owner`` don't count. ``united`` zones are one."""
+    def edges(column) -> np.ndarray:
+        return np.asarray(column.combine_chunks().flatten(), dtype=float).reshape(-1, 4)
     found = []
-    if cover.num_rows:
-        over = edges(cover["edges"].combine_chunks().flatten())
-        for i in range(zones.num_rows):
-            zone = edges(zones["edges"][i].values)
-            box = (zone[:, 0].min(), zone[:, 1].min(), zone[:, 0].max(), zone[:, 1].max())
-            found.append(region_area(*region([zone, over], box)))
-    return pa.table({"key": zones["key"].slice(0, len(found)), "area": pa.array(found, pa.float64())})
+    if cover.num_rows and zones.num_rows:
+        over = edges(cover["edges"])
+        owners = owner_of = None
+        if "owner" in zones.column_names:
+            owners = zones["owner"].to_pylist()
+            owner_of = np.repeat(np.array(cover["owner"].to_pylist(), dtype=object), [len(e) // 4 for e in cover["edges"]])
+        for i in range(1 if united else zones.num_rows):
+            zone = edges(zones["edges"] if united else zones["edges"].slice(i, 1))
+            others = over if owners is None else over[owner_of != owners[i]]
+            box = (zone[:, 0].min(), zone[:, 1].min(), zone[:, 2].max(), zone[:, 3].max())
+            found.append(region_area(*region([zone, others], box)) if len(others) else 0.0)
+    kept = [c for c in ("key", "group") if c in zones.column_names]
+    return pa.table({c: zones[c].slice(0, len(found)) for c in kept} | {"area": pa.array(found, pa.float64())})
