@@ -50,7 +50,7 @@ def copies(df, columns):
 def test_no_row_is_lost_or_added_by_a_rerun(spark, data_root, tmp_path):
     base = f"{data_root}/odd"
     for _ in range(2):
-        path = store.write_store(spark, base, str(tmp_path), SIZE)
+        path = store.write_store(spark, base, str(tmp_path))
     for name in store.AUTHORIZATION_TABLES:  # a row is as often in each of its years as in the table
         table = ReportInputs(spark, base).table(name)
         assert copies(store.read_store(spark, path, name), table.columns) == copies(table, table.columns)
