@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boreal.functions import geometry as G
 from boreal.operators import nearest, tiles
-from boreal.plans import exclusions, overlays, reports, spatial_jobs
+from boreal.plans import exclusions, history, overlays, reports, spatial_jobs
 from boreal.plans.context import ReportInputs
 from boreal.sources.tables import SCHEMAS
 
@@ -123,6 +123,21 @@ def test_reasons(spark, base):
         assert told == {r["MAP_LABEL"] for r in rows if r["DATASET"] == dataset and r["REASON"] == "reported"}
 
 
+def test_history_names_the_years_of_each_label(spark, base):
+    rows = {(r["DATASET"], r["MAP_LABEL"]): tuple(r)[2:] for r in history.reporting_history(spark, base, ORG).collect()}
+    told, never = ("2025", 1, 2025, 2025), (None, 0, None, None)
+    assert rows == {
+        ("forest_auth", "H1 1"): told, ("forest_auth", "H2 1"): told, ("forest_auth", "H3 1"): told, ("forest_auth", "H8 1"): told,
+        ("forest_auth", "HA 1"): told, ("forest_auth", "HB 1"): never,  # amended only; in no landscape unit
+        ("forest_road", "R1 1"): told, ("forest_road", "R2 1"): never, ("forest_road", "R3 1"): told, ("forest_road", "R5 1"): never,
+        ("forest_road", "R6 1"): ("2001", 1, 2001, 2001), ("spec_use", "S1"): told, ("spec_use", "S2"): never, ("spec_use", "S3"): never,
+        ("spec_use", "S4"): never, ("recr_poly", "P1"): told, ("recr_poly", "P2"): never, ("recr_line", "L1"): told}
+    inputs = ReportInputs(spark, base)
+    for dataset, year in [*((d, 2025) for d in reports.REPORTS), ("forest_road", 2001)]:
+        labels = {r["MAP_LABEL"] for r in reports.REPORTS[dataset](inputs, year, ORG).select("MAP_LABEL").collect()} - {None}
+        assert labels == {label for (d, label), r in rows.items() if d == dataset and str(year) in (r[0] or "")}
+
+
 def test_active_lines_follow_their_sections(spark, base):
     rows = {r["TABLE_NAME"]: r for r in spatial_jobs.aoi_feature_counts_by_org(spark, base).collect()}
     assert (rows["road_lines"]["FEATURES"], rows["road_lines"]["ACTIVE_FEATURES"]) == (6, 5)
