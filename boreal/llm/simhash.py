@@ -71,7 +71,10 @@ def index_entries(prints: DataFrame, distance: int) -> DataFrame:
 
 def links(prints: DataFrame, distance: int, most_shared: int = 2_000) -> DataFrame:
     """(src, dst) pairs of distinct ``prints`` that connect all fingerprints whose groups are
-    connected by distances of at most ``distance`` bits."""
+    connected by distances of at most ``distance`` bits.
+
+    Each fingerprint becomes dozens of rows, which estimates of a table's size don't know, so no
+    join may broadcast what they become."""
     entries = index_entries(prints, distance)
     crowded = cut_lineage(entries.groupBy("slot", "entry").count().where(F.col("count") > most_shared).select("slot", "entry"))
     some = crowded.limit(1).count() > 0
@@ -80,7 +83,7 @@ def links(prints: DataFrame, distance: int, most_shared: int = 2_000) -> DataFra
         entries = entries.join(crowded, ["slot", "entry"], "left_anti")
     one = entries.select("slot", "entry", F.col("fingerprint").alias("src"), F.col("bit").alias("a"))
     two = entries.select("slot", "entry", F.col("fingerprint").alias("dst"), F.col("bit").alias("b"))
-    pairs = (one.where("a <> 0").join(two.where("b <> 1"), ["slot", "entry"])
+    pairs = (one.where("a <> 0").join(two.where("b <> 1").hint("merge"), ["slot", "entry"])
              .where((F.col("a") == 1) & (F.col("b") == 0) | (F.col("a") == -1) & (F.col("src") < F.col("dst")))
              .where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= distance).select("src", "dst"))
     if not some:
@@ -90,7 +93,7 @@ def links(prints: DataFrame, distance: int, most_shared: int = 2_000) -> DataFra
     shared = apart.select("fingerprint", F.expr(f"inline(array({', '.join(flips)}))")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("pattern"), "inner")
     first = shared.where("inner").groupBy("pattern").agg(F.min("fingerprint").alias("dst"))
-    return pairs.union(shared.join(first, "pattern").where("fingerprint <> dst").select("fingerprint", "dst").distinct())
+    return pairs.union(shared.join(first.hint("merge"), "pattern").where("fingerprint <> dst").select("fingerprint", "dst").distinct())
 
 
 def as_stars(edges: DataFrame) -> DataFrame:

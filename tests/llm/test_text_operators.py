@@ -75,6 +75,12 @@ def test_simhash_links_equal_all_pairs(spark, most_shared, distance):
     assert {p: root(p) for p in prints} == {p: top(p) for p in prints}
 
 
+def test_simhash_index_is_never_broadcast(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.links(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+
+
 def test_packing_fills_gapless_sequences(odd):
     rows = packing.pack_documents(odd, read("word_bpe_49k.json")).toPandas().sort_values(["sequence_id", "offset"])
     before = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
