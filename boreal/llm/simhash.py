@@ -73,9 +73,11 @@ def links(prints: DataFrame, distance: int, most_shared: int = 2_000) -> DataFra
     """(src, dst) pairs of distinct ``prints`` that connect all fingerprints whose groups are
     connected by distances of at most ``distance`` bits.
 
-    Each fingerprint becomes dozens of rows, which estimates of a table's size don't know, so no
-    join may broadcast what they become."""
-    entries = index_entries(prints, distance)
+    Each fingerprint becomes dozens of rows, which estimates of a table's size don't know. So the
+    fingerprints are spread over all tasks first, and no join may broadcast what they become."""
+    spark = prints.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    entries = index_entries(prints.repartition(tasks, F.xxhash64("fingerprint")), distance)
     crowded = cut_lineage(entries.groupBy("slot", "entry").count().where(F.col("count") > most_shared).select("slot", "entry"))
     some = crowded.limit(1).count() > 0
     if some:

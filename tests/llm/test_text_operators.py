@@ -79,6 +79,7 @@ def test_simhash_index_is_never_broadcast(spark):
     prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
     plan = simhash.links(prints, 4)._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in plan
+    assert "REPARTITION_BY_NUM" in plan  # the few rows it is made from are spread over all tasks
 
 
 def test_packing_fills_gapless_sequences(odd):
