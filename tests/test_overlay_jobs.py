@@ -167,6 +167,26 @@ def test_dense_cells_split_and_pairs_stay_whole(spark, crowd):
     assert len(found) == len(set(found)) and set(found) == want
 
 
+def test_pairs_and_links_of_growing_layers(spark, crowd):
+    """Every pair that meets comes once; links connect the same with fewer rows than there are shapes in all
+    tiles, although some shapes meet hundreds of others."""
+    rows, shapes = crowd
+    a = np.array([r[1:] for r in rows])
+    lo, hi = a[:, :2], a[:, :2] + a[:, 2:]
+    meet = ((lo[:, None] <= hi[None]) & (lo[None] <= hi[:, None])).all(-1)
+    want = {(rows[i][0], rows[j][0]) for i, j in zip(*np.nonzero(meet))}
+    linked = [tuple(r) for r in tiles.growing_links(shapes, most=200).collect()]
+    assert set(linked) <= want and len(linked) < len(want) / 4
+    number = {r[0]: i for i, r in enumerate(rows)}
+
+    def groups(pairs):
+        group = np.arange(len(rows))
+        for x, y in pairs:
+            group[group == group[number[y]]] = group[number[x]]
+        return [np.flatnonzero(group == g).min() for g in group]
+    assert groups(linked) == groups(want)
+
+
 def test_tiled_cover_equals_the_union(spark, crowd):
     rows, shapes = crowd
     zones = shapes.where("key >= 5000")
