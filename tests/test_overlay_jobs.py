@@ -175,6 +175,8 @@ def test_pairs_and_links_of_growing_layers(spark, crowd):
     lo, hi = a[:, :2], a[:, :2] + a[:, 2:]
     meet = ((lo[:, None] <= hi[None]) & (lo[None] <= hi[:, None])).all(-1)
     want = {(rows[i][0], rows[j][0]) for i, j in zip(*np.nonzero(meet))}
+    found = [(r[0], r[1]) for r in tiles.growing_pairs(shapes, shapes, "meets", most=200).collect()]
+    assert len(found) == len(set(found)) and set(found) == want
     linked = [tuple(r) for r in tiles.growing_links(shapes, most=200).collect()]
     assert set(linked) <= want and len(linked) < len(want) / 4
     number = {r[0]: i for i, r in enumerate(rows)}
