@@ -90,3 +90,32 @@ def test_land_under_several_polygons_counts_once():
         zones = [polygon([star(rng, rng.uniform(0, 10, 2), 5, 12)]) for _ in range(6)]
         assert O.region_area(*O.region([SQUARE.edges, np.vstack([z.edges for z in zones])], SQUARE.bbox)) == pytest.approx(
             K._covered_area(SQUARE, zones), abs=1e-4)
+
+
+def layer(shapes):
+    """The edges of many polygons, and which polygon each belongs to."""
+    return np.vstack([s.edges for s in shapes]), np.repeat(np.arange(len(shapes)), [len(s.edges) for s in shapes])
+
+
+@pytest.mark.parametrize("few", [8, 80])
+def test_covered_area_equals_the_measured_area(monkeypatch, few):
+    monkeypatch.setattr(O, "FEW_EDGES", few)
+    rng, at = np.random.default_rng(6), np.array([1_100_000.0, 450_000.0])
+    for _ in range(60):
+        zone = polygon([star(rng, rng.uniform(0, 1000, 2) + at, 600, int(rng.integers(3, 40)))])
+        # also equal ones, and one with a hole that shares an edge with them
+        cover = [polygon([star(rng, rng.uniform(0, 1000, 2) + at, 500, 12)]) for _ in range(5)] + [polygon([box(200, 300, 500, 600) + at])] * 2
+        cover.append(polygon([box(500, 300, 700, 600) + at, box(550, 350, 600, 400) + at]))
+        assert O.covered_area(zone.edges, *layer(cover), (*at - 2000, *at + 3000)) == pytest.approx(K._covered_area(zone, cover), abs=1e-4)
+
+
+def test_a_deeper_cover_needs_no_more_comparisons(monkeypatch):
+    compared, shared = [], O._shared_in_box
+    monkeypatch.setattr(O, "_shared_in_box", lambda z, c, b: compared.append((len(z) + len(c)) ** 2) or shared(z, c, b))
+    rng, square = np.random.default_rng(7), polygon([box(0, 0, 1600, 1600)])
+    work = []
+    for n in (200, 2000):
+        compared.clear()
+        covered = O.covered_area(square.edges, *layer([polygon([star(rng, rng.uniform(-300, 1900, 2), 350, 12)]) for _ in range(n)]), square.bbox)
+        work.append(sum(compared))
+    assert covered == pytest.approx(1600 ** 2) and work[1] < work[0]
