@@ -45,9 +45,10 @@ def upper_bounds(left: DataFrame, right: DataFrame, levels: int, cell: float) ->
 
 
 def nearest_shapes(left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_geom: str, right_geom: str,
-                   cell: float = SP.DEFAULT_CELL) -> DataFrame:
+                   cell: float = SP.DEFAULT_CELL, right_small: bool = False) -> DataFrame:
     """(left_key, right_key, distance): for every left shape the nearest right one, ties to the smallest key;
-    0 if they meet. No rows if there is no right shape. Keys are unique and all column names differ."""
+    0 if they meet. No rows if there is no right shape. Keys are unique and all column names differ.
+    ``right_small`` layers may be broadcast."""
     l, r = cut_lineage(_corners(left, left_key, left_geom)), cut_lineage(_corners(right, right_key, right_geom))
     ends = l.unionByName(r).agg(F.min("x0"), F.min("y0"), F.max("x1"), F.max("y1")).first()
     span = max(ends[2] - ends[0], ends[3] - ends[1]) if ends[0] is not None else 0
@@ -68,7 +69,11 @@ def nearest_shapes(left: DataFrame, right: DataFrame, left_key: str, right_key:
     meet = (F.col("lx0") <= F.col("rx1")) & (F.col("rx0") <= F.col("lx1")) & (F.col("ly0") <= F.col("ry1")) & (F.col("ry0") <= F.col("ly1"))
     own = (F.floor(F.greatest("lx0", "rx0") / size) == F.col("cx")) & (F.floor(F.greatest("ly0", "ry0") / size) == F.col("cy"))
     pairs = dealt(l, "l").join(dealt(r, "r"), ["level", "cx", "cy"]).where(meet & own).select("lk", "rk")
-    shapes = pairs.join(left, F.col("lk") == F.col(left_key)).join(right, F.col("rk") == F.col(right_key))
+    shapes = pairs.join(left, F.col("lk") == F.col(left_key))
+    if right_small:
+        shapes = SP.with_bounded_side(shapes.withColumnRenamed("rk", right_key), right, right_key, right_geom, left_key)
+    else:
+        shapes = shapes.join(right, F.col("rk") == F.col(right_key))
     found = SP.tested(SP.with_shapes(shapes, [left_key, right_key], left_geom, right_geom), right_key, "distance", math.inf)
     best = found.groupBy(left_key).agg(F.min(F.struct("_measure", right_key)).alias("best"))
     return best.select(left_key, F.col(f"best.{right_key}").alias(right_key), F.col("best._measure").alias("distance"))

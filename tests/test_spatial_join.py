@@ -88,6 +88,17 @@ def test_pairs_in_clear_cells_bring_no_shapes_to_the_exact_test(spark, shapes):
     boxes.unpersist(), clear.unpersist()
 
 
+def test_a_zone_is_not_sent_with_each_of_its_pairs(spark):
+    square = "POLYGON (({0} 0, {1} 0, {1} 9, {0} 9, {0} 0))"
+    many = spark.range(5000).selectExpr("id", f"'{square.format(1, 2)}' w")
+    f = G.with_geometry(many, "w", "polygon").select("id", "geom")
+    z = G.with_geometry(spark.createDataFrame([(1, square.format(0, 5))], "z_id long, w string"), "w", "polygon", "zgeom").select("z_id", "zgeom")
+    pairs = SP.candidate_pairs(f, z, "geom", "zgeom", "z_id", True)
+    assert pairs.count() == 5000
+    assert 0 < pairs.where("_rc is not null").count() <= SP.PARTS_PER_TASK * SP.pair_partitions(spark)
+    assert SP.spatial_pairs(f, z, right_key="z_id", right_small=True).count() == 5000
+
+
 @pytest.mark.parametrize("cell", [300.0, 1000.0, 50000.0])
 def test_cells_tell_inside_from_apart(cell):
     rng = np.random.default_rng(5)
