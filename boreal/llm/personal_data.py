@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .columns import let, sums_before, total
-from .texts import in_share, read_table
+from .texts import read_table
 
 # Possessive repeats and look-behinds keep each scan linear without changing the matches.
 RULES = {
@@ -38,7 +38,6 @@ GENERATORS = {
 }
 SECRET_NAME = r"(?i)(token|secret|passw(or)?d|api[_-]?key|auth)[\"']?\s*[=:]\s*[\"']?$"
 CONTEXT = 24  # characters looked at on either side
-TRAINING_DOCS = 20_000
 TREES, DEPTH, SEED = 10, 3, 5
 PRECISION = 0.95
 FEATURES = ["length", "digits", "letters", "upper", "separators", "distinct", "assigned", "quoted", "after_letter", "before_letter"]
@@ -110,19 +109,19 @@ def tree_score(node, x: Column) -> Column:
 class SpanModel:
     """Boosted trees for candidate spans, and the score that each kind must reach."""
 
-    def __init__(self, docs: DataFrame, text_col: str, training_docs: int = TRAINING_DOCS):
+    def __init__(self, docs: DataFrame, text_col: str):
         self.model, self.limits = None, {}
         text = F.col(text_col).cast("string")
-        share = min(1.0, training_docs / max(1, docs.count()))
-        # equal texts fall in the sample together, and teach as much as one
-        sample = docs.where(in_share(F.xxhash64(text), share)).where(text.isNotNull()).select(text_col).distinct()
 
         def example(kind: str):
             return lambda m: F.struct(
                 F.lit(kind).alias("kind"), features(m).alias("x"), self.answer(kind, m).cast("double").alias("label"),
                 F.pmod(F.xxhash64(m["value"]), F.lit(3)).alias("fold"))
         known = F.concat(*[F.transform(matches(text, p), example(k)) for k, p in GENERATORS.items()])
-        rows = cut_lineage(sample.select(F.inline(known)).select("kind", "x.*", "label", "fold"))
+        # equal texts teach as much as one; only their candidates are exchanged, not the texts
+        taught = docs.where(text.isNotNull()).select(F.sha2(text, 256).alias("text_hash"), F.explode(F.array(known)).alias("known"))
+        rows = cut_lineage(taught.where(F.size("known") > 0).dropDuplicates(["text_hash"])
+                           .select(F.inline("known")).select("kind", "x.*", "label", "fold"))
         found = {r[0] for r in rows.where("fold > 0").select("label").distinct().collect()}
         if len(found) < 2:
             return

@@ -203,3 +203,12 @@ def test_texts_with_thousands_of_spans_are_redacted(spark):
     text = " ".join(f"user{i}@example.org and" for i in range(8000))
     docs = spark.createDataFrame([(text,)], "text string")
     assert personal_data.redact_documents(docs).first()[0] == " ".join(["<EMAIL> and"] * 8000)
+
+
+def test_the_trees_learn_from_every_text_once(spark, monkeypatch):
+    learned, fit = [], personal_data.cut_lineage
+    monkeypatch.setattr(personal_data, "cut_lineage", lambda df: learned.append(fit(df)) or learned[-1])
+    # made-up keys, each text twice
+    docs = spark.range(0, 50_000).select(F.concat(F.lit("token = abcdefghij0123456789"), (F.col("id") % 25_000).cast("string")).alias("text"))
+    personal_data.SpanModel(docs, "text")
+    assert learned[0].where("kind = 'secret'").count() == 25_000
