@@ -1,6 +1,7 @@
 """Clipped shapes and covered land on hand-made and random shapes."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from boreal.functions import kernels as K
@@ -119,3 +120,17 @@ def test_a_deeper_cover_needs_no_more_comparisons(monkeypatch):
         covered = O.covered_area(square.edges, *layer([polygon([star(rng, rng.uniform(-300, 1900, 2), 350, 12)]) for _ in range(n)]), square.bbox)
         work.append(sum(compared))
     assert covered == pytest.approx(1600 ** 2) and work[1] < work[0]
+
+
+def tile_of(*shapes, **columns):
+    """Polygons cut to the tile from (0, 0) to (100, 100), as tasks get them."""
+    n = len(shapes)
+    pieces = [O.cut_to_box(s.edges, np.zeros(len(s.edges), int), (0, 0, 100, 100))[0].ravel() for s in shapes]
+    return pa.table({"key": list(range(n)), "parts": [1] * n, "tx": [0] * n, "ty": [0] * n, "edges": pa.array(pieces, pa.list_(pa.float64())), **columns})
+
+
+def test_a_polygon_over_the_whole_tile_does_not_cover_its_own_owners_land():
+    everywhere, half = polygon([box(-10, -10, 110, 110)]), polygon([box(0, 0, 10, 5)])
+    zones = tile_of(SQUARE, SQUARE, owner=["a", "b"])
+    found = O.covered_in_tile(zones, tile_of(everywhere, half, owner=["a", "b"]), 100.0)
+    assert found["area"].to_pylist() == pytest.approx([50, 100])
