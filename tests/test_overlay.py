@@ -134,3 +134,8 @@ def test_a_polygon_over_the_whole_tile_does_not_cover_its_own_owners_land():
     zones = tile_of(SQUARE, SQUARE, owner=["a", "b"])
     found = O.covered_in_tile(zones, tile_of(everywhere, half, owner=["a", "b"]), 100.0)
     assert found["area"].to_pylist() == pytest.approx([50, 100])
+
+
+def test_united_zones_under_a_whole_cover_count_their_overlap_once():
+    zones, cover = tile_of(SQUARE, polygon([box(5, 0, 15, 10)])), tile_of(polygon([box(-10, -10, 110, 110)]))
+    assert O.covered_in_tile(zones, cover, 100.0, united=True)["area"].to_pylist() == pytest.approx([150])
