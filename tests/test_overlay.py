@@ -139,3 +139,22 @@ def test_a_polygon_over_the_whole_tile_does_not_cover_its_own_owners_land():
 def test_united_zones_under_a_whole_cover_count_their_overlap_once():
     zones, cover = tile_of(SQUARE, polygon([box(5, 0, 15, 10)])), tile_of(polygon([box(-10, -10, 110, 110)]))
     assert O.covered_in_tile(zones, cover, 100.0, united=True)["area"].to_pylist() == pytest.approx([150])
+
+
+def test_groups_of_a_tile_are_measured_together():
+    everywhere, half, left = polygon([box(-10, -10, 110, 110)]), polygon([box(0, 0, 10, 5)]), polygon([box(0, 0, 5, 10)])
+    zones = tile_of(SQUARE, polygon([box(5, 0, 15, 10)]), groups=[["a", "b", "c"], ["a", "b", "c"]])
+    cover = tile_of(everywhere, half, left, groups=[["a"], ["b", "c"], ["c"]])
+    found = O.covered_in_tile(zones, cover, 100.0).to_pydict()
+    assert dict(zip(zip(found["key"], found["group"]), found["area"])) == pytest.approx(
+        {(0, "a"): 100, (0, "b"): 50, (0, "c"): 75, (1, "a"): 100, (1, "b"): 25, (1, "c"): 25})
+    found = O.covered_in_tile(zones, cover, 100.0, united=True).to_pydict()
+    assert dict(zip(found["group"], found["area"])) == pytest.approx({"a": 150, "b": 50, "c": 75})
+
+
+def test_many_groups_of_a_deep_cover_equal_each_group_alone():
+    rng, square = np.random.default_rng(8), polygon([box(0, 0, 1000, 1000)])
+    edges, of = layer([polygon([star(rng, rng.uniform(0, 1000, 2), 150, 12)]) for _ in range(60)])
+    groups = rng.random((5, 60)) < 0.3
+    found = O.covered_by_group(square.edges, edges, of, groups, square.bbox)
+    assert found == pytest.approx([O.covered_area(square.edges, edges[g[of]], of[g[of]], square.bbox) for g in groups])
