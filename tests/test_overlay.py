@@ -158,3 +158,27 @@ def test_many_groups_of_a_deep_cover_equal_each_group_alone():
     groups = rng.random((5, 60)) < 0.3
     found = O.covered_by_group(square.edges, edges, of, groups, square.bbox)
     assert found == pytest.approx([O.covered_area(square.edges, edges[g[of]], of[g[of]], square.bbox) for g in groups])
+
+
+def test_pairs_tested_together_equal_pairs_tested_alone(monkeypatch):
+    rng = np.random.default_rng(9)
+    shapes = [polygon([star(rng, rng.uniform(0, 100, 2), 25, int(rng.integers(3, 30)))]) for _ in range(40)]
+    # equal, touching, crossing without a corner inside, and in a hole
+    shapes += [shapes[0], SQUARE, polygon([box(10, 0, 20, 10)]), polygon([box(10, 10, 20, 20)]), polygon([box(-5, 4, 15, 6)]),
+               polygon([box(0, 0, 60, 60), box(10, 10, 50, 50)]), polygon([box(20, 20, 30, 30)])]
+    i, j = (c.ravel() for c in np.indices((len(shapes),) * 2))
+    met, value = K._answers([shapes[k] for k in i], [shapes[k] for k in j], "overlaps")
+    alone, answers = [], K._answers
+    monkeypatch.setattr(K, "_answers", lambda ls, rs, mode: alone.append(len(ls)) or answers(ls, rs, mode))
+    found = O._overlaps(shapes, shapes, O.Layer(shapes), O.Layer(shapes), i, j)
+    assert (found[0] == met).all() and (found[1][met] == value[met]).all() and sum(alone) < len(i) / 5
+
+
+def test_shapes_of_one_owner_are_not_paired():
+    def shapes(*owners):
+        coords = pa.array([[[[[0.0, 0.0], [10.0, 0.0], [10.0, 10.0], [0.0, 0.0]]]]] * len(owners))
+        box = {c: [v] * len(owners) for c, v in (("x0", 0.0), ("y0", 0.0), ("x1", 10.0), ("y1", 10.0))}
+        return pa.table({"key": list(owners), "owner": owners, "coords": coords, "polygonal": [True] * len(owners),
+                         "parts": [1] * len(owners), "tx": [0] * len(owners), "ty": [0] * len(owners), **box})
+    found = O.pairs_in_tile(shapes("a", "b"), shapes("a", "c"), "overlaps", 100.0)
+    assert list(zip(*found.to_pydict().values())) == [("a", "c", 1.0), ("b", "a", 1.0), ("b", "c", 1.0)]
