@@ -1,11 +1,12 @@
 """Stupid-backoff language-model scores from n-gram counts over the whole corpus.
 
 Documents are gathered in blocks of a few million words, and each block's texts are turned into
-numbers once and written to the checkpoint folder. A block then sends every distinct n-gram it has,
-with its count, to the partition that its hash belongs to. There the counts of all blocks are added
-up to the n-gram count table, and each block gets the totals of its own n-grams back. Joined to
-the block's words in order, they give every word's score, summed per document. An n-gram crosses
-the network once per block however often it occurs, so common n-grams load no partition.
+numbers once and written to the checkpoint folder. A block then sends the distinct n-grams it has
+that may recur, with their counts, to the partition that their hash belongs to. There the counts of
+all blocks are added up to the n-gram count table, and each block gets the totals of its own n-grams
+back. Joined to the block's words in order, they give every word's score, summed per document. An n-gram
+crosses the network once per block however often it occurs, so common n-grams load no partition. Those that
+occur once, which are most, are told by a few bits of their hashes and never sent whole.
 
 A word's score is its n-gram's count over its context's count, for the longest context with which
 it occurs elsewhere; each context dropped costs a factor of 0.4. "Elsewhere" leaves the scored
@@ -34,13 +35,22 @@ PART_NGRAMS = 1_000_000
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Compressed, as blocks are stored once and cross the network once. The size comes first."""
-    data = np.ascontiguousarray(numbers).tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+    """Numbers from 0 on, compressed. All first bytes come first, then all second ones, and so on, as each of these
+    compresses by itself. Before them stand how many numbers there are, and each part's length."""
+    width = np.min_scalar_type(numbers.max(initial=0)).itemsize
+    planes = numbers.astype(f"<u{width}").view("u1").reshape(-1, width).T
+    parts = [pa.compress(np.ascontiguousarray(p).data, codec="zstd", asbytes=True) for p in planes]
+    return bytes([width]) + np.array([len(numbers), *map(len, parts)], "<u4").tobytes() + b"".join(parts)
 
 
 def unpacked(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd"), kind)
+    width = data[0]
+    size, *lengths = np.frombuffer(data, "<u4", width + 1, 1).tolist()
+    planes, at = np.empty((size, width), "u1"), 5 + 4 * width
+    for i, length in enumerate(lengths):
+        planes[:, i] = np.frombuffer(pa.decompress(data[at:at + length], size, codec="zstd"), "u1")
+        at += length
+    return planes.reshape(-1).view(f"<u{width}").astype(kind)
 
 
 def blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -74,6 +84,17 @@ def blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return source.mapInArrow(run, f"block long, ids array<{kind}>, sizes binary, n_words long, words binary, vocabulary binary")
 
 
+def stored_blocks(found: DataFrame) -> DataFrame:
+    """Blocks written to the checkpoint folder in buckets, so that what is sent to a block comes to where it is
+    read and blocks themselves aren't sent. The table's name is only needed until it is read."""
+    spark, name = found.sparkSession, f"ngram_blocks_{uuid.uuid4().hex}"
+    found.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").option(
+        "path", f"{checkpoint_dir(spark)}/{name}").saveAsTable(name, format="parquet")
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its files stay, as they lie outside the warehouse
+    return stored
+
+
 def ngrams(words: np.ndarray, vocabulary: np.ndarray, sizes: np.ndarray, order: int) -> Iterator[tuple]:
     """For n = 1 to ``order``: where n-grams start (within a document), and their hashes."""
     ends = np.repeat(np.cumsum(sizes), sizes)
@@ -92,41 +113,80 @@ def arrays(row: dict) -> tuple:
     return unpacked(row["words"], "<u4"), unpacked(row["vocabulary"], "<u8"), unpacked(row["sizes"], "<i8")
 
 
+def messages(kept: list[tuple], n: int, block: int, **data: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([p for p, _, _ in kept], pa.int32()), pa.array([n] * len(kept), pa.int32()),
+         pa.array([block] * len(kept), pa.int64()), *(pa.array(map(packed, x), pa.binary()) for x in data.values())],
+        names=["part", "n", "block", *data])
+
+
+def recurring_ngrams(stored: DataFrame, total: int, order: int = ORDER) -> DataFrame:
+    """(part, n, block, sent, ngrams, counts): for each block and part of all hashes, which of the block's distinct
+    n-grams may occur more than once in the corpus of ``total`` words, and the hashes and counts of these.
+
+    Most n-grams occur once. To find them, blocks first send only so many leading bits of each hash that few
+    different n-grams share them, and learn which ones came more than once."""
+    parts = max(1, -(-total // PART_NGRAMS))
+    lowest = np.array([(p << 64) // parts for p in range(parts)], np.uint64)
+    rest = np.uint64(64 - min(64, total.bit_length() + 3))
+
+    def by_part(found: np.ndarray) -> list[tuple]:
+        cuts = [*np.searchsorted(found, lowest), len(found)]
+        return [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                for n, (_, key) in enumerate(ngrams(*arrays(row), order), 1):
+                    found = np.unique(key)
+                    kept, start = by_part(found), found >> rest
+                    yield messages(kept, n, row["block"], starts=[np.diff(start[a:b], prepend=lowest[p] >> rest) for p, a, b in kept])
+
+    def answer(table: pa.Table) -> pa.Table:
+        starts = [np.cumsum(unpacked(x, "<u8"), dtype="<u8") for x in table["starts"].to_pylist()]
+        _, where, counts = np.unique(np.concatenate(starts), return_inverse=True, return_counts=True)
+        again = np.split(counts[where] > 1, np.cumsum([len(s) for s in starts])[:-1])
+        return table.drop_columns("starts").append_column("again", pa.array(map(packed, again), pa.binary()))
+
+    def send(left: pa.Table, right: pa.Table) -> pa.Table:
+        row, back, sent = left.to_pylist()[0], right.sort_by("part").to_pydict(), []
+        for n, (_, key) in enumerate(ngrams(*arrays(row), order), 1):
+            found, counts = np.unique(key, return_counts=True)
+            again = (counts > 1) | np.concatenate(
+                [np.empty(0, bool), *(unpacked(x, "?") for x, m in zip(back["again"], back["n"]) if m == n)])
+            kept = by_part(found)
+            sent.append(messages(
+                kept, n, row["block"], sent=[again[a:b] for _, a, b in kept],
+                ngrams=[np.diff(found[a:b][again[a:b]], prepend=lowest[p]) for p, a, b in kept],
+                counts=[counts[a:b][again[a:b]] for _, a, b in kept]))
+        return pa.Table.from_batches(sent)
+
+    answers = (stored.mapInArrow(ask, "part int, n int, block long, starts binary")
+               .groupBy("part", "n").applyInArrow(answer, "part int, n int, block long, again binary"))
+    return stored.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        send, "part int, n int, block long, sent binary, ngrams binary, counts binary")
+
+
 def score_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
     """(id, n_words, log_score) for every row: the natural logarithms of its words' scores, summed.
     Words are lower-cased runs without ASCII white space. A null text or one without words has
     0 words and a sum of 0. Repeated rows count, and are scored, each."""
-    spark = docs.sparkSession
-    path = f"{checkpoint_dir(spark)}/ngram-blocks-{uuid.uuid4().hex}"
-    blocks(docs, id_col, text_col).write.parquet(path)
-    stored = spark.read.parquet(path)
+    stored = stored_blocks(blocks(docs, id_col, text_col))
     total = int(stored.agg(F.sum("n_words")).first()[0] or 0)
-    parts = max(1, -(-total // PART_NGRAMS))
     kind = stored.schema["ids"].dataType.elementType.simpleString()
-    bounds = np.array([(p << 64) // parts for p in range(1, parts)], np.uint64)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                for n, (_, key) in enumerate(ngrams(*arrays(row), order), 1):
-                    found, counts = np.unique(key, return_counts=True)
-                    cuts = [0, *np.searchsorted(found, bounds), len(found)]
-                    sent = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([p for p, _, _ in sent], pa.int32()), pa.array([n] * len(sent), pa.int32()),
-                         pa.array([row["block"]] * len(sent), pa.int64()),
-                         pa.array([packed(np.diff(found[a:b], prepend=np.uint64(0))) for _, a, b in sent], pa.binary()),
-                         pa.array([packed(counts[a:b].astype("<u4")) for _, a, b in sent], pa.binary())],
-                        names=["part", "n", "block", "ngrams", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(unpacked(x, "<u8"), dtype="<u8") for x in table["ngrams"].to_pylist()]  # sent as steps
-        counts = np.concatenate([unpacked(x, "<u4") for x in table["counts"].to_pylist()])
+        counts = np.concatenate([unpacked(x, "<i8") for x in table["counts"].to_pylist()])
         _, where = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(where, counts).astype("<i8")[where]
-        ends = np.cumsum([len(k) for k in keys])
-        return pa.table({"part": table["part"], "n": table["n"], "block": table["block"],
-                         "totals": pa.array([packed(totals[e - len(k):e]) for k, e in zip(keys, ends)], pa.binary())})
+        found = np.split(np.bincount(where, counts).astype("<i8")[where], np.cumsum([len(k) for k in keys])[:-1])
+        totals = []
+        for sent, some in zip(table["sent"].to_pylist(), found):
+            sent = unpacked(sent, "?")
+            every = np.ones(len(sent), "<i8")
+            every[sent] = some
+            totals.append(packed(every))
+        return table.select(["part", "n", "block"]).append_column("totals", pa.array(totals, pa.binary()))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
@@ -148,9 +208,8 @@ def score_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), best, len(sizes))
         return pa.table({"id": left["ids"].combine_chunks().flatten(), "n_words": pa.array(sizes), "log_score": pa.array(sums)})
 
-    totals = (stored.select("block", "sizes", "words", "vocabulary").mapInArrow(
-        send, "part int, n int, block long, ngrams binary, counts binary")
-        .groupBy("part", "n").applyInArrow(add_up, "part int, n int, block long, totals binary"))
+    totals = recurring_ngrams(stored, total, order).groupBy("part", "n").applyInArrow(
+        add_up, "part int, n int, block long, totals binary")
     return (stored.groupBy("block").cogroup(totals.groupBy("block"))
             .applyInArrow(score, f"id {kind}, n_words long, log_score double").withColumnRenamed("id", id_col))
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -121,6 +122,33 @@ def test_common_pairs_in_an_unknown_order_score_below_known_text(spark):
     assert score[20] == pytest.approx(np.log(10 / 62 * 0.4 * 10 / 20))
 
 
+def test_word_groups_that_occur_once_are_not_sent_whole(spark):
+    draw = random.Random(7)  # made-up words, nearly all groups of which occur once
+    texts = [" ".join(f"w{draw.randrange(3000)}" for _ in range(100)) for _ in range(1000)]
+    stored = language_model.blocks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text")
+    sent = language_model.recurring_ngrams(stored, 100_000).where("n = 3").collect()
+    assert sum(len(language_model.unpacked(r["sent"], "?")) for r in sent) > 97_000
+    assert sum(len(r["ngrams"]) for r in sent) < 2 * 98_000  # 6 bytes each when all are sent
+
+
+def test_every_word_scores_by_its_longest_known_context(spark):
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices("abcdefghij", k=draw.randrange(12))) for _ in range(200)]
+    docs = [t.split() for t in texts]
+    seen = Counter(tuple(d[i:i + n]) for d in docs for n in (1, 2, 3) for i in range(len(d) - n + 1))
+    total = sum(map(len, docs))
+
+    def score(d, i):
+        for n in range(min(3, i + 1), 0, -1):
+            others, context = seen[tuple(d[i - n + 1:i + 1])] - 1, seen[tuple(d[i - n + 1:i])] - 1 if n > 1 else total - 1
+            if others or n == 1:
+                return np.log(max(others, 0.4) / max(context, 1)) + (min(3, i + 1) - n) * np.log(0.4)
+
+    found = language_model.score_corpus(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5))
+    assert {r["doc_id"]: r["log_score"] for r in found.collect()} == pytest.approx(
+        {i: sum(score(d, j) for j in range(len(d))) for i, d in enumerate(docs)})
+
+
 def test_insults_are_learned_from_few_toxic_labels(spark):
     # Made-up rows: 15 of 3,000 are toxic, and each insult is in 5 of them.
     insults = ["blorpface", "snurgle", "wazzock"]
