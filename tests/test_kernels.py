@@ -1,9 +1,11 @@
 """Exact predicates and measures of the per-pair geometry kernel on hand-made shapes."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
-from boreal.functions.kernels import _covered_area, distance, make_shape, measure, meets
+from boreal.functions.kernels import _covered_area, distance, locate, make_shape, measure, meets
 
 
 def box(x0, y0, x1, y1, holes=(), ccw=True):
@@ -112,3 +114,16 @@ def test_shares_interior_agrees_with_measure():
         v0, v1 = sorted(rng.choice(20, 2, replace=False))
         sa, sb = box(x0, y0, x1, y1), box(u0, v0, u1, v1)
         assert shares_interior(sa, sb) == (measure(sa, sb) > 1e-6)
+
+
+def test_many_points_are_located_in_little_memory():
+    turn = np.linspace(0, 2 * np.pi, 1001)
+    corners = 100 * np.column_stack([np.cos(turn), np.sin(turn)])
+    points = np.random.default_rng(3).uniform(-100, 100, (5000, 2))
+    tracemalloc.start()
+    inside, _ = locate(points, np.hstack([corners[:-1], corners[1:]]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    radius = np.hypot(*points.T)
+    assert inside[radius < 99.99].all() and not inside[radius > 100].any()
+    assert peak < 20_000_000
